@@ -73,7 +73,7 @@ def tokens(line: str | Column, sep: str = " ") -> Column:
     """
     c = _c(line)
     pattern = "\\Q" + sep + "\\E"
-    trimmed = F.regexp_replace(c, "(" + pattern + ")+$", "")
+    trimmed = F.regexp_replace(c, "(" + pattern + ")+\\z", "")
     return (F.when(c == F.lit(""), F.array(F.lit("")))
             .when(trimmed == F.lit(""), F.array().cast("array<string>"))
             .otherwise(F.split(trimmed, pattern, -1)))
@@ -89,10 +89,10 @@ def render_event(user: str | Column, url: str | Column, ts: str | Column) -> Col
 
 def trim_control(c: str | Column) -> Column:
     """Trim leading and trailing characters with code point at most U+0020 (spaces, tabs, line ends)."""
-    return F.regexp_replace(_c(c), "^[\\x00-\\x20]+|[\\x00-\\x20]+$", "")
+    return F.regexp_replace(_c(c), "^[\\x00-\\x20]+|[\\x00-\\x20]+\\z", "")
 
 
-LONG_PATTERN = "^[+-]?[0-9]+$"
+LONG_PATTERN = "^[+-]?[0-9]+\\z"
 
 
 def parse_long(c: str | Column) -> Column:
