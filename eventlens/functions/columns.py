@@ -99,3 +99,17 @@ def parse_long(c: str | Column) -> Column:
     """A base-10 integer with an optional sign, or null when the text is not one or does not fit 64 bits."""
     text = _c(c)
     return F.when(text.rlike(LONG_PATTERN), text.try_cast("bigint"))
+
+
+def csv_field(c: str | Column) -> Column:
+    """One CSV field: null as empty text; quoted, with inner quotes doubled, when it holds a comma, a double
+    quote, a line break, or a leading or trailing space; otherwise as is."""
+    text = _c(c).cast("string")
+    needs_quotes = text.rlike('[,"\\r\\n]|^ | \\z')
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.isNull(), F.lit("")).when(needs_quotes, quoted).otherwise(text)
+
+
+def csv_record(*cols: str | Column) -> Column:
+    """A CSV record (no header, no line break) of the given columns in order."""
+    return F.concat_ws(",", *[csv_field(c) for c in cols])

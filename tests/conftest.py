@@ -11,6 +11,7 @@ import sys
 import tempfile
 
 import pytest
+from pyspark import SparkConf
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
@@ -27,14 +28,13 @@ def spark():
     from eventlens.session import event_session
 
     scratch = tempfile.mkdtemp(prefix="eventlens-tests-")
-    session = event_session(
-        master="local[4]", app_name="eventlens-tests",
-        **{"spark.sql.shuffle.partitions": "4", "spark.driver.memory": "4g",
-           "spark.sql.warehouse.dir": f"{scratch}/warehouse"},
-    )
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", f"{scratch}/checkpoints")
-        session.sparkContext.setCheckpointDir(f"{scratch}/checkpoints")
+    conf = {"spark.sql.shuffle.partitions": "4", "spark.driver.memory": "4g",
+            "spark.sql.warehouse.dir": f"{scratch}/warehouse"}
+    probe = SparkConf()
+    if not probe.get("spark.checkpoint.dir", None):
+        # Tests run on one machine, so a local scratch folder stands in for the cluster's shared folder.
+        conf["spark.checkpoint.dir"] = f"{scratch}/checkpoints"
+    session = event_session(master="local[4]", app_name="eventlens-tests", **conf)
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
