@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.columns import window_start
+from eventlens.operators.grouped import map_groups
 from eventlens.operators.scan import running, with_bucket
 
 
@@ -74,7 +75,7 @@ def reconcile(left: DataFrame, right: DataFrame, key: str, ts: str, seq: str, wa
 
     No event can be matched after a gap of more than ``wait_ms`` in a key's event times, so keys are cut into
     runs at such gaps with bucketed scans, and each run is resolved by a small pandas state machine
-    (``applyInPandas``) — a hot key is spread over its runs.
+    (:func:`eventlens.operators.grouped.map_groups`); a hot key is spread over its runs.
     """
     both = (left.select(F.col(key).alias("_key"), F.col(ts).alias("_ts"), F.col(seq).alias("_seq"),
                         F.lit(0).alias("_side"))
@@ -115,14 +116,7 @@ def reconcile(left: DataFrame, right: DataFrame, key: str, ts: str, seq: str, wa
         for side in (0, 1):
             for t, s in queues[side]:
                 unmatched(side, t, s)
-        cols = list(zip(*out)) if out else [[], [], [], [], []]
-        return pd.DataFrame({
-            "_key": pd.array(cols[0], dtype="object"),
-            "status": pd.array(cols[1], dtype="object"),
-            "left_seq": pd.array(cols[2], dtype="Int64"),
-            "right_seq": pd.array(cols[3], dtype="Int64"),
-            "report_ts": pd.array(cols[4], dtype="Int64"),
-        })
-
-    result = slim.groupBy("_key", "_run").applyInPandas(resolve, schema)
+        return out
+
+    result = map_groups(slim, ["_key", "_run"], order, resolve, schema)
     return result.withColumnRenamed("_key", key)

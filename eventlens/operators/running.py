@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.operators.grouped import map_groups
 from eventlens.operators.scan import BUCKET, running, with_bucket
 
 
@@ -142,20 +143,17 @@ def periodic_reports(df: DataFrame, keys: Sequence[str], ts: str, tie: str, inte
     key_schema = ", ".join(f"`{k}` {df.schema[k].dataType.simpleString()}" for k in keys)
     schema = f"{key_schema}, report_ts bigint, cnt bigint"
 
-    def resolve(pdf: pd.DataFrame) -> pd.DataFrame:
-        times = pdf["_ts"].sort_values().to_numpy()
+    def resolve(pdf: pd.DataFrame) -> list[tuple]:
+        times = pdf["_ts"].to_numpy()
         offset = int(pdf["_run_offset"].iloc[0])
-        reports, counts = [], []
+        key = tuple(pdf[k].iloc[0] for k in keys)
+        out = []
         i = 0
         while i < len(times):
             report = int(times[i]) + interval_ms
             j = int(times.searchsorted(report, side="right"))
-            reports.append(report)
-            counts.append(offset + j)
+            out.append((*key, report, offset + j))
             i = j
-        out = pd.DataFrame({"report_ts": reports, "cnt": counts})
-        for k in keys:
-            out.insert(len(out.columns) - 2, k, pdf[k].iloc[0])
-        return out[[*keys, "report_ts", "cnt"]]
+        return out
 
-    return slim.groupBy(*keys, "_run").applyInPandas(resolve, schema)
+    return map_groups(slim, [*keys, "_run"], ["_ts"], resolve, schema)
