@@ -53,7 +53,9 @@ def map_groups(df: DataFrame, group: Sequence[str], order: Sequence[str],
         frames = [r for r in results if isinstance(r, pd.DataFrame) and len(r)]
         rows = [t for r in results if r is not None and not isinstance(r, pd.DataFrame) for t in r]
         if rows:
-            frames.append(pd.DataFrame.from_records(rows, columns=names))
+            # Object columns keep 64-bit integers exact next to nulls; Arrow converts them to the schema types.
+            cols = list(zip(*rows))
+            frames.append(pd.DataFrame({n: pd.Series(c, dtype=object) for n, c in zip(names, cols)}))
         if not frames:
             return None
         return frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
