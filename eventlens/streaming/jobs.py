@@ -36,6 +36,15 @@ def table_stream(spark: SparkSession, folder: str, table: str, max_files_per_tri
     return reader.option("pathGlobFilter", f"{table}*.parquet").option("recursiveFileLookup", "true").parquet(folder)
 
 
+def folder_stream(spark: SparkSession, folder: str, table: str, max_files_per_trigger: int | None = None
+                  ) -> DataFrame:
+    """Parquet files of one event table arriving anywhere under ``folder`` as a stream."""
+    reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(folder)
+
+
 # ------------------------------------------------------------------------------------------------ relay
 
 
