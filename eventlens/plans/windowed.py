@@ -49,6 +49,11 @@ def event_time_columns(spark: SparkSession, root: str) -> DataFrame:
     return df.select("seq", "ts", event_time_millis("ts").alias("et"), event_time_seconds("ts").alias("et_sec"))
 
 
+EVENT_TIME_COLUMNS_SQL = """
+SELECT seq, ts, epoch_ms(ts) AS et, epoch_ms(floor(ts / 1000)::BIGINT * 1000) AS et_sec FROM click_stream
+"""
+
+
 def url_view_count(spark: SparkSession, root: str, size_ms: int = TEN_SECONDS) -> DataFrame:
     """Views per URL (null URL a group of its own) in tumbling event-time windows, bounds in epoch ms."""
     out = windows.tumbling(_clicks(spark, root, "url", "ts"), ["url"], "ts", size_ms)
