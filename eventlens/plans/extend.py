@@ -131,7 +131,7 @@ def _render_batch(state: dict[str, Any], task_index: int, pdf: pd.DataFrame) ->
     state["rows"] += n
 
     def text(v: object) -> str:
-        return "null" if v is None or (isinstance(v, float) and pd.isna(v)) else str(v)
+        return "null" if v is None or pd.isna(v) else str(v)
 
     values = [f"Event{{user='{text(u)}', url='{text(l)}', timestamp={text(t)}}}"
               for u, l, t in zip(pdf["user_name"], pdf["url"], pdf["ts"].astype("Int64").astype(object))]
