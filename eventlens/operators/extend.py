@@ -63,14 +63,16 @@ def windowed_aggregate(df: DataFrame, keys: Sequence[str], ts: str, size_ms: int
             out["_acc"] = [pickle.dumps(a) for a in accs.values()]
             yield pd.DataFrame(out)
 
-    def finish(pdf: pd.DataFrame) -> list[tuple]:
-        acc = agg.create()
-        for blob in pdf["_acc"]:
+    def finish(cols: dict) -> list[tuple]:
+        blobs = cols["_acc"]
+        acc = pickle.loads(blobs[0])
+        for blob in blobs[1:]:
             acc = agg.merge(acc, pickle.loads(blob))
-        return [(*[pdf[c].iloc[0] for c in group], *agg.result(acc).values())]
+        return [(*[cols[c][0] for c in group], *agg.result(acc).values())]
 
     key_ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in key_fields)
-    out = map_groups(slim.mapInPandas(partials, partial_schema), group, [], finish, f"{key_ddl}, {result_schema}")
+    out = map_groups(slim.mapInPandas(partials, partial_schema), group, [], finish, f"{key_ddl}, {result_schema}",
+                     arrays=True)
     return out.withColumn("window_end", F.col("window_start") + F.lit(size_ms))
 
 
@@ -107,18 +109,18 @@ def window_apply(df: DataFrame, keys: Sequence[str], ts: str, size_ms: int,
                  fn: Callable[[tuple, int, int, pd.DataFrame], Iterable[tuple] | pd.DataFrame], schema: str,
                  columns: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
     """Hand all rows of each (key, tumbling window) group, with the window bounds, to ``fn(key, start, end,
-    rows)``, which returns any number of result rows in ``schema`` (tuples or a frame); rows come sorted by
-    ``order``. Groups are bounded by the window size and
+    rows)``, which returns any number of result rows in ``schema`` (tuples or a frame). ``rows`` holds the key
+    columns, ``window_start`` and ``columns``, sorted by ``order``. Groups are bounded by the window size and
     are streamed through :func:`eventlens.operators.grouped.map_groups`."""
-    staged = df.where(F.col(ts).isNotNull()).withColumn("_ws", window_start(ts, size_ms))
-    slim = staged.select(*keys, "_ws", *[c for c in columns if c not in keys])
+    staged = df.where(F.col(ts).isNotNull()).withColumn("window_start", window_start(ts, size_ms))
+    slim = staged.select(*keys, "window_start", *[c for c in columns if c not in (*keys, "window_start")])
 
     def run(pdf: pd.DataFrame) -> Iterable[tuple] | pd.DataFrame:
-        start = int(pdf["_ws"].iloc[0])
-        key = tuple(pdf[k].iloc[0] for k in keys)
-        return fn(key, start, start + size_ms, pdf.drop(columns=["_ws"]))
+        start = int(pdf["window_start"].iat[0])
+        key = tuple(pdf[k].iat[0] for k in keys)
+        return fn(key, start, start + size_ms, pdf)
 
-    return map_groups(slim, [*keys, "_ws"], list(order), run, schema)
+    return map_groups(slim, [*keys, "window_start"], list(order), run, schema)
 
 
 def partition_map(df: DataFrame, setup: Callable[[int], Any], fn: Callable[[Any, int, pd.DataFrame], pd.DataFrame],

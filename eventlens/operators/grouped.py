@@ -35,11 +35,12 @@ def _group_ids(pdf: pd.DataFrame, cols: Sequence[str]) -> np.ndarray:
 
 def map_groups(df: DataFrame, group: Sequence[str], order: Sequence[str],
                fn: Callable[[pd.DataFrame], Iterable[tuple] | pd.DataFrame | None], schema: str,
-               partitions: int | None = None) -> DataFrame:
+               partitions: int | None = None, arrays: bool = False) -> DataFrame:
     """Apply ``fn`` to every group of rows with equal ``group`` values, rows sorted by ``order``.
 
-    ``fn`` receives one group as a pandas frame (all selected columns) and returns result rows in ``schema``,
-    either as tuples in schema order or as a frame. Results of one input batch go back to the JVM together.
+    ``fn`` receives one group as a pandas frame (all selected columns), or with ``arrays`` as a dict of NumPy
+    array views (much cheaper for many small groups), and returns result rows in ``schema``, either as tuples
+    in schema order or as a frame. Results of one input batch go back to the JVM together.
     """
     # An explicit partition count: adaptive execution would otherwise merge small shuffle partitions and run
     # all the Python work of a small input in one task.
@@ -71,13 +72,18 @@ def map_groups(df: DataFrame, group: Sequence[str], order: Sequence[str],
             starts = np.flatnonzero(np.diff(ids, prepend=-1))
             last = int(starts[-1])
             bounds = list(starts) + [len(pdf)]
-            results = [fn(pdf.iloc[bounds[i]:bounds[i + 1]]) for i in range(len(starts) - 1)]
+            if arrays:
+                columns = {c: pdf[c].to_numpy() for c in pdf.columns}
+                results = [fn({c: a[bounds[i]:bounds[i + 1]] for c, a in columns.items()})
+                           for i in range(len(starts) - 1)]
+            else:
+                results = [fn(pdf.iloc[bounds[i]:bounds[i + 1]]) for i in range(len(starts) - 1)]
             pending = pdf.iloc[last:].reset_index(drop=True)
             out = emit(results)
             if out is not None:
                 yield out
         if pending is not None and len(pending):
-            out = emit([fn(pending)])
+            out = emit([fn({c: pending[c].to_numpy() for c in pending.columns} if arrays else pending)])
             if out is not None:
                 yield out
 

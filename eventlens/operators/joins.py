@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from collections import deque
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -90,9 +89,8 @@ def reconcile(left: DataFrame, right: DataFrame, key: str, ts: str, seq: str, wa
     slim = runs.select("_key", "_run", "_ts", "_side", "_seq")
     schema = "_key string, status string, left_seq bigint, right_seq bigint, report_ts bigint"
 
-    def resolve(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["_ts", "_side", "_seq"], kind="mergesort")
-        k = pdf["_key"].iloc[0]
+    def resolve(cols: dict) -> list[tuple]:
+        k = cols["_key"][0]
         queues: tuple[deque, deque] = (deque(), deque())
         out = []
 
@@ -102,7 +100,7 @@ def reconcile(left: DataFrame, right: DataFrame, key: str, ts: str, seq: str, wa
             else:
                 out.append((k, "left_missing", None, s, t + wait_ms))
 
-        for t, side, s in zip(pdf["_ts"].tolist(), pdf["_side"].tolist(), pdf["_seq"].tolist()):
+        for t, side, s in zip(cols["_ts"].tolist(), cols["_side"].tolist(), cols["_seq"].tolist()):
             other = queues[1 - side]
             while other and other[0][0] + wait_ms < t:
                 ot, os_ = other.popleft()
@@ -118,5 +116,5 @@ def reconcile(left: DataFrame, right: DataFrame, key: str, ts: str, seq: str, wa
                 unmatched(side, t, s)
         return out
 
-    result = map_groups(slim, ["_key", "_run"], order, resolve, schema)
+    result = map_groups(slim, ["_key", "_run"], order, resolve, schema, arrays=True)
     return result.withColumnRenamed("_key", key)

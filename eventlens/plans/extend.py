@@ -101,8 +101,8 @@ SELECT line_no, position, word, CAST(length(word) AS INTEGER) AS chars FROM o
 def window_summary(key: tuple, start: int, end: int, rows: pd.DataFrame) -> list[tuple]:
     """Example window function: row count, distinct non-null URLs and the first URL by arrival (rows come in
     arrival order)."""
-    urls = rows["url"]
-    return [(key[0], start, end, len(rows), len(set(urls.dropna())), urls.iloc[0])]
+    urls = rows["url"].to_numpy()
+    return [(key[0], start, end, len(urls), len({u for u in urls if u is not None}), urls[0])]
 
 
 def window_apply(spark: SparkSession, root: str, size_ms: int = SIZE) -> DataFrame:
