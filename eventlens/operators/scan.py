@@ -8,6 +8,8 @@ piece, and combine each piece with a carry computed from the earlier buckets of
 
 * ``running`` combines associative aggregates (count, sum, max, min; ``max`` over a struct gives "latest by"
   and "greatest by" values) with a carry table of one row per (key, bucket).
+* The number of buckets grows with the data (``bucket_rows`` rows each at most, about), so no window task
+  sorts more than that many rows of one key however large the input is.
 * ``with_halo`` adds, to every (key, bucket) piece, the last rows of the earlier buckets and the first rows of
   the later buckets of the same key, so fixed-size frames (``lag``, ``lead``, ``rowsBetween(-k, 0)``) can be
   evaluated inside the piece.
@@ -33,13 +35,42 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def quantile_splits(df: DataFrame, column: str, buckets: int) -> list[float]:
-    """Approximate bucket bounds of ``column`` so that each bucket holds about the same number of rows."""
-    if buckets <= 1:
+GRID = 1024
+"""Quantiles computed in the first pass; enough for this many buckets without a second pass."""
+
+
+def bucket_rows(spark) -> int:
+    """Target rows per order bucket (``spark.eventlens.scanBucketRows``, default 2,000,000): the most rows one
+    window task sorts for one key."""
+    return max(1, int(spark.conf.get("spark.eventlens.scanBucketRows", "2000000")))
+
+
+def quantile_splits(df: DataFrame, column: str, buckets: int | None = None) -> list[float]:
+    """Bounds of ``column`` that cut its non-null values into buckets of about equal row counts.
+
+    The bucket count is ``buckets`` if given, else the larger of the default (one per shuffle partition) and
+    rows / ``bucket_rows``, so a bucket never grows with the data. One aggregate returns the row count and a
+    grid of ``GRID`` approximate quantiles; a second pass runs only when more buckets than that are needed.
+    """
+    spark = df.sparkSession
+    value = F.col(column).cast("double")
+    probs = [i / GRID for i in range(1, GRID)]
+    row = df.agg(F.count(value).alias("n"),
+                 F.percentile_approx(value, probs, 10 * GRID).alias("q")).first()
+    rows = int(row["n"] or 0)
+    if rows == 0:
+        return []
+    n = buckets or max(default_buckets(spark), -(-rows // bucket_rows(spark)))
+    n = min(n, rows)
+    if n <= 1:
         return []
-    probs = [i / buckets for i in range(1, buckets)]
-    values = df.approxQuantile(column, probs, 1.0 / (4 * buckets))
-    return sorted(set(values))
+    if n <= GRID:
+        grid = list(row["q"])
+        bounds = [grid[max(0, round(i * GRID / n) - 1)] for i in range(1, n)]
+    else:
+        fine = [i / n for i in range(1, n)]
+        bounds = list(df.agg(F.percentile_approx(value, fine, 10 * n).alias("q")).first()["q"])
+    return sorted(set(bounds))
 
 
 def with_bucket(df: DataFrame, column: str, buckets: int | None = None, out: str = BUCKET,
@@ -49,8 +80,7 @@ def with_bucket(df: DataFrame, column: str, buckets: int | None = None, out: str
     Bounds come from approximate quantiles, so buckets hold about equal row counts however the values are
     spread (bursts of arrivals included). The assignment is a binary search over the bounds.
     """
-    n = buckets or default_buckets(df.sparkSession)
-    bounds = quantile_splits(df, column, n) if splits is None else splits
+    bounds = quantile_splits(df, column, buckets) if splits is None else splits
     if not bounds:
         return df.withColumn(out, F.lit(0))
     from pyspark.ml.feature import Bucketizer
@@ -130,9 +160,8 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
     earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
     carry = totals.select(*piece, *[_merge(kind, F.col(f"_t_{name}")).over(earlier).alias(f"_c_{name}")
                                    for name, kind, _ in aggs])
-    if not nk:
-        # One row per bucket: the bucket count bounds its size, so it is safe to broadcast.
-        carry = F.broadcast(carry)
+    # The row side is already partitioned by (keys, bucket) for its window, so the join does not move it again;
+    # adaptive execution broadcasts the carry table instead when its measured size is small.
     joined = local.join(carry, on=piece, how="left")
     for name, kind, _ in aggs:
         joined = joined.withColumn(name, _combine(kind, F.col(f"_c_{name}"), F.col(f"_l_{name}")))
