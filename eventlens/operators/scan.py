@@ -35,42 +35,39 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-GRID = 1024
-"""Quantiles computed in the first pass; enough for this many buckets without a second pass."""
-
-
 def bucket_rows(spark) -> int:
-    """Target rows per order bucket (``spark.eventlens.scanBucketRows``, default 2,000,000): the most rows one
-    window task sorts for one key."""
-    return max(1, int(spark.conf.get("spark.eventlens.scanBucketRows", "2000000")))
+    """Target rows per order bucket (``spark.eventlens.scanBucketRows``, default 4,000,000): about the most rows
+    one window task sorts for one key."""
+    return max(1, int(spark.conf.get("spark.eventlens.scanBucketRows", "4000000")))
 
 
 def quantile_splits(df: DataFrame, column: str, buckets: int | None = None) -> list[float]:
     """Bounds of ``column`` that cut its non-null values into buckets of about equal row counts.
 
     The bucket count is ``buckets`` if given, else the larger of the default (one per shuffle partition) and
-    rows / ``bucket_rows``, so a bucket never grows with the data. One aggregate returns the row count and a
-    grid of ``GRID`` approximate quantiles; a second pass runs only when more buckets than that are needed.
+    rows / ``bucket_rows``, so buckets do not grow with the data. One aggregate returns the row count, the range
+    and a grid of approximate quantiles (four per default bucket, 64 to 4096). When more buckets than grid
+    points are needed, each equal-count grid range is cut into equal-width sub-ranges.
     """
     spark = df.sparkSession
+    base = default_buckets(spark)
+    grid = min(4096, max(64, 4 * base))
     value = F.col(column).cast("double")
-    probs = [i / GRID for i in range(1, GRID)]
-    row = df.agg(F.count(value).alias("n"),
-                 F.percentile_approx(value, probs, 10 * GRID).alias("q")).first()
+    row = df.agg(F.count(value).alias("n"), F.min(value).alias("lo"), F.max(value).alias("hi"),
+                 F.percentile_approx(value, [i / grid for i in range(1, grid)], 4 * grid).alias("q")).first()
     rows = int(row["n"] or 0)
-    if rows == 0:
-        return []
-    n = buckets or max(default_buckets(spark), -(-rows // bucket_rows(spark)))
-    n = min(n, rows)
+    n = min(buckets or max(base, -(-rows // bucket_rows(spark))), rows)
     if n <= 1:
         return []
-    if n <= GRID:
-        grid = list(row["q"])
-        bounds = [grid[max(0, round(i * GRID / n) - 1)] for i in range(1, n)]
-    else:
-        fine = [i / n for i in range(1, n)]
-        bounds = list(df.agg(F.percentile_approx(value, fine, 10 * n).alias("q")).first()["q"])
-    return sorted(set(bounds))
+    points = list(row["q"])
+    if n <= grid:
+        return sorted(set(points[max(0, round(i * grid / n) - 1)] for i in range(1, n)))
+    parts = -(-n // grid)
+    edges = [row["lo"], *points, row["hi"]]
+    bounds = []
+    for lo, hi in zip(edges, edges[1:]):
+        bounds += [lo + (hi - lo) * j / parts for j in range(1, parts)] + [hi]
+    return sorted(set(bounds[:-1]))
 
 
 def with_bucket(df: DataFrame, column: str, buckets: int | None = None, out: str = BUCKET,

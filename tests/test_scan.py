@@ -72,3 +72,19 @@ def test_hot_key_is_split_over_buckets(spark, events):
     staged = with_bucket(events, "seq", 5)
     pieces = staged.where(F.col("user") == "hot").select(BUCKET).distinct().count()
     assert pieces >= 4
+
+
+def test_many_buckets_refine_the_quantile_grid(spark, events):
+    spark.conf.set("spark.eventlens.scanBucketRows", "2")
+    try:
+        staged = with_bucket(events, "seq")
+        n_buckets = staged.select(BUCKET).distinct().count()
+        got = running(staged, ["user"], ["seq"], [("n", "count", F.lit(1))])
+    finally:
+        spark.conf.unset("spark.eventlens.scanBucketRows")
+    assert n_buckets > 64
+    ordered = [r[0] for r in staged.orderBy("seq").select(BUCKET).collect()]
+    assert ordered == sorted(ordered)
+    w = Window.partitionBy("user").orderBy("seq")
+    want = events.select("seq", F.count(F.lit(1)).over(w).alias("n"))
+    assert sorted(got.select("seq", "n").collect()) == sorted(want.collect())
