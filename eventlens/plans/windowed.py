@@ -335,3 +335,16 @@ DELAYED_FOLLOWUPS_SQL = """
 SELECT user_name, ts + 10000 AS fire_ts, count(*) AS requests FROM click_stream
 WHERE ts IS NOT NULL GROUP BY 1, 2
 """
+
+
+def processing_time_followups(spark: SparkSession, root: str, delay_us: int = 10_000_000) -> DataFrame:
+    """Follow-ups ``delay`` after each click on the arrival clock (``ingest_ts``), once per user and time."""
+    df = _clicks(spark, root, "user_name", "ingest_ts")
+    fire = F.timestamp_micros(F.unix_micros("ingest_ts") + F.lit(delay_us))
+    return df.groupBy("user_name", fire.alias("fire_time")).agg(F.count(F.lit(1)).alias("requests"))
+
+
+PROCESSING_TIME_FOLLOWUPS_SQL = """
+SELECT user_name, make_timestamp(epoch_us(ingest_ts) + 10000000) AS fire_time, count(*) AS requests
+FROM click_stream GROUP BY 1, 2
+"""

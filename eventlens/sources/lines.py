@@ -49,3 +49,29 @@ def csv_clicks(df: DataFrame, line: str = "line") -> DataFrame:
                         F.coalesce(F.col("r.url"), F.lit("")).alias("url"),
                         parse_long(F.trim(F.coalesce(F.col("r.ts"), F.lit("")))).alias("ts"))
     return typed.where(F.col("ts").isNotNull())
+
+
+def read_text(spark, path: str, stream: bool = False) -> DataFrame:
+    """Lines of text files as rows of one string column ``line`` (a batch table or a stream of new files)."""
+    reader = spark.readStream if stream else spark.read
+    return reader.text(path).withColumnRenamed("value", "line")
+
+
+def read_click_csv(spark, path: str, stream: bool = False) -> DataFrame:
+    """Headerless CSV files of ``user, url, ts`` as a typed table: string fields keep their spaces, the time
+    is trimmed and parsed (a padded number still parses), and unparsable times become null."""
+    options = {"header": "false", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    reader = (spark.readStream if stream else spark.read).schema(CLICK_CSV_SCHEMA).options(**options)
+    raw = reader.csv(path)
+    return raw.select("user_name", "url", parse_long(F.trim(F.col("ts"))).alias("ts"))
+
+
+def topic_csv_table(messages: DataFrame, schema: str = CLICK_CSV_SCHEMA) -> DataFrame:
+    """Message values parsed as CSV records into a typed table (all fields read as text, then the time
+    trimmed and parsed), for topics that carry CSV."""
+    parsed = messages.select(F.from_csv(F.col("value").cast("string"), schema,
+                                        {"ignoreLeadingWhiteSpace": "false",
+                                         "ignoreTrailingWhiteSpace": "false"}).alias("r")).select("r.*")
+    if "ts" in parsed.columns:
+        parsed = parsed.withColumn("ts", parse_long(F.trim(F.col("ts"))))
+    return parsed

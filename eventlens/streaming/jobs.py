@@ -170,3 +170,32 @@ def start_rolling_text(lines: DataFrame, line_col: str, folder: str, checkpoint:
 
     writer = lines.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger if trigger is not None else max_age).start()
+
+
+# ----------------------------------------------------------------------------------- database and hash sinks
+
+
+def start_jdbc_append(stream: DataFrame, url: str, table: str, checkpoint: str,
+                      properties: dict[str, str] | None = None, trigger: str | None = None) -> StreamingQuery:
+    """Append every micro-batch to a database table (at least once: a replayed batch is appended again)."""
+    from eventlens.sources.sinks import jdbc_append
+
+    writer = stream.writeStream.foreachBatch(lambda batch, _id: jdbc_append(batch, url, table, properties))
+    return _trigger(writer.option("checkpointLocation", checkpoint), trigger).start()
+
+
+def start_latest_value_hash(stream: DataFrame, key: str, value: str, order: str, name: str, client_factory,
+                            checkpoint: str, trigger: str | None = None) -> StreamingQuery:
+    """Keep the latest ``value`` per ``key`` (greatest ``order``) in a key-value hash, batch by batch.
+
+    Each micro-batch is reduced to one row per key before writing, and batches are written in order, so the
+    hash ends with the last-arrived value of every key.
+    """
+    from eventlens.sources.sinks import write_hash
+
+    def each(batch: DataFrame, _id: int) -> None:
+        latest = batch.where(F.col(key).isNotNull()).groupBy(key).agg(F.max_by(value, order).alias(value))
+        write_hash(latest, key, value, name, client_factory)
+
+    writer = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
+    return _trigger(writer, trigger).start()
