@@ -38,19 +38,26 @@ def session_counts(stream: DataFrame, keys: Sequence[str], ts: str, gap_ms: int,
                          F.unix_millis(F.col("s.end")).alias("session_end"), "cnt")
 
 
-def top_n_per_window(stream: DataFrame, item: str, ts: str, size_ms: int, n: int, delay: str = "0 seconds"
-                     ) -> DataFrame:
+def top_n_per_window(stream: DataFrame, item: str, ts: str, size_ms: int, n: int, delay: str = "0 seconds",
+                     salt: int = 32) -> DataFrame:
     """The ``n`` most frequent non-null ``item`` values per tumbling window (ties: item ascending).
 
-    Counts per (window, item) first, then a second aggregation per window keeps the top ``n`` of the sorted
-    (-count, item) pairs; both aggregations are emitted when the watermark passes the window.
+    Counts per (window, item) first. A window with very many distinct items must not be ranked in one group,
+    so the counts are split by a hash of the item into ``salt`` groups, each keeps its own top ``n``, and a
+    last aggregation per window keeps the top ``n`` of those short lists (every overall top item is in the top
+    of its own group, so this is exact). All aggregations are emitted when the watermark passes the window.
     """
     timed = with_event_time(stream.where(F.col(item).isNotNull()), ts, delay)
     counts = timed.groupBy(F.window("et", f"{size_ms} milliseconds").alias("w"), item).agg(
         F.count(F.lit(1)).alias("cnt"))
-    ranked = counts.groupBy("w").agg(
-        F.slice(F.array_sort(F.collect_list(F.struct((-F.col("cnt")).alias("neg"), F.col(item).alias("item")))),
-                1, n).alias("top"))
+    pair = F.struct((-F.col("cnt")).alias("neg"), F.col(item).alias("item"))
+
+    def top(c):
+        return F.slice(F.array_sort(c), 1, n)
+
+    partial = (counts.withColumn("_salt", F.pmod(F.xxhash64(item), F.lit(salt)))
+               .groupBy("w", "_salt").agg(top(F.collect_list(pair)).alias("top")))
+    ranked = partial.groupBy("w").agg(top(F.flatten(F.collect_list("top"))).alias("top"))
     return ranked.select(F.unix_millis(F.col("w.start")).alias("window_start"),
                          F.unix_millis(F.col("w.end")).alias("window_end"),
                          F.posexplode("top").alias("pos", "e")).select(
