@@ -152,7 +152,9 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
     for name, kind, c in aggs:
         local = local.withColumn(f"_l_{name}", _agg(kind, _col(c)).over(frame))
 
-    totals = staged.groupBy(*piece).agg(*[_agg(kind, _col(c)).alias(f"_t_{name}") for name, kind, c in aggs])
+    # Totals per piece are aggregated from the rows already partitioned for the window, so Spark reuses that
+    # shuffle instead of scanning and shuffling the input a second time.
+    totals = local.groupBy(*piece).agg(*[_agg(kind, _col(c)).alias(f"_t_{name}") for name, kind, c in aggs])
     earlier = Window.orderBy(bucket) if not nk else Window.partitionBy(*nk).orderBy(bucket)
     earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
     carry = totals.select(*piece, *[_merge(kind, F.col(f"_t_{name}")).over(earlier).alias(f"_c_{name}")
