@@ -1,5 +1,5 @@
-"""Join jobs: clicks with order events by window and by interval, click-to-order conversion per URL, and the
-reconciliation of the shop app's payments with the payment provider's confirmations.
+"""Join jobs: clicks with order events by window and by interval, click-to-order conversion per URL, a daily
+view-order-payment funnel, and the reconciliation of the shop app's payments with the provider's confirmations.
 """
 
 from __future__ import annotations
@@ -7,12 +7,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlens.functions.columns import window_start
 from eventlens.operators import joins
 from eventlens.sources.tables import read_table
 
 SIZE = 10_000
 HORIZON = 10 * 60_000
 WAIT = 10_000
+HOUR = 3_600_000
+DAY = 86_400_000
 
 
 def _clicks(spark: SparkSession, root: str) -> DataFrame:
@@ -102,3 +105,50 @@ def payment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Every app payment and provider confirmation exactly once: matched pairs and unmatched events."""
     main, side = payment_reconciliation_outputs(spark, root)
     return main.unionByName(side)
+
+
+def funnel_conversion(spark: SparkSession, root: str, prefix: str = "/item", horizon_ms: int = HOUR) -> DataFrame:
+    """Per UTC day: users who viewed an item page, users who created an order within the horizon after one of
+    their item views, and users whose such order was paid within the horizon after its creation.
+
+    Each stage is a semi-join on (key, time bucket), so a user with many views and orders never produces
+    view-order pairs; distinct users are counted per day with partial aggregation.
+    """
+    views = (read_table(spark, root, "click_stream", ["user_name", "url", "ts"])
+             .where(F.col("url").startswith(prefix) & F.col("user_name").isNotNull() & F.col("ts").isNotNull()))
+    orders = read_table(spark, root, "order_events", ["user_id", "order_id", "event_type", "ts"])
+    creates = orders.where((F.col("event_type") == "create") & F.col("user_id").isNotNull())
+    pays = orders.where(F.col("event_type") == "pay").select(F.col("order_id").alias("pay_order"),
+                                                               F.col("ts").alias("pay_ts"))
+    viewed_ts = views.select(F.col("user_name").alias("viewer"), F.col("ts").alias("view_ts"))
+    ordered = joins.interval_join(creates, viewed_ts, "user_id", "viewer", "ts", "view_ts", -horizon_ms, 0,
+                                  how="left_semi")
+    paid = joins.interval_join(ordered.where(F.col("order_id").isNotNull()), pays, "order_id", "pay_order", "ts",
+                               "pay_ts", 0, horizon_ms, how="left_semi")
+
+    def per_day(df, user: str, name: str):
+        return (df.withColumn("day_start", window_start("ts", DAY)).groupBy("day_start")
+                .agg(F.count_distinct(user).alias(name)))
+
+    out = (per_day(views, "user_name", "viewers")
+           .join(per_day(ordered, "user_id", "orderers"), "day_start", "full")
+           .join(per_day(paid, "user_id", "payers"), "day_start", "full"))
+    return out.select("day_start", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("viewers", "orderers", "payers")])
+
+
+FUNNEL_CONVERSION_SQL = """
+WITH v AS (SELECT user_name, ts FROM click_stream
+           WHERE starts_with(url, '/item') AND user_name IS NOT NULL AND ts IS NOT NULL),
+c AS (SELECT * FROM order_events WHERE event_type = 'create' AND user_id IS NOT NULL),
+o AS (SELECT * FROM c WHERE EXISTS (SELECT 1 FROM v WHERE v.user_name = c.user_id
+                                   AND v.ts BETWEEN c.ts - 3600000 AND c.ts)),
+p AS (SELECT * FROM o WHERE o.order_id IS NOT NULL AND EXISTS (
+        SELECT 1 FROM order_events e WHERE e.event_type = 'pay' AND e.order_id = o.order_id
+        AND e.ts BETWEEN o.ts AND o.ts + 3600000)),
+dv AS (SELECT ts - (((ts % 86400000) + 86400000) % 86400000) AS d, count(DISTINCT user_name) AS n FROM v GROUP BY 1),
+dov AS (SELECT ts - (((ts % 86400000) + 86400000) % 86400000) AS d, count(DISTINCT user_id) AS n FROM o GROUP BY 1),
+dp AS (SELECT ts - (((ts % 86400000) + 86400000) % 86400000) AS d, count(DISTINCT user_id) AS n FROM p GROUP BY 1),
+days AS (SELECT d FROM dv UNION SELECT d FROM dov UNION SELECT d FROM dp)
+SELECT days.d AS day_start, coalesce(dv.n, 0) AS viewers, coalesce(dov.n, 0) AS orderers, coalesce(dp.n, 0) AS payers
+FROM days LEFT JOIN dv ON dv.d = days.d LEFT JOIN dov ON dov.d = days.d LEFT JOIN dp ON dp.d = days.d
+"""

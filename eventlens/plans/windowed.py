@@ -1,5 +1,5 @@
 """Windowed click reports: per-URL and per-user counts in tumbling, hopping, cumulating, day and session windows,
-traffic summaries, and top URLs per window.
+traffic and session summaries, and top URLs per window.
 
 Each job reads only the columns it needs from ``click_stream`` and counts every row with an event time, however
 late it arrived and redeliveries included. The ``*_SQL`` constants state the same results in plain SQL over the
@@ -348,3 +348,33 @@ PROCESSING_TIME_FOLLOWUPS_SQL = """
 SELECT user_name, make_timestamp(epoch_us(ingest_ts) + 10000000) AS fire_time, count(*) AS requests
 FROM click_stream GROUP BY 1, 2
 """
+
+
+def session_length_summary(spark: SparkSession, root: str, gap_ms: int = TEN_SECONDS) -> DataFrame:
+    """Per UTC day of session start: sessions, clicks, mean clicks per session, mean and longest session length
+    (last click minus first click, ms). Sessions come from the skew-safe session operator."""
+    df = _clicks(spark, root, "seq", "user_name", "ts")
+    s = windows.sessions(df, ["user_name"], "ts", "seq", gap_ms)
+    length = F.col("session_end") - F.lit(gap_ms) - F.col("session_start")
+    per_day = s.withColumn("day_start", window_start("session_start", DAY)).groupBy("day_start").agg(
+        F.count(F.lit(1)).alias("sessions"), F.sum("cnt").alias("clicks"),
+        F.avg(length).alias("avg_length_ms"), F.max(length).alias("max_length_ms"))
+    return per_day.select("day_start", "sessions", "clicks",
+                          (F.col("clicks") / F.col("sessions")).cast("double").alias("avg_clicks"),
+                          F.col("avg_length_ms").cast("double"), "max_length_ms")
+
+
+SESSION_LENGTH_SUMMARY_SQL = """
+WITH o AS (
+  SELECT user_name, ts, lag(ts) OVER (PARTITION BY user_name ORDER BY ts, seq) AS prev
+  FROM click_stream WHERE ts IS NOT NULL
+), f AS (
+  SELECT user_name, ts, sum(CASE WHEN prev IS NULL OR ts - prev > 10000 THEN 1 ELSE 0 END)
+         OVER (PARTITION BY user_name ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
+  FROM o
+), s AS (SELECT user_name, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS n FROM f GROUP BY user_name, sid)
+SELECT first_ts - (((first_ts % 86400000) + 86400000) % 86400000) AS day_start, count(*) AS sessions,
+       sum(n) AS clicks, sum(n) / count(*) AS avg_clicks, avg(last_ts - first_ts) AS avg_length_ms,
+       max(last_ts - first_ts) AS max_length_ms
+FROM s GROUP BY 1
+"""
