@@ -82,7 +82,7 @@ def reconcile(left: DataFrame, right: DataFrame, key: str, ts: str, seq: str, wa
                                       F.lit(1).alias("_side"))))
     order = ["_ts", "_side", "_seq"]
     staged = with_bucket(both, "_ts", buckets)
-    prev = running(staged, ["_key"], order, [("_prev", "max", "_ts")], inclusive=False)
+    prev = running(staged, ["_key"], order, [("_prev", "max", "_ts")], inclusive=False, keep_keys=True)
     runs = running(prev.withColumn("_start", F.when(F.col("_prev").isNull()
                                                     | (F.col("_ts") - F.col("_prev") > F.lit(wait_ms)), F.col("_ts"))),
                    ["_key"], order, [("_run", "max", "_start")])

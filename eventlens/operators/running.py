@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.operators.grouped import map_groups
-from eventlens.operators.scan import BUCKET, running, with_bucket
+from eventlens.operators.scan import BUCKET, drop_key_columns, running, with_bucket
 
 
 def floor_div(total: Column, count: Column) -> Column:
@@ -79,12 +79,12 @@ def restarting_count(df: DataFrame, keys: Sequence[str], order: str, clock: Colu
     prev = running(staged, keys, [order], [
         ("_n_before", "count", F.lit(1)),
         ("_prev", "max", F.struct(F.col(order).alias("o"), F.col("_clock").alias("v"))),
-    ], inclusive=False)
+    ], inclusive=False, keep_keys=True)
     flagged = (prev.withColumn("_rn", F.col("_n_before") + 1)
                .withColumn("_restart", F.col("_prev").isNull() | (F.col("_clock") - F.col("_prev.v") >= idle)))
     starts = running(flagged, keys, [order], [("_start_rn", "max", F.when(F.col("_restart"), F.col("_rn")))])
-    return (starts.withColumn(out, F.col("_rn") - F.col("_start_rn") + 1)
-            .drop("_clock", "_n_before", "_prev", "_rn", "_restart", "_start_rn", BUCKET))
+    return drop_key_columns(starts.withColumn(out, F.col("_rn") - F.col("_start_rn") + 1)
+                            .drop("_clock", "_n_before", "_prev", "_rn", "_restart", "_start_rn", BUCKET))
 
 
 def ordered_lists(df: DataFrame, keys: Sequence[str], order: str, item: Column,
@@ -135,7 +135,8 @@ def periodic_reports(df: DataFrame, keys: Sequence[str], ts: str, tie: str, inte
     """
     staged = with_bucket(df.where(F.col(ts).isNotNull()).select(*keys, ts, tie), ts, buckets)
     order = [ts, tie]
-    prev = running(staged, keys, order, [("_prev", "max", ts), ("_before", "count", F.lit(1))], inclusive=False)
+    prev = running(staged, keys, order, [("_prev", "max", ts), ("_before", "count", F.lit(1))], inclusive=False,
+                   keep_keys=True)
     new_run = F.col("_prev").isNull() | (F.col(ts) - F.col("_prev") > F.lit(interval_ms))
     runs = running(prev.withColumn("_start", F.when(new_run, F.col(ts))).withColumn(
         "_offset", F.when(new_run, F.col("_before"))), keys, order,

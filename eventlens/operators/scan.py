@@ -90,10 +90,17 @@ def with_bucket(df: DataFrame, column: str, buckets: int | None = None, out: str
             .drop(tmp, out + "_d"))
 
 
-def _non_null_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
-    """Replace nullable keys with (value or default, is-null flag) pairs so joins can use plain equality."""
+def _non_null_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str], list[str]]:
+    """Replace nullable keys with (value or default, is-null flag) pairs so joins can use plain equality.
+
+    The pair columns are named after the key and reused when present, so consecutive scans over the same keys
+    partition by the very same columns and Spark does not shuffle the rows again. Returns the frame, the pair
+    columns and the columns created here.
+    """
     out: list[str] = []
-    for i, k in enumerate(keys):
+    created: list[str] = []
+    for k in keys:
+        value, flag = f"_k_{k}", f"_kn_{k}"
         dtype = df.schema[k].dataType
         if isinstance(dtype, T.StringType):
             default = F.lit("")
@@ -102,12 +109,16 @@ def _non_null_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[
         else:
             default = None
         if default is None:
-            df = df.withColumn(f"_k{i}", F.col(k))
-            out.append(f"_k{i}")
-        else:
-            df = df.withColumn(f"_k{i}", F.coalesce(F.col(k), default)).withColumn(f"_k{i}n", F.col(k).isNull())
-            out += [f"_k{i}", f"_k{i}n"]
-    return df, out
+            if value not in df.columns:
+                df = df.withColumn(value, F.col(k))
+                created.append(value)
+            out.append(value)
+            continue
+        if value not in df.columns or flag not in df.columns:
+            df = df.withColumn(value, F.coalesce(F.col(k), default)).withColumn(flag, F.col(k).isNull())
+            created += [value, flag]
+        out += [value, flag]
+    return df, out, created
 
 
 _KINDS = ("count", "sum", "max", "min")
@@ -134,17 +145,19 @@ def _combine(kind: str, carry: Column, local: Column) -> Column:
 
 def running(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
             aggs: Sequence[tuple[str, str, str | Column]], bucket: str = BUCKET,
-            inclusive: bool = True) -> DataFrame:
+            inclusive: bool = True, keep_keys: bool = False) -> DataFrame:
     """Running aggregates per key in ``order``, split by the precomputed ``bucket`` column.
 
     ``aggs`` lists ``(output, kind, column)`` with kind in count, sum, max, min. With ``inclusive`` the frame
     ends at the current row, otherwise just before it. ``bucket`` must never decrease along ``order``.
-    Rows with equal keys keep their values; only the output columns are added.
+    Rows with equal keys keep their values; only the output columns are added. With ``keep_keys`` the internal
+    key columns stay, so a following scan over the same keys reuses the partitioning (drop ``_k_*`` columns
+    at the end).
     """
     for _, kind, _c in aggs:
         if kind not in _KINDS:
             raise ValueError(f"unknown running aggregate {kind!r}")
-    staged, nk = _non_null_keys(df, keys)
+    staged, nk, created = _non_null_keys(df, keys)
     piece = nk + [bucket]
     end = 0 if inclusive else -1
     frame = Window.partitionBy(*piece).orderBy(*[_col(o) for o in order]).rowsBetween(Window.unboundedPreceding, end)
@@ -164,10 +177,15 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
     joined = local.join(carry, on=piece, how="left")
     for name, kind, _ in aggs:
         joined = joined.withColumn(name, _combine(kind, F.col(f"_c_{name}"), F.col(f"_l_{name}")))
-    drop = [c for c in joined.columns if c.startswith(("_l_", "_c_")) or c in nk]
+    drop = [c for c in joined.columns if c.startswith(("_l_", "_c_")) or (c in created and not keep_keys)]
     return joined.drop(*drop)
 
 
+def drop_key_columns(df: DataFrame) -> DataFrame:
+    """Drop the internal key columns that ``running(..., keep_keys=True)`` kept."""
+    return df.drop(*[c for c in df.columns if c.startswith(("_k_", "_kn_"))])
+
+
 def with_halo(df: DataFrame, keys: Sequence[str], order: Sequence[str], before: int = 0, after: int = 0,
               bucket: str = BUCKET, flag: str = "_halo") -> DataFrame:
     """Add copies of neighbouring rows from other buckets of the same key, flagged by ``flag``.
@@ -180,7 +198,7 @@ def with_halo(df: DataFrame, keys: Sequence[str], order: Sequence[str], before:
     cols = [c for c in df.columns if c != bucket]
     base = df.withColumn(flag, F.lit(False))
     parts = [base]
-    staged, nk = _non_null_keys(df, keys)
+    staged, nk, _created = _non_null_keys(df, keys)
     piece = nk + [bucket]
     record = F.struct(*[F.col(c) for c in cols])
     key_order = Window.partitionBy(*nk) if nk else Window.partitionBy()

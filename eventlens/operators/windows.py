@@ -78,7 +78,7 @@ def sessions(df: DataFrame, keys: Sequence[str], ts: str, tie: str, gap_ms: int,
     """
     rows = with_bucket(df.where(F.col(ts).isNotNull()).select(*keys, ts, tie), ts, buckets)
     order = [ts, tie]
-    prev = running(rows, keys, order, [("_prev_ts", "max", ts)], inclusive=False)
+    prev = running(rows, keys, order, [("_prev_ts", "max", ts)], inclusive=False, keep_keys=True)
     flagged = prev.withColumn(
         "_start_ts",
         F.when(F.col("_prev_ts").isNull() | (F.col(ts) - F.col("_prev_ts") > F.lit(gap_ms)), F.col(ts)))
