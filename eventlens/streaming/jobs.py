@@ -199,3 +199,25 @@ def start_latest_value_hash(stream: DataFrame, key: str, value: str, order: str,
 
     writer = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
+
+
+# ------------------------------------------------------------------------------------------------ word count
+
+
+def word_counts(lines: DataFrame, line: str = "line") -> DataFrame:
+    """Running count per word over a stream of text lines (tokens split at single spaces)."""
+    from eventlens.functions.columns import tokens
+
+    return lines.select(F.explode(tokens(line)).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+
+
+def start_word_counts(lines: DataFrame, output: str, checkpoint: str, line: str = "line",
+                      trigger: str | None = None) -> StreamingQuery:
+    """Publish updated word counts each micro-batch (update mode) to ``output/batch=<id>``; the latest batch
+    that changed a word holds its count so far."""
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
+
+    writer = word_counts(lines, line).writeStream.outputMode("update").foreachBatch(each)
+    return _trigger(writer.option("checkpointLocation", checkpoint), trigger).start()

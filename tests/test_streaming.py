@@ -80,3 +80,19 @@ def test_stream_window_join_equals_batch(spark, small_root, staged):
                                     "order_ts"), staged, "wjoin")
     got = out.where(F.col("user_name") != CLOSING)
     assert rows_of_spark(got) == rows_of_spark(joins.window_join_clicks_orders(spark, small_root))
+
+
+def test_stream_word_counts_equal_batch(spark, small_root):
+    from eventlens.plans import text
+
+    work = new_work_dir(spark, "test-words")
+    lines = spark.read.parquet(f"{small_root}/text_lines.parquet").orderBy("line_no")
+    half = lines.count() // 2
+    rows = [r["line"] for r in lines.collect()]
+    for i, part in enumerate([rows[:half], rows[half:]]):
+        # One JSON line per text line keeps carriage returns and empty lines exactly as they are.
+        spark.createDataFrame([(x,) for x in part], "line string").write.json(f"{work}/src/{i}")
+        stream = spark.readStream.schema("line string").option("recursiveFileLookup", "true").json(f"{work}/src")
+        jobs.start_word_counts(stream, f"{work}/out", f"{work}/ck").awaitTermination()
+    got = (spark.read.parquet(f"{work}/out").groupBy("word").agg(F.max_by("count", "batch").alias("count")))
+    assert rows_of_spark(got) == rows_of_spark(text.batch_word_count(spark, small_root))
