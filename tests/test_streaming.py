@@ -96,3 +96,43 @@ def test_stream_word_counts_equal_batch(spark, small_root):
         jobs.start_word_counts(stream, f"{work}/out", f"{work}/ck").awaitTermination()
     got = (spark.read.parquet(f"{work}/out").groupBy("word").agg(F.max_by("count", "batch").alias("count")))
     assert rows_of_spark(got) == rows_of_spark(text.batch_word_count(spark, small_root))
+
+
+def _keyed_run(spark, stream, keys, processor, schema, work, name):
+    from eventlens.streaming import keyed
+
+    keyed.use_rocksdb_state_store(spark)
+    timed = stream.withColumn("et", F.timestamp_millis("ts"))
+    out = keyed.keyed_process(timed, keys, processor, schema, event_time="et")
+    return _run(spark, out, work, name)
+
+
+def test_stream_login_alerts_equal_batch(spark, small_root):
+    from eventlens.plans import patterns
+    from eventlens.sources.tables import LOGIN_EVENTS
+    from eventlens.streaming.ordered import RepeatedFailures
+
+    work = new_work_dir(spark, "test-login-stream")
+    spark.read.parquet(f"{small_root}/login_events.parquet").write.parquet(f"{work}/src/1")
+    spark.createDataFrame([(0, CLOSING, None, "success", FAR)], LOGIN_EVENTS).write.parquet(f"{work}/src/2")
+    stream = jobs.folder_stream(spark, f"{work}/src", "login_events")
+    out = _keyed_run(spark, stream, ["user_id"], RepeatedFailures(),
+                     "user_id string, first_login_id bigint, fail_ts array<bigint>", work, "alerts")
+    assert rows_of_spark(out) == rows_of_spark(patterns.consecutive_login_failures(spark, small_root))
+
+
+def test_stream_order_payments_equal_batch(spark, small_root):
+    from eventlens.plans import patterns
+    from eventlens.streaming.ordered import FirstFollower
+
+    work = new_work_dir(spark, "test-order-stream")
+    spark.read.parquet(f"{small_root}/order_events.parquet").write.parquet(f"{work}/src/1")
+    spark.createDataFrame([(0, CLOSING, CLOSING, "modify", FAR)], ORDER_EVENTS).write.parquet(f"{work}/src/2")
+    stream = jobs.folder_stream(spark, f"{work}/src", "order_events").where(F.col("order_id").isNotNull())
+    schema = ("order_id string, status string, create_id bigint, create_ts bigint, user_id string, pay_id bigint, "
+              "pay_ts bigint, deadline bigint")
+    out = _keyed_run(spark, stream, ["order_id"], FirstFollower(), schema, work, "orders")
+    matched = out.where("status = 'matched'").select("order_id", "user_id", "create_id", "create_ts", "pay_id", "pay_ts")
+    timeouts = out.where("status = 'timeout'").select("order_id", "user_id", "create_id", "create_ts", "deadline")
+    assert rows_of_spark(matched) == rows_of_spark(patterns.order_payment_matches(spark, small_root))
+    assert rows_of_spark(timeouts) == rows_of_spark(patterns.unpaid_order_timeouts(spark, small_root))
