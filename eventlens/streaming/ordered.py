@@ -164,3 +164,79 @@ class FirstFollower(OrderedBuffer):
             else:
                 keep.append((t, i, u))
         return keep, out
+
+
+class FailureTimeouts(OrderedBuffer):
+    """Runs of fewer than ``n`` adjacent failures that time out: every failure opens a run; a following failure
+    before the deadline extends it, a run reaching ``n`` rows is a full match, any other row before the
+    deadline breaks it, and a row at or after the deadline, or the watermark passing it, times it out.
+
+    State: the open runs. Output: key, first id, run length, first and last time, deadline.
+    """
+
+    output_columns = ("user_id", "first_login_id", "n_fails", "first_ts", "last_ts", "timeout_ts")
+
+    def __init__(self, n: int = 3, within_ms: int = 10_000, event_field: str = "event_type", failure: str = "fail",
+                 ts: str = "ts", tie: str = "login_id") -> None:
+        super().__init__(ts, tie, [event_field])
+        self.n, self.within_ms, self.event_field, self.failure = n, within_ms, event_field, failure
+
+    def initial(self):
+        return []
+
+    def release(self, key, state, rows):
+        runs = list(state)
+        out = []
+        for r in rows:
+            t, failed = r[self.ts], r[self.event_field] == self.failure
+            still = []
+            for start, first_id, count, last in runs:
+                if t >= start + self.within_ms:
+                    out.append((key[0], first_id, count, start, last, start + self.within_ms))
+                elif failed and count + 1 < self.n:
+                    still.append((start, first_id, count + 1, t))
+            runs = still
+            if failed:
+                runs.append((t, r[self.tie], 1, t))
+        return runs, out
+
+    def expire(self, key, state, watermark):
+        keep, out = [], []
+        for start, first_id, count, last in state:
+            if start + self.within_ms <= watermark:
+                out.append((key[0], first_id, count, start, last, start + self.within_ms))
+            else:
+                keep.append((start, first_id, count, last))
+        return keep, out
+
+
+class PeriodicReport(OrderedBuffer):
+    """A report ``interval_ms`` after a row that finds no report pending, with the key's count of rows up to
+    the report time. State: (rows so far, pending report time). Output: key, report time, count."""
+
+    output_columns = ("user_name", "report_ts", "cnt")
+
+    def __init__(self, interval_ms: int = 5_000, ts: str = "ts", tie: str = "seq") -> None:
+        super().__init__(ts, tie, [])
+        self.interval_ms = interval_ms
+
+    def initial(self):
+        return (0, None)
+
+    def release(self, key, state, rows):
+        count, pending = state
+        out = []
+        for r in rows:
+            if pending is not None and r[self.ts] > pending:
+                out.append((key[0], pending, count))
+                pending = None
+            if pending is None:
+                pending = r[self.ts] + self.interval_ms
+            count += 1
+        return (count, pending), out
+
+    def expire(self, key, state, watermark):
+        count, pending = state
+        if pending is not None and pending <= watermark:
+            return (count, None), [(key[0], pending, count)]
+        return state, []

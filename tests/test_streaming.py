@@ -136,3 +136,31 @@ def test_stream_order_payments_equal_batch(spark, small_root):
     timeouts = out.where("status = 'timeout'").select("order_id", "user_id", "create_id", "create_ts", "deadline")
     assert rows_of_spark(matched) == rows_of_spark(patterns.order_payment_matches(spark, small_root))
     assert rows_of_spark(timeouts) == rows_of_spark(patterns.unpaid_order_timeouts(spark, small_root))
+
+
+def test_stream_login_timeouts_equal_batch(spark, small_root):
+    from eventlens.plans import patterns
+    from eventlens.sources.tables import LOGIN_EVENTS
+    from eventlens.streaming.ordered import FailureTimeouts
+
+    work = new_work_dir(spark, "test-timeout-stream")
+    spark.read.parquet(f"{small_root}/login_events.parquet").write.parquet(f"{work}/src/1")
+    spark.createDataFrame([(0, CLOSING, None, "success", FAR)], LOGIN_EVENTS).write.parquet(f"{work}/src/2")
+    stream = jobs.folder_stream(spark, f"{work}/src", "login_events")
+    schema = "user_id string, first_login_id bigint, n_fails int, first_ts bigint, last_ts bigint, timeout_ts bigint"
+    out = _keyed_run(spark, stream, ["user_id"], FailureTimeouts(), schema, work, "timeouts")
+    assert rows_of_spark(out) == rows_of_spark(patterns.login_failure_timeouts(spark, small_root))
+
+
+def test_stream_periodic_reports_equal_batch(spark, small_root):
+    from eventlens.plans import running
+    from eventlens.streaming.ordered import PeriodicReport
+
+    work = new_work_dir(spark, "test-periodic-stream")
+    spark.read.parquet(f"{small_root}/click_stream.parquet").write.parquet(f"{work}/src/1")
+    spark.createDataFrame([(0, CLOSING, None, FAR, None)], CLICK_STREAM).write.parquet(f"{work}/src/2")
+    stream = jobs.folder_stream(spark, f"{work}/src", "click_stream").where(F.col("ts").isNotNull())
+    out = _keyed_run(spark, stream, ["user_name"], PeriodicReport(), "user_name string, report_ts bigint, cnt bigint",
+                     work, "periodic")
+    got = out.where(F.col("user_name").isNull() | (F.col("user_name") != CLOSING))
+    assert rows_of_spark(got) == rows_of_spark(running.periodic_user_report(spark, small_root))
