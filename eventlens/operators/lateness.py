@@ -26,10 +26,14 @@ TOO_LATE = "too_late"
 
 
 def with_max_before(df: DataFrame, order: str, ts: str, out: str = "max_before",
-                    buckets: int | None = None) -> DataFrame:
-    """Add ``out``: the greatest non-null ``ts`` among rows strictly before each row in ``order``."""
+                    buckets: int | None = None, keep_bucket: bool = False) -> DataFrame:
+    """Add ``out``: the greatest non-null ``ts`` among rows strictly before each row in ``order``.
+
+    With ``keep_bucket`` the order bucket column stays, so later scans in the same order can reuse it.
+    """
     staged = with_bucket(df, order, buckets)
-    return running(staged, [], [order], [(out, "max", ts)], inclusive=False).drop(BUCKET)
+    res = running(staged, [], [order], [(out, "max", ts)], inclusive=False)
+    return res if keep_bucket else res.drop(BUCKET)
 
 
 def bounded_watermark(max_before: str | Column, delay_ms: int, strict: bool = True) -> Column:
@@ -79,17 +83,19 @@ def late_firings(rows: DataFrame, keys: list[str], window_col: str, order: str,
     """Every result a late-tolerant window emits: its on-time count (``fire_no`` 0, when it has on-time rows),
     then one updated count per late row in arrival order (``fire_no`` 1, 2, ...).
 
-    Late rows are numbered per (keys, window) with a bucketed running count; on-time counts are a grouped
-    aggregate joined back. Too-late rows are ignored.
+    Late rows are numbered per (keys, window) with a bucketed running count (reusing an order bucket column
+    of ``rows`` when present); on-time counts are a grouped aggregate joined back. Too-late rows are ignored.
     """
     group = [*keys, window_col]
     on_time = (rows.where(F.col(status) == F.lit(ON_TIME)).groupBy(*group)
                .agg(F.count(F.lit(1)).alias("_on_time")))
     late = rows.where(F.col(status) == F.lit(LATE_COUNTED))
-    numbered = running(with_bucket(late, order, buckets), group, [order], [("fire_no", "count", F.lit(1))])
+    staged = late if BUCKET in late.columns else with_bucket(late, order, buckets)
+    numbered = running(staged, group, [order], [("fire_no", "count", F.lit(1))])
     late_f = (numbered.join(on_time, [numbered[c].eqNullSafe(on_time[c]) for c in group], "left")
               .select(*[numbered[c] for c in group], numbered["fire_no"],
                       (F.coalesce(on_time["_on_time"], F.lit(0)) + numbered["fire_no"]).alias("cnt")))
     first = on_time.select(*group, F.lit(0).cast("bigint").alias("fire_no"), F.col("_on_time").alias("cnt"))
+    late_f = late_f.drop(BUCKET) if BUCKET in late_f.columns else late_f
     out = first.unionByName(late_f)
     return out.withColumn("window_end", F.col(window_col) + F.lit(size_ms))

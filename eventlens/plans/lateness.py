@@ -142,7 +142,9 @@ WHERE status <> 'too_late' GROUP BY 1, 2, 3
 def late_window_firings(spark: SparkSession, root: str, size_ms: int = SIZE, delay_ms: int = DELAY,
                         lateness_ms: int = LATENESS) -> DataFrame:
     """Every result of a late-tolerant per-URL window: the on-time count, then one update per late row."""
-    df = _classified(spark, root, size_ms, delay_ms, lateness_ms, "seq", "url", "ts")
+    clicks = _clicks(spark, root, "seq", "url", "ts").where(F.col("ts").isNotNull())
+    with_m = late.with_max_before(clicks, "seq", "ts", "_m", keep_bucket=True)
+    df = late.window_status(with_m, "ts", "_m", size_ms, delay_ms, lateness_ms)
     df = df.withColumn("window_start", window_start("ts", size_ms))
     out = late.late_firings(df, ["url"], "window_start", "seq", "status", size_ms)
     return out.select("url", "window_start", "window_end", F.col("fire_no").cast("int"), "cnt")
