@@ -240,3 +240,27 @@ class PeriodicReport(OrderedBuffer):
         if pending is not None and pending <= watermark:
             return (count, None), [(key[0], pending, count)]
         return state, []
+
+
+class MovingAverage(OrderedBuffer):
+    """For every row, the integer mean time of the key's latest ``size`` rows up to it in event-time order.
+
+    State: the times of the last ``size - 1`` released rows. Output: tie id, key, time, mean (rounded down).
+    """
+
+    output_columns = ("seq", "user_name", "ts", "avg_ts")
+
+    def __init__(self, size: int = 3, ts: str = "ts", tie: str = "seq") -> None:
+        super().__init__(ts, tie, [])
+        self.size = size
+
+    def initial(self):
+        return []
+
+    def release(self, key, state, rows):
+        recent = list(state)
+        out = []
+        for r in rows:
+            recent = (recent + [r[self.ts]])[-self.size:]
+            out.append((r[self.tie], key[0], r[self.ts], sum(recent) // len(recent)))
+        return recent[-(self.size - 1):] if self.size > 1 else [], out

@@ -164,3 +164,17 @@ def test_stream_periodic_reports_equal_batch(spark, small_root):
                      work, "periodic")
     got = out.where(F.col("user_name").isNull() | (F.col("user_name") != CLOSING))
     assert rows_of_spark(got) == rows_of_spark(running.periodic_user_report(spark, small_root))
+
+
+def test_stream_moving_average_equals_batch(spark, small_root):
+    from eventlens.plans import running
+    from eventlens.streaming.ordered import MovingAverage
+
+    work = new_work_dir(spark, "test-moving-stream")
+    spark.read.parquet(f"{small_root}/click_stream.parquet").write.parquet(f"{work}/src/1")
+    spark.createDataFrame([(0, CLOSING, None, FAR, None)], CLICK_STREAM).write.parquet(f"{work}/src/2")
+    stream = jobs.folder_stream(spark, f"{work}/src", "click_stream").where(F.col("ts").isNotNull())
+    out = _keyed_run(spark, stream, ["user_name"], MovingAverage(),
+                     "seq bigint, user_name string, ts bigint, avg_ts bigint", work, "moving")
+    got = out.where(F.col("user_name").isNull() | (F.col("user_name") != CLOSING))
+    assert rows_of_spark(got) == rows_of_spark(running.moving_avg_ts(spark, small_root))
