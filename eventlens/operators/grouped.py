@@ -35,18 +35,22 @@ def _group_ids(pdf: pd.DataFrame, cols: Sequence[str]) -> np.ndarray:
 
 def map_groups(df: DataFrame, group: Sequence[str], order: Sequence[str],
                fn: Callable[[pd.DataFrame], Iterable[tuple] | pd.DataFrame | None], schema: str,
-               partitions: int | None = None, arrays: bool = False) -> DataFrame:
+               partitions: int | None = None, arrays: bool = False, partitioned: bool = False) -> DataFrame:
     """Apply ``fn`` to every group of rows with equal ``group`` values, rows sorted by ``order``.
 
     ``fn`` receives one group as a pandas frame (all selected columns), or with ``arrays`` as a dict of NumPy
     array views (much cheaper for many small groups), and returns result rows in ``schema``, either as tuples
-    in schema order or as a frame. Results of one input batch go back to the JVM together.
+    in schema order or as a frame. Results of one input batch go back to the JVM together. With
+    ``partitioned`` the caller guarantees that equal groups already share a partition (for example after a
+    window partitioned by the group columns), and the rows are only sorted, not shuffled again.
     """
     # An explicit partition count: adaptive execution would otherwise merge small shuffle partitions and run
     # all the Python work of a small input in one task.
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    staged = df.repartition(n, *group)
-    staged = staged.sortWithinPartitions(*group, *order)
+    if partitioned:
+        staged = df.sortWithinPartitions(*group, *order)
+    else:
+        n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+        staged = df.repartition(n, *group).sortWithinPartitions(*group, *order)
     cols = list(group)
     names = [f.strip().split(" ")[0].strip("`") for f in _split_fields(schema)]
 

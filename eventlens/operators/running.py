@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.operators.grouped import map_groups
@@ -128,9 +128,9 @@ def periodic_reports(df: DataFrame, keys: Sequence[str], ts: str, tie: str, inte
     In (ts, tie) order the first row schedules a report at ``ts + interval``; the report counts the key's rows
     with ``ts <= report``; the first later row schedules the next one. Each report time depends on the one
     before, but a gap of more than ``interval_ms`` between consecutive rows always starts a fresh report. So
-    rows are cut at such gaps (bucketed scans). A run that fits in one interval is one report (an aggregate);
-    longer runs are resolved by a pandas function (binary search per report). The key's row count before the
-    run is added to the counts.
+    rows are cut at such gaps (bucketed scans). A run that fits in one interval is one report (a window over
+    the run); longer runs are resolved by a pandas function (binary search per report). The key's row count
+    before the run is added to the counts.
     """
     staged = with_bucket(df.where(F.col(ts).isNotNull()).select(*keys, ts, tie), ts, buckets)
     order = [ts, tie]
@@ -140,16 +140,18 @@ def periodic_reports(df: DataFrame, keys: Sequence[str], ts: str, tie: str, inte
     runs = running(prev.withColumn("_start", F.when(new_run, F.col(ts))).withColumn(
         "_offset", F.when(new_run, F.col("_before"))), keys, order,
         [("_run", "max", "_start"), ("_run_offset", "max", "_offset")])
-    # A run whose rows all lie within one interval of its first row gives exactly one report: resolve those
-    # with an aggregate, and send only longer runs (bursts) to the pandas function.
-    stats = runs.groupBy(*keys, "_run").agg(F.max(ts).alias("_last"), F.count(F.lit(1)).alias("_n"),
-                                            F.max("_run_offset").alias("_off"))
-    single = stats.where(F.col("_last") <= F.col("_run") + F.lit(interval_ms)).select(
-        *keys, (F.col("_run") + F.lit(interval_ms)).alias("report_ts"), (F.col("_off") + F.col("_n")).alias("cnt"))
-    long_runs = stats.where(F.col("_last") > F.col("_run") + F.lit(interval_ms)).select(
-        *[F.col(k).alias(f"_lr{i}") for i, k in enumerate(keys)], F.col("_run").alias("_lr_run"))
-    cond = [F.col(k).eqNullSafe(F.col(f"_lr{i}")) for i, k in enumerate(keys)] + [F.col("_run") == F.col("_lr_run")]
-    slim = runs.join(long_runs, cond, "left_semi").select(*keys, F.col(ts).alias("_ts"), "_run", "_run_offset")
+    # A run whose rows all lie within one interval of its first row gives exactly one report: its first row
+    # emits it. Longer runs (bursts) go to the pandas function. One window over (key, run) gives every row its
+    # run's last time and size, so the rows are not read or shuffled again.
+    run = Window.partitionBy(*keys, "_run")
+    first = Window.partitionBy(*keys, "_run").orderBy(ts, tie)
+    marked = (runs.withColumn("_last", F.max(ts).over(run)).withColumn("_n", F.count(F.lit(1)).over(run))
+              .withColumn("_pos", F.row_number().over(first)))
+    is_single = F.col("_last") <= F.col("_run") + F.lit(interval_ms)
+    single = marked.where(is_single & (F.col("_pos") == 1)).select(
+        *keys, (F.col("_run") + F.lit(interval_ms)).alias("report_ts"),
+        (F.col("_run_offset") + F.col("_n")).alias("cnt"))
+    slim = marked.where(~is_single).select(*keys, F.col(ts).alias("_ts"), "_run", "_run_offset")
     key_schema = ", ".join(f"`{k}` {df.schema[k].dataType.simpleString()}" for k in keys)
     schema = f"{key_schema}, report_ts bigint, cnt bigint"
 
@@ -166,4 +168,5 @@ def periodic_reports(df: DataFrame, keys: Sequence[str], ts: str, tie: str, inte
             i = j
         return out
 
-    return single.unionByName(map_groups(slim, [*keys, "_run"], ["_ts"], resolve, schema, arrays=True))
+    return single.unionByName(map_groups(slim, [*keys, "_run"], ["_ts"], resolve, schema, arrays=True,
+                                         partitioned=True))
