@@ -81,7 +81,7 @@ def map_groups(df: DataFrame, group: Sequence[str], order: Sequence[str],
                 results = [fn({c: a[bounds[i]:bounds[i + 1]] for c, a in columns.items()})
                            for i in range(len(starts) - 1)]
             else:
-                results = [fn(pdf.iloc[bounds[i]:bounds[i + 1]]) for i in range(len(starts) - 1)]
+                results = [fn(_zero_based(pdf.iloc[bounds[i]:bounds[i + 1]])) for i in range(len(starts) - 1)]
             pending = pdf.iloc[last:].reset_index(drop=True)
             out = emit(results)
             if out is not None:
@@ -94,6 +94,12 @@ def map_groups(df: DataFrame, group: Sequence[str], order: Sequence[str],
     return staged.mapInPandas(run, schema)
 
 
+def _zero_based(group: pd.DataFrame) -> pd.DataFrame:
+    """A group's rows indexed from 0, as ``applyInPandas`` hands them over (the slice keeps the data)."""
+    group.index = pd.RangeIndex(len(group))
+    return group
+
+
 def _split_fields(schema: str) -> list[str]:
     """Top-level fields of a DDL schema string (commas inside ``<...>`` or ``(...)`` do not split)."""
     fields, depth, cur = [], 0, []
