@@ -221,3 +221,28 @@ def start_word_counts(lines: DataFrame, output: str, checkpoint: str, line: str
 
     writer = word_counts(lines, line).writeStream.outputMode("update").foreachBatch(each)
     return _trigger(writer.option("checkpointLocation", checkpoint), trigger).start()
+
+
+# ------------------------------------------------------------------------------------------ keyed aggregates
+
+
+def start_keyed_aggregates(stream: DataFrame, keys: Sequence[str], aggs: Sequence, output: str, checkpoint: str,
+                           trigger: str | None = None) -> StreamingQuery:
+    """Aggregates per key kept up to date on a stream (update mode): running counts and sums, or the latest
+    record by some order with ``max(struct(order..., value))``. Each micro-batch writes the keys it changed to
+    ``output/batch=<id>``; the latest batch that changed a key holds its current values."""
+    updated = stream.groupBy(*keys).agg(*aggs)
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
+
+    writer = updated.writeStream.outputMode("update").foreachBatch(each).option("checkpointLocation", checkpoint)
+    return _trigger(writer, trigger).start()
+
+
+def read_keyed_aggregates(spark: SparkSession, output: str, keys: Sequence[str]) -> DataFrame:
+    """The current values per key written by :func:`start_keyed_aggregates`."""
+    raw = spark.read.parquet(output)
+    values = [c for c in raw.columns if c not in (*keys, "batch")]
+    latest = raw.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("_v"))
+    return latest.select(*keys, "_v.*")

@@ -178,3 +178,22 @@ def test_stream_moving_average_equals_batch(spark, small_root):
                      "seq bigint, user_name string, ts bigint, avg_ts bigint", work, "moving")
     got = out.where(F.col("user_name").isNull() | (F.col("user_name") != CLOSING))
     assert rows_of_spark(got) == rows_of_spark(running.moving_avg_ts(spark, small_root))
+
+
+def test_stream_keyed_aggregates_equal_batch(spark, small_root):
+    work = new_work_dir(spark, "test-keyed-aggs")
+    clicks = spark.read.parquet(f"{small_root}/click_stream.parquet")
+    # Two arrivals of the whole table, split at random once and written before either run.
+    staged = clicks.withColumn("_first", F.rand(3) < 0.5)
+    staged.write.parquet(f"{work}/held")
+    held = spark.read.parquet(f"{work}/held")
+    first, second = held.where("_first").drop("_first"), held.where("NOT _first").drop("_first")
+    aggs = [F.count(F.lit(1)).alias("cnt"),
+            F.max(F.struct("ts", (-F.col("seq")).alias("neg_seq"), "url")).alias("latest")]
+    for i, part in enumerate([first, second]):
+        part.write.parquet(f"{work}/src/{i}")
+        jobs.start_keyed_aggregates(jobs.folder_stream(spark, f"{work}/src", "click_stream"), ["user_name"], aggs,
+                                    f"{work}/out", f"{work}/ck").awaitTermination()
+    got = jobs.read_keyed_aggregates(spark, f"{work}/out", ["user_name"])
+    want = clicks.groupBy("user_name").agg(*aggs)
+    assert rows_of_spark(got) == rows_of_spark(want)
