@@ -264,3 +264,85 @@ class MovingAverage(OrderedBuffer):
             recent = (recent + [r[self.ts]])[-self.size:]
             out.append((r[self.tie], key[0], r[self.ts], sum(recent) // len(recent)))
         return recent[-(self.size - 1):] if self.size > 1 else [], out
+
+
+class ArrivalOrder(StatefulProcessor):
+    """Base processor for count windows in arrival order: each micro-batch's rows of a key are handled in
+    ``seq`` order right away (no timers); a picklable state carries over between batches. On a stream whose
+    ``seq`` rises from batch to batch this equals the batch result."""
+
+    output_columns: Sequence[str] = ()
+
+    def __init__(self, seq: str, fields: Sequence[str]) -> None:
+        self.seq, self.fields = seq, list(fields)
+
+    def initial(self):
+        return None
+
+    def step(self, key, state, rows: list[dict]) -> tuple[object, list[tuple]]:
+        raise NotImplementedError
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState("state", "blob binary")
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        batch = pd.concat(list(rows), ignore_index=True).sort_values(self.seq, kind="mergesort")
+        state = pickle.loads(self.state.get()[0]) if self.state.exists() else self.initial()
+        records = batch[[self.seq, *self.fields]].to_dict("records")
+        state, out = self.step(key, state, records)
+        self.state.update((pickle.dumps(state),))
+        if out:
+            cols = list(zip(*out))
+            yield pd.DataFrame({n: pd.Series(c, dtype=object) for n, c in zip(self.output_columns, cols)})
+
+    def close(self) -> None:
+        pass
+
+
+class CountBlocks(ArrivalOrder):
+    """Integer mean of ``ts`` over each complete block of ``n`` rows per key. State: (rows so far, block sum)."""
+
+    output_columns = ("user_name", "block", "avg_ts")
+
+    def __init__(self, n: int = 5, seq: str = "seq", ts: str = "ts") -> None:
+        super().__init__(seq, [ts])
+        self.n, self.ts = n, ts
+
+    def initial(self):
+        return (0, 0)
+
+    def step(self, key, state, rows):
+        count, total = state
+        out = []
+        for r in rows:
+            count += 1
+            total += int(r[self.ts])
+            if count % self.n == 0:
+                out.append((key[0], count // self.n, total // self.n))
+                total = 0
+        return (count, total), out
+
+
+class SlidingCount(ArrivalOrder):
+    """At every ``slide``-th row of a key, the greatest ``ts`` of its last ``size`` rows and the oldest row's
+    ``url``. State: the row count and the last ``size - 1`` rows."""
+
+    output_columns = ("seq", "user_name", "url", "max_ts")
+
+    def __init__(self, size: int = 10, slide: int = 2, seq: str = "seq", ts: str = "ts", url: str = "url") -> None:
+        super().__init__(seq, [ts, url])
+        self.size, self.slide, self.ts, self.url = size, slide, ts, url
+
+    def initial(self):
+        return (0, [])
+
+    def step(self, key, state, rows):
+        count, recent = state
+        recent = list(recent)
+        out = []
+        for r in rows:
+            count += 1
+            recent = (recent + [(int(r[self.ts]), r[self.url])])[-self.size:]
+            if count % self.slide == 0:
+                out.append((r[self.seq], key[0], recent[0][1], max(t for t, _ in recent)))
+        return (count, recent[-(self.size - 1):]), out
