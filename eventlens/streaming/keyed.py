@@ -53,30 +53,57 @@ def keyed_process(stream: DataFrame, keys: Sequence[str], processor: StatefulPro
 
 class FollowUpTimers(StatefulProcessor):
     """For every row, a follow-up ``delay_ms`` after its time; one per key and firing time, with the number
-    of rows that asked for it. State: a map from firing time to request count; cleared as timers fire."""
+    of rows that asked for it.
+
+    Each micro-batch's requests are counted in pandas and appended to list state in one call, and the key keeps
+    one timer, at its earliest pending follow-up. When it fires, every follow-up the watermark has passed is
+    emitted (no later row can still ask for one: it would be behind the watermark) and the timer moves to the
+    next pending one, so state round trips grow with keys and batches, not with rows.
+    """
 
     def __init__(self, key: str, ts: str, delay_ms: int) -> None:
         self.key_name, self.ts, self.delay_ms = key, ts, delay_ms
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.requests = handle.getMapState("requests", "fire_ts long", "n long")
+        self.pending = handle.getListState("pending", "fire_ts long, n long")
+        self.armed = handle.getValueState("armed", "fire_ts long")
+
+    def _arm(self, fire: int) -> None:
+        current = self.armed.get()[0] if self.armed.exists() else None
+        if current is None or fire < current:
+            self.handle.registerTimer(fire)
+            self.armed.update((fire,))
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        for pdf in rows:
-            for t in pdf[self.ts].dropna().astype("int64").tolist():
-                fire = t + self.delay_ms
-                seen = self.requests.getValue((fire,))[0] if self.requests.containsKey((fire,)) else 0
-                self.requests.updateValue((fire,), (seen + 1,))
-                self.handle.registerTimer(fire)
+        times = pd.concat([pdf[self.ts] for pdf in rows], ignore_index=True).dropna().astype("int64")
+        if len(times):
+            counts = (times + self.delay_ms).value_counts()
+            self.pending.appendList([(int(f), int(n)) for f, n in counts.items()])
+            self._arm(int(counts.index.min()))
         return iter([])
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        fire = expiredTimerInfo.getExpiryTimeInMs()
-        if self.requests.containsKey((fire,)):
-            n = self.requests.getValue((fire,))[0]
-            self.requests.removeKey((fire,))
-            yield pd.DataFrame({self.key_name: [key[0]], "fire_ts": [fire], "requests": [n]})
+        limit = max(timerValues.getCurrentWatermarkInMs(), expiredTimerInfo.getExpiryTimeInMs())
+        items = [(int(f), int(n)) for f, n in self.pending.get()] if self.pending.exists() else []
+        ready: dict[int, int] = {}
+        rest = []
+        for f, n in items:
+            if f <= limit:
+                ready[f] = ready.get(f, 0) + n
+            else:
+                rest.append((f, n))
+        self.armed.clear()
+        if rest:
+            self.pending.put(rest)
+            self._arm(min(f for f, _ in rest))
+        else:
+            self.pending.clear()
+        if ready:
+            fires = sorted(ready)
+            yield pd.DataFrame({self.key_name: pd.Series([key[0]] * len(fires), dtype=object),
+                                "fire_ts": pd.Series(fires, dtype=object),
+                                "requests": pd.Series([ready[f] for f in fires], dtype=object)})
 
     def close(self) -> None:
         pass
