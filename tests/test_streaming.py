@@ -224,3 +224,15 @@ def test_stream_count_windows_equal_batch(spark, small_root, name):
                  .option("checkpointLocation", f"{work}/ck").trigger(availableNow=True).start())
         query.awaitTermination()
     assert rows_of_spark(spark.read.parquet(f"{work}/out")) == rows_of_spark(want)
+
+
+def test_stream_followups_equal_batch(spark, small_root, staged):
+    from eventlens.streaming import keyed
+
+    keyed.use_rocksdb_state_store(spark)
+    stream = _clicks(spark, staged).where(F.col("ts").isNotNull()).withColumn("et", F.timestamp_millis("ts"))
+    out = keyed.keyed_process(stream, ["user_name"], keyed.FollowUpTimers("user_name", "ts", 10_000),
+                              "user_name string, fire_ts bigint, requests bigint", event_time="et")
+    got = _run(spark, out, staged, "followups")
+    got = got.where(F.col("user_name").isNull() | (F.col("user_name") != CLOSING))
+    assert rows_of_spark(got) == rows_of_spark(windowed.delayed_followups(spark, small_root))
