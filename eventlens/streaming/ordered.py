@@ -346,3 +346,27 @@ class SlidingCount(ArrivalOrder):
             if count % self.slide == 0:
                 out.append((r[self.seq], key[0], recent[0][1], max(t for t, _ in recent)))
         return (count, recent[-(self.size - 1):]), out
+
+
+class ExpiringCount(ArrivalOrder):
+    """Running count per key that starts over when a row arrives ``ttl_us`` or more after the key's previous
+    row on the arrival clock; every row renews the time to live. State: (count, previous clock)."""
+
+    output_columns = ("seq", "user_name", "cnt")
+
+    def __init__(self, ttl_us: int = 86_400_000_000, seq: str = "seq", clock: str = "ingest_us") -> None:
+        super().__init__(seq, [clock])
+        self.ttl_us, self.clock = ttl_us, clock
+
+    def initial(self):
+        return (0, None)
+
+    def step(self, key, state, rows):
+        count, previous = state
+        out = []
+        for r in rows:
+            now = int(r[self.clock])
+            count = 1 if previous is None or now - previous >= self.ttl_us else count + 1
+            previous = now
+            out.append((r[self.seq], key[0], count))
+        return (count, previous), out

@@ -199,18 +199,23 @@ def test_stream_keyed_aggregates_equal_batch(spark, small_root):
     assert rows_of_spark(got) == rows_of_spark(want)
 
 
-@pytest.mark.parametrize("name", ["blocks", "sliding"])
+@pytest.mark.parametrize("name", ["blocks", "sliding", "expiring"])
 def test_stream_count_windows_equal_batch(spark, small_root, name):
     from eventlens.plans import running
     from eventlens.streaming import keyed
-    from eventlens.streaming.ordered import CountBlocks, SlidingCount
+    from eventlens.streaming.ordered import CountBlocks, ExpiringCount, SlidingCount
 
     work = new_work_dir(spark, f"test-count-{name}")
     clicks = spark.read.parquet(f"{small_root}/click_stream.parquet").where(F.col("ts").isNotNull())
     # Two arrivals in arrival order: every row of the first precedes every row of the second.
     middle = clicks.approxQuantile("seq", [0.5], 0.0)[0]
     keyed.use_rocksdb_state_store(spark)
-    if name == "blocks":
+    if name == "expiring":
+        clicks = spark.read.parquet(f"{small_root}/click_stream.parquet")
+        middle = clicks.approxQuantile("seq", [0.5], 0.0)[0]
+        processor, schema = ExpiringCount(), "seq bigint, user_name string, cnt bigint"
+        want = running.expiring_click_count(spark, small_root)
+    elif name == "blocks":
         processor, schema = CountBlocks(), "user_name string, block bigint, avg_ts bigint"
         want = running.count_window_avg_ts(spark, small_root)
     else:
@@ -218,7 +223,8 @@ def test_stream_count_windows_equal_batch(spark, small_root, name):
         want = running.sliding_count_window_max(spark, small_root)
     for i, part in enumerate([clicks.where(F.col("seq") <= middle), clicks.where(F.col("seq") > middle)]):
         part.write.parquet(f"{work}/src/{i}")
-        stream = jobs.folder_stream(spark, f"{work}/src", "click_stream")
+        stream = jobs.folder_stream(spark, f"{work}/src", "click_stream").withColumn(
+            "ingest_us", F.unix_micros("ingest_ts"))
         out = keyed.keyed_process(stream, ["user_name"], processor, schema, time_mode="None")
         query = (out.writeStream.format("parquet").option("path", f"{work}/out")
                  .option("checkpointLocation", f"{work}/ck").trigger(availableNow=True).start())
