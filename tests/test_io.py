@@ -86,3 +86,23 @@ def test_upsert_stream_keeps_latest_count(spark):
     jobs.start_upsert(jobs.folder_stream(spark, src, "click_stream"), topic, f"{work}/ck").awaitTermination()
     got = sorted((r["user_name"] or "", r["cnt"]) for r in jobs.latest_counts(spark, topic).collect())
     assert got == [("", 1), ("a", 3), ("a,b", 1), ("b", 1)]
+
+
+def test_stream_sinks_append_every_row(spark, small_root):
+    from eventlens.functions.columns import render_event
+
+    work = new_work_dir(spark, "test-stream-sinks")
+    clicks = spark.read.parquet(f"{small_root}/click_stream.parquet")
+    clicks.write.parquet(f"{work}/src/1")
+    stream = jobs.folder_stream(spark, f"{work}/src", "click_stream")
+    url = f"jdbc:derby:{work}/db;create=true"
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    jobs.start_jdbc_append(stream.select("user_name", "url"), url, "clicks", f"{work}/ck-jdbc", props).awaitTermination()
+    assert sinks.jdbc_read(spark, url, "clicks", props).exceptAll(clicks.select("user_name", "url")).count() == 0
+    assert sinks.jdbc_read(spark, url, "clicks", props).count() == clicks.count()
+    lines = stream.select(render_event("user_name", "url", "ts").alias("line"))
+    jobs.start_rolling_text(lines, "line", f"{work}/files", f"{work}/ck-files", max_bytes=4096,
+                            trigger="available_now").awaitTermination()
+    back = sinks.read_rolling_text(spark, f"{work}/files")
+    want = clicks.select(render_event("user_name", "url", "ts").alias("line"))
+    assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
