@@ -65,29 +65,40 @@ def map_groups(df: DataFrame, group: Sequence[str], order: Sequence[str],
             return None
         return frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
 
+    def call(frame: pd.DataFrame, bounds: list[int]) -> list:
+        if arrays:
+            columns = {c: frame[c].to_numpy() for c in frame.columns}
+            return [fn({c: a[i:j] for c, a in columns.items()}) for i, j in zip(bounds, bounds[1:])]
+        return [fn(_zero_based(frame.iloc[i:j])) for i, j in zip(bounds, bounds[1:])]
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pending: pd.DataFrame | None = None
+        # Pieces of the group that may go on in the next batch; joined once, when the group ends.
+        pieces: list[pd.DataFrame] = []
+
+        def finish() -> list:
+            whole = pd.concat(pieces, ignore_index=True)
+            return call(whole, [0, len(whole)])
+
         for pdf in batches:
-            if pending is not None and len(pending):
-                pdf = pd.concat([pending, pdf], ignore_index=True)
             if len(pdf) == 0:
                 continue
-            ids = _group_ids(pdf, cols)
-            starts = np.flatnonzero(np.diff(ids, prepend=-1))
-            last = int(starts[-1])
-            bounds = list(starts) + [len(pdf)]
-            if arrays:
-                columns = {c: pdf[c].to_numpy() for c in pdf.columns}
-                results = [fn({c: a[bounds[i]:bounds[i + 1]] for c, a in columns.items()})
-                           for i in range(len(starts) - 1)]
-            else:
-                results = [fn(_zero_based(pdf.iloc[bounds[i]:bounds[i + 1]])) for i in range(len(starts) - 1)]
-            pending = pdf.iloc[last:].reset_index(drop=True)
+            starts = np.flatnonzero(np.diff(_group_ids(pdf, cols), prepend=-1)).tolist()
+            results = []
+            if pieces:
+                meeting = pd.concat([pieces[-1].iloc[-1:], pdf.iloc[:1]], ignore_index=True)
+                if _group_ids(meeting, cols)[1] == 0:
+                    pieces.append(pdf.iloc[:starts[1] if len(starts) > 1 else len(pdf)])
+                    starts = starts[1:]
+                    if not starts:
+                        continue
+                results += finish()
+            results += call(pdf, starts)
+            pieces = [pdf.iloc[starts[-1]:]]
             out = emit(results)
             if out is not None:
                 yield out
-        if pending is not None and len(pending):
-            out = emit([fn({c: pending[c].to_numpy() for c in pending.columns} if arrays else pending)])
+        if pieces:
+            out = emit(finish())
             if out is not None:
                 yield out
 
