@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from eventlens.session import new_work_dir
 from eventlens.sources.lines import read_click_csv, read_text, topic_csv_table
-from eventlens.sources.synthetic import DEMO_URLS, DEMO_USERS, synthetic_clicks
+from eventlens.sources.synthetic import synthetic_clicks
 from eventlens.streaming import jobs
 
 
@@ -26,11 +26,12 @@ def test_csv_messages(spark):
 
 
 def test_synthetic_clicks_are_deterministic(spark):
-    a = synthetic_clicks(spark, 5000, partitions=4)
-    b = synthetic_clicks(spark, 5000, partitions=3)
+    a = synthetic_clicks(spark, 5000, users=20, pages=5, partitions=4)
+    b = synthetic_clicks(spark, 5000, users=20, pages=5, partitions=3)
     assert a.exceptAll(b).count() == 0
-    assert {r[0] for r in a.select("user_name").distinct().collect()} == set(DEMO_USERS)
-    assert {r[0] for r in a.select("url").distinct().collect()} == set(DEMO_URLS)
+    assert {r[0] for r in a.select("user_name").distinct().collect()} == {f"visitor_{i}" for i in range(20)}
+    counts = {r[0]: r[1] for r in a.groupBy("url").count().collect()}
+    assert counts.keys() == {f"/page/{i}" for i in range(5)} and counts["/page/0"] > 3 * counts["/page/4"]
     assert a.agg(F.min("ts"), F.max("ts")).first() == (0, 4_999_000)
 
 
@@ -44,7 +45,7 @@ def test_latest_value_hash_stream(spark):
 
     def run():
         jobs.start_latest_value_hash(jobs.folder_stream(spark, f"{work}/src", "click_stream"), "user_name", "url",
-                                     "seq", "clicks", store.client, f"{work}/ck").awaitTermination()
+                                     "seq", "clicks", store, f"{work}/ck").awaitTermination()
 
     run()
     spark.createDataFrame([(3, "a", "/3", 3, None), (4, None, "/4", 4, None)], schema).write.parquet(f"{work}/src/2")
