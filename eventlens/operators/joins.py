@@ -36,26 +36,19 @@ def interval_join(left: DataFrame, right: DataFrame, left_key: str, right_key: s
                   lower_ms: int, upper_ms: int, how: str = "inner") -> DataFrame:
     """Join rows with equal key where ``left_ts + lower <= right_ts <= left_ts + upper`` (both ends inclusive).
 
-    Both sides are bucketed by time (bucket width = interval width, at least 1 ms). For an inner join each left
-    row is expanded to the right buckets its interval overlaps; for a semi join each right row is expanded to
-    the left buckets that can reach it, so every left row is kept at most once. Then the sides are joined on
-    (key, bucket) and filtered exactly. ``how`` may be ``inner`` or ``left_semi``.
+    Both sides are bucketed by time (bucket width = interval width, at least 1 ms). Each right row is copied to the
+    one or two left buckets that can reach it, so put the larger table left. Then the sides are joined on (key,
+    bucket) and filtered exactly. ``how`` may be ``inner`` or ``left_semi``.
     """
     width = max(1, upper_ms - lower_ms)
     l = left.where(F.col(left_key).isNotNull() & F.col(left_ts).isNotNull())
     r = right.where(F.col(right_key).isNotNull() & F.col(right_ts).isNotNull())
-    if how == "inner":
-        r = r.withColumn("_b", F.floor(F.col(right_ts) / F.lit(width)))
-        lo = F.floor((F.col(left_ts) + F.lit(lower_ms)) / F.lit(width))
-        hi = F.floor((F.col(left_ts) + F.lit(upper_ms)) / F.lit(width))
-        l = l.withColumn("_b", F.explode(F.sequence(lo, hi)))
-    elif how == "left_semi":
-        l = l.withColumn("_b", F.floor(F.col(left_ts) / F.lit(width)))
-        lo = F.floor((F.col(right_ts) - F.lit(upper_ms)) / F.lit(width))
-        hi = F.floor((F.col(right_ts) - F.lit(lower_ms)) / F.lit(width))
-        r = r.withColumn("_b", F.explode(F.sequence(lo, hi)))
-    else:
+    if how not in ("inner", "left_semi"):
         raise ValueError(f"unsupported interval join type {how!r}")
+    l = l.withColumn("_b", F.floor(F.col(left_ts) / F.lit(width)))
+    lo = F.floor((F.col(right_ts) - F.lit(upper_ms)) / F.lit(width))
+    hi = F.floor((F.col(right_ts) - F.lit(lower_ms)) / F.lit(width))
+    r = r.withColumn("_b", F.explode(F.sequence(lo, hi)))
     cond = ((l[left_key] == r[right_key]) & (l["_b"] == r["_b"])
             & r[right_ts].between(l[left_ts] + F.lit(lower_ms), l[left_ts] + F.lit(upper_ms)))
     joined = l.join(r, cond, how)

@@ -104,8 +104,12 @@ def _non_null_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[
         dtype = df.schema[k].dataType
         if isinstance(dtype, T.StringType):
             default = F.lit("")
-        elif isinstance(dtype, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
+        elif isinstance(dtype, T.NumericType):
             default = F.lit(0).cast(dtype)
+        elif isinstance(dtype, T.BooleanType):
+            default = F.lit(False)
+        elif isinstance(dtype, (T.DateType, T.TimestampType, T.TimestampNTZType)):
+            default = F.lit("1970-01-01").cast(dtype)
         else:
             default = None
         if default is None:
@@ -161,23 +165,25 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
     piece = nk + [bucket]
     end = 0 if inclusive else -1
     frame = Window.partitionBy(*piece).orderBy(*[_col(o) for o in order]).rowsBetween(Window.unboundedPreceding, end)
+    mark = "_"
+    while any(c.startswith((f"{mark}l_", f"{mark}c_")) for c in staged.columns):
+        mark += "_"  # the input's own columns stay as they are
     local = staged
     for name, kind, c in aggs:
-        local = local.withColumn(f"_l_{name}", _agg(kind, _col(c)).over(frame))
+        local = local.withColumn(f"{mark}l_{name}", _agg(kind, _col(c)).over(frame))
 
-    # Totals per piece are aggregated from the rows already partitioned for the window, so Spark reuses that
-    # shuffle instead of scanning and shuffling the input a second time.
+    # Totals per piece: a second pass over the input that only shuffles one partial row per task and piece.
     totals = local.groupBy(*piece).agg(*[_agg(kind, _col(c)).alias(f"_t_{name}") for name, kind, c in aggs])
     earlier = Window.orderBy(bucket) if not nk else Window.partitionBy(*nk).orderBy(bucket)
     earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
-    carry = totals.select(*piece, *[_merge(kind, F.col(f"_t_{name}")).over(earlier).alias(f"_c_{name}")
+    carry = totals.select(*piece, *[_merge(kind, F.col(f"_t_{name}")).over(earlier).alias(f"{mark}c_{name}")
                                    for name, kind, _ in aggs])
     # The row side is already partitioned by (keys, bucket) for its window, so the join does not move it again;
     # adaptive execution broadcasts the carry table instead when its measured size is small.
     joined = local.join(carry, on=piece, how="left")
     for name, kind, _ in aggs:
-        joined = joined.withColumn(name, _combine(kind, F.col(f"_c_{name}"), F.col(f"_l_{name}")))
-    drop = [c for c in joined.columns if c.startswith(("_l_", "_c_")) or (c in created and not keep_keys)]
+        joined = joined.withColumn(name, _combine(kind, F.col(f"{mark}c_{name}"), F.col(f"{mark}l_{name}")))
+    drop = [c for c in joined.columns if c.startswith((f"{mark}l_", f"{mark}c_")) or (c in created and not keep_keys)]
     return joined.drop(*drop)
 
 

@@ -88,23 +88,21 @@ FROM k GROUP BY url
 STATUS_NAMES = {"matched": "matched", "right_missing": "provider_missing", "left_missing": "app_missing"}
 
 
-def payment_reconciliation_outputs(spark: SparkSession, root: str, wait_ms: int = WAIT
-                                   ) -> tuple[DataFrame, DataFrame]:
-    """App payments matched one-to-one with provider confirmations per order (main output) and every
-    unmatched event (warning side output)."""
+def payment_reconciliation(spark: SparkSession, root: str, wait_ms: int = WAIT) -> DataFrame:
+    """Every app payment and provider confirmation exactly once: matched pairs and unmatched events."""
     app = read_table(spark, root, "app_payments").where(F.col("event_type") == F.lit("pay"))
     provider = read_table(spark, root, "provider_payments")
     rec = joins.reconcile(app, provider, "order_id", "ts", "seq", wait_ms)
     status = F.create_map(*[F.lit(x) for kv in STATUS_NAMES.items() for x in kv])[F.col("status")]
-    out = rec.select("order_id", status.alias("status"), F.col("left_seq").alias("app_seq"),
-                     F.col("right_seq").alias("provider_seq"), "report_ts")
-    return out.where(F.col("status") == "matched"), out.where(F.col("status") != "matched")
+    return rec.select("order_id", status.alias("status"), F.col("left_seq").alias("app_seq"),
+                      F.col("right_seq").alias("provider_seq"), "report_ts")
 
 
-def payment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
-    """Every app payment and provider confirmation exactly once: matched pairs and unmatched events."""
-    main, side = payment_reconciliation_outputs(spark, root)
-    return main.unionByName(side)
+def payment_reconciliation_outputs(spark: SparkSession, root: str, wait_ms: int = WAIT
+                                   ) -> tuple[DataFrame, DataFrame]:
+    """The matched pairs (main output) and every unmatched event (warning side output)."""
+    out = payment_reconciliation(spark, root, wait_ms)
+    return out.where(F.col("status") == "matched"), out.where(F.col("status") != "matched")
 
 
 def funnel_conversion(spark: SparkSession, root: str, prefix: str = "/item", horizon_ms: int = HOUR) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.columns import window_start
 from eventlens.operators import lateness as late
+from eventlens.session import new_work_dir
 from eventlens.sources.tables import read_table
 
 SIZE = 10_000
@@ -75,9 +76,11 @@ def click_stream_with_side_output(spark: SparkSession, root: str) -> tuple[DataF
     return main, source
 
 
-def click_stream_with_watermark(spark: SparkSession, root: str) -> DataFrame:
-    """Each click's user, URL and current watermark (the side output is in the function above)."""
-    return click_stream_with_side_output(spark, root)[0]
+def click_stream_with_watermark(spark: SparkSession, root: str, side_dir: str | None = None) -> DataFrame:
+    """Each click's user, URL and current watermark; every click is also copied unchanged to ``side_dir``."""
+    main, side = click_stream_with_side_output(spark, root)
+    side.write.parquet(side_dir or new_work_dir(spark, "click-copies"))
+    return main
 
 
 CLICK_STREAM_WITH_WATERMARK_SQL = f"SELECT seq, user_name, url, {_M_SQL} - 1 AS watermark FROM click_stream"
@@ -128,9 +131,11 @@ def url_view_count_late_aware_outputs(spark: SparkSession, root: str, size_ms: i
     return counts, side
 
 
-def url_view_count_late_aware(spark: SparkSession, root: str) -> DataFrame:
-    """Per-URL 10-second counts that accept rows up to one minute late; later rows go to a side output."""
-    return url_view_count_late_aware_outputs(spark, root)[0]
+def url_view_count_late_aware(spark: SparkSession, root: str, side_dir: str | None = None) -> DataFrame:
+    """Per-URL 10-second counts that accept rows up to one minute late; later rows are written to ``side_dir``."""
+    counts, side = url_view_count_late_aware_outputs(spark, root)
+    side.write.parquet(side_dir or new_work_dir(spark, "too-late-clicks"))
+    return counts
 
 
 URL_VIEW_COUNT_LATE_AWARE_SQL = _STATUS_SQL + """

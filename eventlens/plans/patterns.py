@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.operators import patterns
+from eventlens.session import new_work_dir
 from eventlens.sources.tables import read_table
 
 WITHIN = 10_000
@@ -69,9 +70,12 @@ def login_failure_outputs(spark: SparkSession, root: str, n: int = 3, within_ms:
     return consecutive_login_failures(spark, root, n, within_ms), side
 
 
-def login_failure_timeouts(spark: SparkSession, root: str) -> DataFrame:
-    """Runs of one or two failed logins that time out before reaching three within ten seconds."""
-    return login_failure_outputs(spark, root)[1]
+def login_failure_timeouts(spark: SparkSession, root: str, match_dir: str | None = None) -> DataFrame:
+    """Runs of one or two failed logins that time out before reaching three within ten seconds; the full runs of
+    three are written to ``match_dir``."""
+    matches, timeouts = login_failure_outputs(spark, root)
+    matches.write.parquet(match_dir or new_work_dir(spark, "login-failures"))
+    return timeouts
 
 
 LOGIN_FAILURE_TIMEOUTS_SQL = """

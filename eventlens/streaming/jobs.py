@@ -29,11 +29,13 @@ def _trigger(writer, trigger: str | None):
 
 def table_stream(spark: SparkSession, folder: str, table: str, max_files_per_trigger: int | None = None
                  ) -> DataFrame:
-    """New files of one event table in ``folder`` (``<table>.parquet`` or ``<table>/`` parts) as a stream."""
+    """One event table in ``folder`` as a stream: the file ``<table>.parquet``, or all part files in a folder of
+    that name. Other tables whose names begin alike are left out."""
     reader = spark.readStream.schema(SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.option("pathGlobFilter", f"{table}*.parquet").option("recursiveFileLookup", "true").parquet(folder)
+    # A pattern that matches the one path: a stream takes a plain path for a folder, even where it is a file.
+    return reader.parquet(f"{folder}/{table}.parque[t]")
 
 
 def folder_stream(spark: SparkSession, folder: str, table: str, max_files_per_trigger: int | None = None
@@ -184,7 +186,7 @@ def start_jdbc_append(stream: DataFrame, url: str, table: str, checkpoint: str,
     return _trigger(writer.option("checkpointLocation", checkpoint), trigger).start()
 
 
-def start_latest_value_hash(stream: DataFrame, key: str, value: str, order: str, name: str, client_factory,
+def start_latest_value_hash(stream: DataFrame, key: str, value: str, order: str, name: str, store,
                             checkpoint: str, trigger: str | None = None) -> StreamingQuery:
     """Keep the latest ``value`` per ``key`` (greatest ``order``) in a key-value hash, batch by batch.
 
@@ -193,9 +195,9 @@ def start_latest_value_hash(stream: DataFrame, key: str, value: str, order: str,
     """
     from eventlens.sources.sinks import write_hash
 
-    def each(batch: DataFrame, _id: int) -> None:
+    def each(batch: DataFrame, batch_id: int) -> None:
         latest = batch.where(F.col(key).isNotNull()).groupBy(key).agg(F.max_by(value, order).alias(value))
-        write_hash(latest, key, value, name, client_factory)
+        write_hash(latest, key, value, name, store, batch_id)
 
     writer = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()

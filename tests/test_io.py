@@ -8,6 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from eventlens.functions.columns import csv_record
+from eventlens.plans import io, lateness, patterns
 from eventlens.session import new_work_dir
 from eventlens.sources import sinks
 from eventlens.sources.lines import csv_clicks, parse_click_lines
@@ -55,8 +56,8 @@ def test_jdbc_append_does_not_deduplicate(spark):
 def test_hash_last_write_wins(spark):
     store = sinks.FileHashStore(new_work_dir(spark, "test-hash"))
     sinks.write_hash(spark.createDataFrame([("a", "/1"), ("b", None)], "f string, v string"), "f", "v", "h",
-                     store.client)
-    sinks.write_hash(spark.createDataFrame([("a", "/2")], "f string, v string"), "f", "v", "h", store.client)
+                     store, batch_id=0)
+    sinks.write_hash(spark.createDataFrame([("a", "/2")], "f string, v string"), "f", "v", "h", store, batch_id=1)
     assert sorted(tuple(r) for r in store.read(spark, "h").collect()) == [("a", "/2"), ("b", None)]
 
 
@@ -106,3 +107,39 @@ def test_stream_sinks_append_every_row(spark, small_root):
     back = sinks.read_rolling_text(spark, f"{work}/files")
     want = clicks.select(render_event("user_name", "url", "ts").alias("line"))
     assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
+
+
+def test_csv_keeps_null_and_empty_text_apart(spark):
+    rows = [(None, "a", 1), ("", " b ", None), ('"', ",", 3)]
+    folder = new_work_dir(spark, "test-csv-nulls")
+    sinks.write_csv(spark.createDataFrame(rows, "x string, y string, n bigint"), folder)
+    got = sinks.read_csv(spark, folder, "x string, y string, n bigint").collect()
+    assert sorted(map(repr, map(tuple, got))) == sorted(map(repr, rows))
+
+
+def test_text_files_keep_carriage_returns(spark):
+    rows = ["one\rline", "ends\r", "", "plain"]
+    folder = new_work_dir(spark, "test-returns")
+    sinks.write_rolling_text(spark.createDataFrame([(r,) for r in rows], "line string"), "line", folder)
+    assert sorted(r["line"] for r in sinks.read_rolling_text(spark, folder).collect()) == sorted(rows)
+
+
+def test_streamed_tables_may_be_folders_of_parts(spark, small_root):
+    clicks = spark.read.parquet(f"{small_root}/click_stream.parquet")
+    folder = new_work_dir(spark, "test-parts")
+    clicks.repartition(3).write.parquet(f"{folder}/click_stream.parquet")
+    clicks.limit(5).write.parquet(f"{folder}/click_stream_old.parquet")
+    for job in (io.user_count_upsert, io.filtered_click_messages):
+        assert sorted(map(repr, job(spark, folder).collect())) == sorted(map(repr, job(spark, small_root).collect()))
+
+
+def test_second_outputs_are_written(spark, small_root):
+    folder = new_work_dir(spark, "test-second")
+    lateness.click_stream_with_watermark(spark, small_root, f"{folder}/copies")
+    clicks = spark.read.parquet(f"{small_root}/click_stream.parquet")
+    assert spark.read.parquet(f"{folder}/copies").exceptAll(clicks).count() == 0
+    assert spark.read.parquet(f"{folder}/copies").count() == clicks.count()
+    lateness.url_view_count_late_aware(spark, small_root, f"{folder}/late")
+    assert spark.read.parquet(f"{folder}/late").count() == lateness.too_late_clicks(spark, small_root).count()
+    patterns.login_failure_timeouts(spark, small_root, f"{folder}/runs")
+    assert spark.read.parquet(f"{folder}/runs").count() == patterns.consecutive_login_failures(spark, small_root).count()

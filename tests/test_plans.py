@@ -3,6 +3,8 @@ no unpartitioned window over raw rows, and no Python in native jobs."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from eventlens.plans import clicks, joins, lateness, running, windowed
@@ -34,12 +36,10 @@ def test_native_jobs_run_no_python(spark, small_root, job):
 
 
 def test_global_watermark_window_only_over_bucket_totals(spark, small_root):
-    plan = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
-    text = lateness.watermark_audit(spark, small_root)._jdf.queryExecution().explainString(plan)
-    # The only window without a partition key runs over one row per bucket (after an aggregate).
-    assert "SinglePartition" in text or "Window" in text
-    raw_scan_windows = [line for line in text.splitlines() if "Window [" in line and "partitionBy" not in line]
-    assert all("_bucket" in line or "_t_" in line for line in raw_scan_windows)
+    windows = [line for line in _plan(lateness.watermark_audit(spark, small_root)).splitlines() if " Window [" in line]
+    # A window over everything runs in one task, so it may only see the total of each bucket (_t_), not the rows.
+    alone = [line for line in windows if re.search(r"windowspecdefinition\(_bucket#\d+L? ASC", line)]
+    assert len(windows) > len(alone) > 0 and all("(_t_" in line for line in alone)
 
 
 def test_top_n_uses_a_group_limit(spark, small_root):
