@@ -107,90 +107,3 @@ class FollowUpTimers(StatefulProcessor):
 
     def close(self) -> None:
         pass
-
-
-class OneToOneMatcher(StatefulProcessor):
-    """Two-input keyed process: match left and right events one-to-one per key, each side waiting ``wait_ms``.
-
-    Input rows carry ``side`` (0 left, 1 right), ``ts`` and ``seq``. Within a micro-batch a key's new rows are
-    taken in (ts, side, seq) order; opposite events older than ``ts - wait`` leave their queue unmatched, then
-    the event matches the oldest waiting opposite event or waits itself, with an event-time timer at
-    ``ts + wait + 1``. When the watermark passes a waiting event's deadline no later event can match it, so the
-    timer reports it unmatched. Output: ``status`` (matched, right_missing, left_missing), ``left_seq``,
-    ``right_seq``, ``report_ts`` (the later time of a match, else the event's time plus the wait).
-    """
-
-    def __init__(self, key: str, wait_ms: int) -> None:
-        self.key_name, self.wait_ms = key, wait_ms
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.queues = [handle.getListState("left", "ts long, seq long"),
-                       handle.getListState("right", "ts long, seq long")]
-
-    def _load(self, side: int) -> list[tuple[int, int]]:
-        return [(int(t), int(s)) for t, s in self.queues[side].get()] if self.queues[side].exists() else []
-
-    def _store(self, side: int, items: list[tuple[int, int]]) -> None:
-        if items:
-            self.queues[side].put(items)
-        else:
-            self.queues[side].clear()
-
-    def _row(self, key, status: str, left: int | None, right: int | None, report: int) -> tuple:
-        return (key, status, left, right, report)
-
-    def _frame(self, rows: list[tuple]) -> pd.DataFrame:
-        cols = list(zip(*rows)) if rows else [[], [], [], [], []]
-        return pd.DataFrame({self.key_name: pd.Series(cols[0], dtype=object),
-                             "status": pd.Series(cols[1], dtype=object),
-                             "left_seq": pd.Series(cols[2], dtype=object),
-                             "right_seq": pd.Series(cols[3], dtype=object),
-                             "report_ts": pd.Series(cols[4], dtype=object)})
-
-    def _unmatched(self, key, side: int, t: int, s: int) -> tuple:
-        if side == 0:
-            return self._row(key, "right_missing", s, None, t + self.wait_ms)
-        return self._row(key, "left_missing", None, s, t + self.wait_ms)
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        k = key[0]
-        queues = [self._load(0), self._load(1)]
-        batch = pd.concat(list(rows), ignore_index=True).sort_values(["ts", "side", "seq"], kind="mergesort")
-        out: list[tuple] = []
-        for t, side, s in zip(batch["ts"].tolist(), batch["side"].tolist(), batch["seq"].tolist()):
-            t, side, s = int(t), int(side), int(s)
-            other = queues[1 - side]
-            while other and other[0][0] + self.wait_ms < t:
-                ot, os_ = other.pop(0)
-                out.append(self._unmatched(k, 1 - side, ot, os_))
-            if other:
-                ot, os_ = other.pop(0)
-                left, right = (s, os_) if side == 0 else (os_, s)
-                out.append(self._row(k, "matched", left, right, max(t, ot)))
-            else:
-                queues[side].append((t, s))
-                self.handle.registerTimer(t + self.wait_ms + 1)
-        self._store(0, queues[0])
-        self._store(1, queues[1])
-        if out:
-            yield self._frame(out)
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        k = key[0]
-        fired = expiredTimerInfo.getExpiryTimeInMs()
-        out: list[tuple] = []
-        for side in (0, 1):
-            waiting = self._load(side)
-            keep = []
-            for t, s in waiting:
-                if t + self.wait_ms < fired:
-                    out.append(self._unmatched(k, side, t, s))
-                else:
-                    keep.append((t, s))
-            self._store(side, keep)
-        if out:
-            yield self._frame(out)
-
-    def close(self) -> None:
-        pass

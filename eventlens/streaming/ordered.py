@@ -2,15 +2,16 @@
 
 Spark hands a keyed processor its rows in arrival order, in micro-batches. Patterns defined on event-time order
 (adjacent failed logins, the first payment after an order) need the rows sorted. :class:`OrderedBuffer` keeps a
-key's rows in list state and registers an event-time timer per row time; when the watermark passes a time, the
-buffered rows up to the watermark are released in (time, tie) order to ``release`` (a subclass hook), and
-``expire`` lets the subclass close deadlines the watermark has passed. The subclass keeps its own small state
-(a picklable value) between releases.
+key's rows in list state and one event-time timer, at its earliest waiting row or deadline. When the watermark
+passes it, the buffered rows up to the watermark are released in (time, tie) order to ``release`` (a subclass hook),
+``expire`` lets the subclass close deadlines the watermark has passed, and the timer moves on. The subclass keeps its
+own small state (a picklable value) between releases.
 """
 
 from __future__ import annotations
 
 import pickle
+from collections import deque
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
@@ -36,12 +37,22 @@ class OrderedBuffer(StatefulProcessor):
     def expire(self, key, state, watermark: int) -> tuple[object, list[tuple]]:
         return state, []
 
+    def deadline(self, state) -> int | None:
+        """The next time at which ``expire`` has something to close, even if no further row comes."""
+        return None
+
     # ---- processor ----------------------------------------------------------------------------------
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
         self.buffer = handle.getListState("buffer", "ts long, tie long, row binary")
         self.state = handle.getValueState("state", "blob binary")
+        self.armed = handle.getValueState("armed", "at long")
+
+    def _arm(self, at: int) -> None:
+        if not self.armed.exists() or at < self.armed.get()[0]:
+            self.handle.registerTimer(at)
+            self.armed.update((at,))
 
     def _frame(self, rows: list[tuple]) -> pd.DataFrame:
         cols = list(zip(*rows)) if rows else [[] for _ in self.output_columns]
@@ -62,9 +73,9 @@ class OrderedBuffer(StatefulProcessor):
             for rec in pdf[[self.ts, self.tie, *self.fields]].to_dict("records"):
                 t, k = int(rec[self.ts]), int(rec[self.tie])
                 added.append((t, k, pickle.dumps({f: rec[f] for f in self.fields})))
-                self.handle.registerTimer(t)
         if added:
             self.buffer.appendList(added)
+            self._arm(min(t for t, _, _ in added))
         return iter([])
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
@@ -86,6 +97,10 @@ class OrderedBuffer(StatefulProcessor):
             self.buffer.put(rest)
         else:
             self.buffer.clear()
+        self.armed.clear()
+        wake = [w[0] for w in rest[:1]] + [t for t in [self.deadline(state)] if t is not None]
+        if wake:
+            self._arm(min(wake))
         if out:
             yield self._frame(out)
 
@@ -165,6 +180,9 @@ class FirstFollower(OrderedBuffer):
                 keep.append((t, i, u))
         return keep, out
 
+    def deadline(self, state):
+        return min((t + self.within_ms for t, _, _ in state), default=None)
+
 
 class FailureTimeouts(OrderedBuffer):
     """Runs of fewer than ``n`` adjacent failures that time out: every failure opens a run; a following failure
@@ -209,6 +227,9 @@ class FailureTimeouts(OrderedBuffer):
                 keep.append((start, first_id, count, last))
         return keep, out
 
+    def deadline(self, state):
+        return min((start + self.within_ms for start, *_ in state), default=None)
+
 
 class PeriodicReport(OrderedBuffer):
     """A report ``interval_ms`` after a row that finds no report pending, with the key's count of rows up to
@@ -241,6 +262,9 @@ class PeriodicReport(OrderedBuffer):
             return (count, None), [(key[0], pending, count)]
         return state, []
 
+    def deadline(self, state):
+        return state[1]
+
 
 class MovingAverage(OrderedBuffer):
     """For every row, the integer mean time of the key's latest ``size`` rows up to it in event-time order.
@@ -266,6 +290,51 @@ class MovingAverage(OrderedBuffer):
         return recent[-(self.size - 1):] if self.size > 1 else [], out
 
 
+class OneToOneMatcher(OrderedBuffer):
+    """Two-input keyed process: match left and right events one-to-one per key, each side waiting ``wait_ms``.
+
+    Input rows carry ``side`` (0 left, 1 right), ``ts`` and ``seq``. In (ts, side, seq) order, an event matches the
+    oldest waiting event of the other side or waits itself; one that waited longer than ``wait_ms`` is reported
+    unmatched. State: the waiting events of each side. Output: key, ``status`` (matched, right_missing, left_missing),
+    ``left_seq``, ``right_seq``, ``report_ts`` (the later time of a match, else the event's time plus the wait).
+    """
+
+    def __init__(self, key: str, wait_ms: int) -> None:
+        super().__init__("ts", "seq", ["side"])
+        self.wait_ms = wait_ms
+        self.output_columns = (key, "status", "left_seq", "right_seq", "report_ts")
+
+    def initial(self):
+        return [], []
+
+    def _unmatched(self, key, side: int, t: int, seq: int) -> tuple:
+        ids = ("right_missing", seq, None) if side == 0 else ("left_missing", None, seq)
+        return (key[0], *ids, t + self.wait_ms)
+
+    def release(self, key, state, rows):
+        waiting, out = [deque(side) for side in state], []
+        for r in sorted(rows, key=lambda r: (r["ts"], r["side"], r["seq"])):
+            t, side, seq = r["ts"], int(r["side"]), r["seq"]
+            other = waiting[1 - side]
+            while other and other[0][0] + self.wait_ms < t:
+                out.append(self._unmatched(key, 1 - side, *other.popleft()))
+            if other:
+                before, partner = other.popleft()
+                out.append((key[0], "matched", *((seq, partner) if side == 0 else (partner, seq)), max(t, before)))
+            else:
+                waiting[side].append((t, seq))
+        return tuple(map(list, waiting)), out
+
+    def expire(self, key, state, watermark):
+        # Rows still to come are later than the watermark, so too late for events whose wait ends there.
+        over = [(side, t, seq) for side in (0, 1) for t, seq in state[side] if t + self.wait_ms <= watermark]
+        keep = tuple([e for e in side if e[0] + self.wait_ms > watermark] for side in state)
+        return keep, [self._unmatched(key, *e) for e in over]
+
+    def deadline(self, state):
+        return min((t + self.wait_ms for side in state for t, _ in side), default=None)
+
+
 class ArrivalOrder(StatefulProcessor):
     """Base processor for count windows in arrival order: each micro-batch's rows of a key are handled in
     ``seq`` order right away (no timers); a picklable state carries over between batches. On a stream whose

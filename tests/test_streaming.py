@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from eventlens.plans import joins, windowed
 from eventlens.session import new_work_dir
 from eventlens.sources.tables import CLICK_STREAM, ORDER_EVENTS
-from eventlens.streaming import jobs
+from eventlens.streaming import jobs, keyed, ordered
 from eventlens.streaming import windows as sw
 from tests.oracle import rows_of_spark
 
@@ -99,7 +99,6 @@ def test_stream_word_counts_equal_batch(spark, small_root):
 
 
 def _keyed_run(spark, stream, keys, processor, schema, work, name):
-    from eventlens.streaming import keyed
 
     keyed.use_rocksdb_state_store(spark)
     timed = stream.withColumn("et", F.timestamp_millis("ts"))
@@ -202,7 +201,6 @@ def test_stream_keyed_aggregates_equal_batch(spark, small_root):
 @pytest.mark.parametrize("name", ["blocks", "sliding", "expiring"])
 def test_stream_count_windows_equal_batch(spark, small_root, name):
     from eventlens.plans import running
-    from eventlens.streaming import keyed
     from eventlens.streaming.ordered import CountBlocks, ExpiringCount, SlidingCount
 
     work = new_work_dir(spark, f"test-count-{name}")
@@ -233,7 +231,6 @@ def test_stream_count_windows_equal_batch(spark, small_root, name):
 
 
 def test_stream_followups_equal_batch(spark, small_root, staged):
-    from eventlens.streaming import keyed
 
     keyed.use_rocksdb_state_store(spark)
     stream = _clicks(spark, staged).where(F.col("ts").isNotNull()).withColumn("et", F.timestamp_millis("ts"))
@@ -242,3 +239,22 @@ def test_stream_followups_equal_batch(spark, small_root, staged):
     got = _run(spark, out, staged, "followups")
     got = got.where(F.col("user_name").isNull() | (F.col("user_name") != CLOSING))
     assert rows_of_spark(got) == rows_of_spark(windowed.delayed_followups(spark, small_root))
+
+
+def test_payments_match_in_time_order_over_several_batches(spark):
+    """The payment of 8 s arrives after that of 10 s and still comes first; one without a partner times out."""
+    keyed.use_rocksdb_state_store(spark)
+    work = new_work_dir(spark, "test-matcher")
+    schema = "order_id string, side int, ts bigint, seq bigint"
+    for i, row in enumerate([("a", 0, 10_000, 1), ("a", 0, 8_000, 2), ("a", 1, 15_000, 3), ("b", 0, 40_000, 4),
+                             ("b", 1, 51_000, 5), (CLOSING, 0, FAR, 6)]):
+        spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(f"{work}/in/{i}")
+        stream = (spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(f"{work}/in")
+                  .withColumn("et", F.timestamp_millis("ts")))
+        got = _run(spark, keyed.keyed_process(
+            stream, ["order_id"], ordered.OneToOneMatcher("order_id", 10_000),
+            "order_id string, status string, left_seq bigint, right_seq bigint, report_ts bigint",
+            event_time="et", delay="5 seconds"), work, "matched")
+    assert {tuple(r) for r in got.where(F.col("order_id") != CLOSING).collect()} == {
+        ("a", "matched", 2, 3, 15_000), ("a", "right_missing", 1, None, 20_000),
+        ("b", "right_missing", 4, None, 50_000), ("b", "left_missing", None, 5, 61_000)}
