@@ -99,7 +99,6 @@ def test_stream_word_counts_equal_batch(spark, small_root):
 
 
 def _keyed_run(spark, stream, keys, processor, schema, work, name):
-
     keyed.use_rocksdb_state_store(spark)
     timed = stream.withColumn("et", F.timestamp_millis("ts"))
     out = keyed.keyed_process(timed, keys, processor, schema, event_time="et")
@@ -231,7 +230,6 @@ def test_stream_count_windows_equal_batch(spark, small_root, name):
 
 
 def test_stream_followups_equal_batch(spark, small_root, staged):
-
     keyed.use_rocksdb_state_store(spark)
     stream = _clicks(spark, staged).where(F.col("ts").isNotNull()).withColumn("et", F.timestamp_millis("ts"))
     out = keyed.keyed_process(stream, ["user_name"], keyed.FollowUpTimers("user_name", "ts", 10_000),
