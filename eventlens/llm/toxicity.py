@@ -1,14 +1,16 @@
 """Toxicity scores from the nearest labelled examples.
 
-A text is a TF-IDF vector over a learned vocabulary of words and word beginnings. Its exact nearest examples by
-cosine come from an inverted index cut into blocks of examples: the largest weight of each term in a block bounds
-what the block can reach, and blocks that cannot beat the k-th best so far are skipped. The neighbours vote with
-weights that fall with distance; leave-one-out votes of the examples calibrate the score.
+A text is a TF-IDF vector over all words and word beginnings of the examples; terms that lean to toxic examples weigh
+more, and no term is left out. The nearest examples by cosine are exact. Terms of few examples are added up from
+inverted lists. Those of many are dense blocks of similar examples: the largest weight of each term in a block bounds
+what the block can reach, and blocks that cannot come near the k-th best are skipped. The neighbours vote with weights
+that fall with distance; leave-one-out votes of the examples calibrate the score.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import pickle
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,10 +18,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm.frames import batch, broadcast_value, crc32_remainder, documents, packed
-from eventlens.llm.words import Texts, letter_words, lower_ascii, mix, span_hashes, text_pieces
+from eventlens.llm.frames import batch, broadcast_value, crc32_remainder, documents, packed, staged
+from eventlens.llm.words import Texts, letter_words, lower_ascii, mix, ranges, span_hashes, text_pieces
 
 PREFIXES = (3, 4, 5, 6)
+#: Weights are multiples of 1 / GRID, so that 32-bit sums of their products are exact in any order.
+GRID = 2048
 
 
 def _terms(texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -43,103 +47,172 @@ def _terms(texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 @dataclass
 class Vocabulary:
-    """Sorted term hashes with their inverse document frequencies."""
+    """Sorted term hashes with their weights."""
 
     terms: np.ndarray
-    idf: np.ndarray
+    weights: np.ndarray
 
     def vectors(self, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Unit TF-IDF vectors: text number, term number and weight of each entry, by text and term."""
-        near = np.zeros(1 << 16, bool)
-        near[(self.terms >> np.uint64(48)).astype(np.int64)] = True
+        """Unit vectors: text number, term number and weight of each entry, by text and term."""
         found = []
         for owner, hashes in _terms(texts):
-            maybe = near[(hashes >> np.uint64(48)).astype(np.int64)]
-            owner, hashes = owner[maybe], hashes[maybe]
             at = np.minimum(np.searchsorted(self.terms, hashes), max(0, len(self.terms) - 1))
             hit = self.terms[at] == hashes if len(self.terms) else np.zeros(0, bool)
             found.append(owner[hit] * len(self.terms) + at[hit])
         entries, n = np.unique(np.concatenate(found), return_counts=True)
         owner, term = np.divmod(entries, max(1, len(self.terms)))
-        weight = (1 + np.log(n)) * self.idf[term]
+        weight = (1 + np.log(n)) * self.weights[term]
         norm = np.sqrt(np.bincount(owner, weight ** 2, texts.count))
-        return owner, term, weight / norm[owner]
+        return owner, term, (np.round(weight / norm[owner] * GRID) / GRID).astype(np.float32)
+
+
+def alike(rows: np.ndarray, groups: int = 24, turns: int = 6) -> np.ndarray:
+    """A group number for each row, by direction (k-means from rows at even distances)."""
+    rows = rows / (np.linalg.norm(rows, axis=1, keepdims=True) + 1e-9)
+    centres = rows[np.linspace(0, len(rows) - 1, groups).astype(int)]
+    for _ in range(turns):
+        group = np.argmax(rows @ centres.T, axis=1)
+        for i in np.unique(group):
+            total = rows[group == i].sum(axis=0)
+            centres[i] = total / (np.linalg.norm(total) + 1e-9)
+    return group
 
 
 class ExampleIndex:
-    """Inverted lists of example vectors, cut into blocks of examples with the largest weight of each term."""
+    """Example vectors: inverted lists of rarer terms, and blocks of similar examples for terms of ``often`` or more."""
 
     def __init__(self, n_terms: int, owner: np.ndarray, term: np.ndarray, weight: np.ndarray, labels: np.ndarray,
-                 ids: np.ndarray, block: int = 64):
-        # Examples that share their heaviest term lie together, so that few blocks have high bounds.
-        lead = np.full(len(labels), n_terms, np.int64)
-        order = np.lexsort((weight, owner))
-        lead[owner[order]] = term[order]
-        place = np.argsort(lead, kind="stable")
-        rank = np.empty(len(place), np.int64)
-        rank[place] = np.arange(len(place))
+                 ids: np.ndarray, block: int = 128, often: int = 600):
+        held = np.bincount(term, minlength=n_terms)
+        # The most common terms tell languages and subjects apart.
+        column = np.full(n_terms, -1)
+        common = np.argsort(-held, kind="stable")[:256]
+        column[common] = np.arange(len(common))
+        known = column[term] >= 0
+        sketch = np.zeros((len(labels), len(common)), np.float32)
+        sketch[owner[known], column[term[known]]] = weight[known]
+        self.place = place = np.argsort(alike(sketch), kind="stable")
+        self.rank = np.empty(len(place), np.int64)
+        self.rank[place] = np.arange(len(place))
         self.labels, self.ids, self.block = labels[place].astype(float), ids[place], block
-        self.blocks = -(-len(labels) // block)
-        order = np.lexsort((rank[owner], term))
-        self.example, self.weight = rank[owner][order], weight[order]
-        key = term[order] * self.blocks + self.example // block
-        self.start = np.searchsorted(key, np.arange(n_terms * self.blocks + 1))
-        largest = np.zeros(n_terms * self.blocks)
-        np.maximum.at(largest, key, self.weight)
-        self.largest = largest.reshape(n_terms, self.blocks)
-        self.rank = rank
-
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int, without: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """The k examples of highest cosine above 0 (ties: lowest position), exactly."""
-        bounds = weights @ self.largest[terms]
-        best_score, best = np.empty(0), np.empty(0, np.int64)
-        for b in np.argsort(-bounds, kind="stable"):
-            if bounds[b] <= 0 or len(best) == k and bounds[b] < best_score[-1] - 1e-12:
-                break
-            scores = np.zeros(self.block)
-            for t, w in zip(terms * self.blocks + b, weights, strict=True):
-                i, j = self.start[t], self.start[t + 1]
-                scores[self.example[i:j] - b * self.block] += w * self.weight[i:j]
-            if 0 <= without - b * self.block < self.block:
-                scores[without - b * self.block] = 0
-            hit = np.flatnonzero(scores > 0)
-            best_score, best = np.concatenate([best_score, scores[hit]]), np.concatenate([best, hit + b * self.block])
-            order = np.lexsort((best, -np.round(best_score, 12)))[:k]
-            best_score, best = best_score[order], best[order]
-        return best, best_score
+        example = self.rank.astype(np.min_scalar_type(len(labels)))[owner]
+
+        frequent = np.flatnonzero(held >= often)
+        self.column = np.full(n_terms, -1, np.int32)
+        self.column[frequent] = np.arange(len(frequent))
+        dense = self.column[term] >= 0
+        order = np.flatnonzero(~dense)[np.argsort(term[~dense], kind="stable")]
+        self.example, self.weight = example[order], weight[order]
+        self.start = np.searchsorted(term[order], np.arange(n_terms + 1))
+        order = np.flatnonzero(dense)[np.argsort(example[dense], kind="stable")]
+        firsts = np.arange(0, len(labels), block)
+        cuts = np.searchsorted(example[order], np.append(firsts, len(labels)))
+        self.largest = np.zeros((len(frequent), len(firsts)), np.promote_types(weight.dtype, np.float32))
+        self.blocks = []
+        for b, first in enumerate(firsts):
+            own = order[cuts[b]:cuts[b + 1]]
+            columns, at = np.unique(self.column[term[own]], return_inverse=True)
+            rows = np.zeros((len(columns), min(block, len(labels) - first)), weight.dtype)
+            rows[at, example[own].astype(np.int64) - first] = weight[own]
+            self.largest[columns, b] = rows.max(axis=1)
+            self.blocks.append((columns, rows))
+
+    def __getstate__(self) -> tuple[int, bytes]:
+        # Most of the blocks is zeros, so the index travels packed.
+        data = pickle.dumps(self.__dict__, 5)
+        return len(data), pa.compress(data, "zstd", asbytes=True)
+
+    def __setstate__(self, state: tuple[int, bytes]) -> None:
+        self.__dict__.update(pickle.loads(pa.decompress(state[1], state[0], "zstd", asbytes=True)))
+
+    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The k examples of highest cosine above 0 (ties: the first given), exactly."""
+        best, cosine = (x[0] for x in self.nearest_of_each(np.zeros(len(terms), np.int64), terms, weights, 1, k))
+        return best[cosine > 0], cosine[cosine > 0]
+
+    def nearest_of_each(self, owner: np.ndarray, term: np.ndarray, weight: np.ndarray, count: int, k: int,
+                        without: tuple[np.ndarray, np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Positions and cosines of the k nearest examples of ``count`` vectors, best first; 0 marks a place not filled.
+
+        ``without`` pairs vectors with the positions of examples that do not count for them.
+        """
+        n, kind = len(self.labels), self.largest.dtype
+        k = min(k, n)
+        sums = np.empty((count, n), kind)
+        column = self.column[term]
+        dense = column >= 0
+        vectors = np.zeros((count, len(self.largest)), kind)
+        vectors[owner[dense], column[dense]] = weight[dense]
+        owner, term, weight = owner[~dense], term[~dense], weight[~dense]
+        for i in range(0, count, 16):
+            part = slice(*np.searchsorted(owner, [i, i + 16]))
+            start = self.start[term[part]]
+            size = self.start[term[part] + 1] - start
+            at = ranges(start, size)
+            to = np.repeat((owner[part] - i) * n, size) + self.example[at]
+            rows = min(16, count - i)
+            sums[i:i + rows] = np.bincount(to, np.repeat(weight[part], size) * self.weight[at], rows * n).reshape(rows, n)
+        if without is not None:
+            sums[without] = -np.inf
+        # What is still to come is never negative, so the k-th best can only rise.
+        least = np.partition(sums, n - k, axis=1)[:, n - k]
+        firsts = np.arange(0, n, self.block)
+        reach = vectors @ self.largest + np.maximum.reduceat(sums, firsts, axis=1)
+        for b, (columns, rows) in enumerate(self.blocks):
+            wanted = np.flatnonzero(reach[:, b] >= least - 1e-5)
+            if len(wanted) and len(columns):
+                sums[wanted, firsts[b]:firsts[b] + self.block] += vectors[np.ix_(wanted, columns)] @ rows.astype(kind)
+        best, cosine = np.empty((count, k), np.int64), np.empty((count, k))
+        least = np.partition(sums, n - k, axis=1)[:, n - k]
+        for i in range(count):
+            near = np.flatnonzero(sums[i] >= least[i])
+            best[i] = near[np.lexsort((self.place[near], -sums[i, near]))[:k]]
+            cosine[i] = sums[i, best[i]]
+        return best, np.maximum(cosine, 0)
 
 
 @dataclass
 class ToxicityModel:
-    vocabulary: Vocabulary
-    index: ExampleIndex | None
+    """``examples`` gives the vocabulary and the index, sent to the tasks once; None where there is nothing to learn."""
+
+    examples: Callable[[], tuple[Vocabulary, ExampleIndex]] | None
     k: int
     base_rate: float
     knots: np.ndarray
     levels: np.ndarray
 
-    def vote(self, terms: np.ndarray, weights: np.ndarray, without: int = -1) -> tuple[float, np.ndarray]:
-        """The share of toxic votes, each weighted by squared cosine, drawn to the base rate when support is thin."""
-        near, cosine = self.index.nearest(terms, weights, self.k, without)
-        pull = cosine ** 2
-        return float((pull @ self.index.labels[near] + self.base_rate) / (pull.sum() + 1)), near
+    def votes(self, texts: Texts, ids: list | None = None) -> tuple[np.ndarray, list[list]]:
+        """The share of toxic votes, each weighted by squared cosine, and the ids of the nearest examples.
+
+        Thin support draws the share to the base rate. With ``ids``, examples of a text's own id have no vote.
+        """
+        vocabulary, index = self.examples()
+        owner, term, weight = vocabulary.vectors(texts)
+        own: dict = {}
+        for place, name in enumerate(index.ids if ids is not None else ()):
+            own.setdefault(name, []).append(place)
+        count = texts.count
+        raw, evidence = np.empty(count), []
+        for i in range(0, count, 256):
+            n = min(256, count - i)
+            part = slice(*np.searchsorted(owner, [i, i + n]))
+            without = np.array([(j, x) for j in range(n) for x in own.get(ids[i + j], ())], np.int64) if own else None
+            near, cosine = index.nearest_of_each(owner[part] - i, term[part], weight[part], n, self.k,
+                                                 None if without is None else tuple(without.reshape(-1, 2).T))
+            pull = cosine ** 2
+            raw[i:i + n] = ((pull * index.labels[near]).sum(axis=1) + 0.01 * self.base_rate) / (pull.sum(axis=1) + 0.01)
+            evidence += [index.ids[x[c > 0][:5]].tolist() for x, c in zip(near, cosine, strict=True)]
+        return raw, evidence
 
     def score(self, texts: Texts) -> tuple[np.ndarray, list[list]]:
         """Calibrated scores and, as evidence, the ids of the nearest examples."""
-        scores = np.full(texts.count, self.calibrated(self.base_rate))
-        evidence: list[list] = [[] for _ in range(texts.count)]
-        if self.index is None:
-            return scores, evidence
-        owner, term, weight = self.vocabulary.vectors(texts)
-        edges = np.flatnonzero(np.diff(owner, prepend=-1, append=-1)) if len(owner) else []
-        for i, j in zip(edges[:-1], edges[1:], strict=True):
-            raw, near = self.vote(term[i:j], weight[i:j])
-            scores[owner[i]] = self.calibrated(raw)
-            evidence[owner[i]] = self.index.ids[near[:5]].tolist()
-        return scores, evidence
-
-    def calibrated(self, raw: float) -> float:
-        return float(np.interp(raw, self.knots, self.levels)) if len(self.knots) else raw
+        if self.examples is None:
+            return np.full(texts.count, self.calibrated(self.base_rate)), [[] for _ in range(texts.count)]
+        raw, evidence = self.votes(texts)
+        return self.calibrated(raw), evidence
+
+    def calibrated(self, raw):
+        return np.interp(raw, self.knots, self.levels) if len(self.knots) else raw
 
 
 def rising_means(raw: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -155,11 +228,12 @@ def rising_means(raw: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.nd
     return array[:, 0] / array[:, 2], array[:, 1] / array[:, 2]
 
 
-def train(labelled: DataFrame, *, terms: int = 1024, k: int = 15) -> ToxicityModel:
+def train(labelled: DataFrame, *, k: int = 15) -> ToxicityModel:
     """Learn from the columns id, text and label (0 or 1) of a bounded frame; see ``sample_labelled``.
 
-    The vocabulary is the ``terms`` terms most tied to label 1, counted by Spark over the frame. The driver receives
-    the vocabulary and one short vector for each example.
+    The vocabulary is every term of the frame, counted by Spark. A term weighs its inverse document frequency, times
+    (1 + lean) squared: lean is the log odds of label 1 among the examples with the term, where above the average. The
+    driver receives the vocabulary and the vector of each example.
     """
     def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
@@ -167,23 +241,24 @@ def train(labelled: DataFrame, *, terms: int = 1024, k: int = 15) -> ToxicityMod
             for texts in text_pieces(rows.column(1)):
                 label = labels[texts.first:texts.first + texts.count]
                 for owner, hashes in _terms(texts):
-                    pairs = np.unique(np.rec.fromarrays([hashes, owner], names="h,o"))
-                    term, at = np.unique(pairs.h, return_inverse=True)
-                    toxic = np.bincount(at, label[pairs.o], len(term)).astype(np.int64)
+                    term, at = np.unique(hashes, return_inverse=True)
+                    at, owner = np.divmod(np.unique(at * texts.count + owner), texts.count)
+                    toxic = np.bincount(at, label[owner], len(term)).astype(np.int64)
                     yield batch(["term", "n", "toxic"], [term.view(np.int64), np.bincount(at, minlength=len(term)), toxic])
 
+    labelled = staged(labelled, "examples")
     sizes = labelled.agg(F.count("*").alias("n"), F.sum("label").alias("toxic")).first()
     n, toxic = sizes["n"], int(sizes["toxic"] or 0)
     if not n or not toxic or toxic == n:
-        return ToxicityModel(Vocabulary(np.empty(0, np.uint64), np.empty(0)), None, k, toxic / n if n else 0.0,
-                             np.empty(0), np.empty(0))
+        return ToxicityModel(None, k, toxic / n if n else 0.0, np.empty(0), np.empty(0))
     seen = labelled.mapInArrow(count_terms, "term long, n long, toxic long").groupBy("term").agg(
         F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
-    clean = F.col("n") - F.col("toxic")
-    odds = F.log((F.col("toxic") + 0.5) / (clean + 0.5) * ((n - toxic) / toxic))
-    chosen = (seen.where((F.col("toxic") >= 3) & (odds > 2)).orderBy((F.col("toxic") * odds).desc(), "term")
-              .limit(terms).toPandas().sort_values("term", key=lambda s: s.to_numpy().view(np.uint64)))
-    vocabulary = Vocabulary(chosen["term"].to_numpy().view(np.uint64), np.log((n + 1) / (chosen["n"].to_numpy() + 1)) + 1)
+    counted = seen.toPandas().sort_values("term", key=lambda x: x.to_numpy().view(np.uint64))
+    held, bad = (counted[c].to_numpy() for c in ("n", "toxic"))
+    # Five average examples are added to each term, so that a single one says little.
+    share = (bad + 5 * toxic / n) / (held + 5)
+    lean = np.maximum(0, np.log(share / (1 - share) * (n - toxic) / toxic))
+    vocabulary = Vocabulary(counted["term"].to_numpy().view(np.uint64), (np.log((n + 1) / (held + 1)) + 1) * (1 + lean) ** 2)
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
@@ -192,26 +267,34 @@ def train(labelled: DataFrame, *, terms: int = 1024, k: int = 15) -> ToxicityMod
                 cuts = np.searchsorted(owner, np.arange(texts.count + 1)).astype(np.int32)
                 part = rows.slice(texts.first, texts.count)
                 yield batch(["id", "label", "term", "weight"], [
-                    part.column(0), part.column(2), pa.ListArray.from_arrays(cuts, pa.array(term.astype(np.int64))),
+                    part.column(0), part.column(2), pa.ListArray.from_arrays(cuts, pa.array(term.astype(np.int32))),
                     pa.ListArray.from_arrays(cuts, pa.array(weight))])
 
     rows = labelled.mapInArrow(vectors, f"id {labelled.schema['id'].dataType.simpleString()}, label int, "
-                                        "term array<long>, weight array<double>").orderBy("id").toArrow()
+                                        "term array<int>, weight array<float>").orderBy("id").toArrow()
     labels = rows["label"].to_numpy()
     term, weight = (rows[c].combine_chunks() for c in ("term", "weight"))
-    size = np.array([len(x) for x in term.to_pylist()])
-    owner = np.repeat(np.arange(len(labels)), size)
-    term, weight = (x.flatten().to_numpy(zero_copy_only=False) for x in (term, weight))
-    bare = size == 0
-    base_rate = float((labels[bare].sum() + 0.5) / (bare.sum() + 1))
-    index = ExampleIndex(len(vocabulary.terms), owner, term, weight, labels,
-                         np.array(rows["id"].to_pylist(), dtype=object))
-    model = ToxicityModel(vocabulary, index, k, base_rate, np.empty(0), np.empty(0))
-    cuts = np.concatenate([[0], np.cumsum(size)])
-    raw = np.full(len(labels), base_rate)
-    for i in np.flatnonzero(~bare):
-        raw[i] = model.vote(term[cuts[i]:cuts[i + 1]], weight[cuts[i]:cuts[i + 1]], int(index.rank[i]))[0]
-    model.knots, model.levels = rising_means(raw, labels)
+    size = np.diff(term.offsets.to_numpy())
+    owner = np.repeat(np.arange(len(labels), dtype=np.int32), size)
+    # Multiples of 1 / GRID keep their value in 16 bits.
+    term, weight = term.flatten().to_numpy(), weight.flatten().to_numpy().astype(np.float16)
+    ids = np.array(rows["id"].to_pylist(), dtype=object)
+    del rows
+    examples = vocabulary, ExampleIndex(len(vocabulary.terms), owner, term, weight, labels, ids)
+    model = ToxicityModel(broadcast_value(labelled.sparkSession, examples), k, toxic / n, np.empty(0), np.empty(0))
+    del examples, owner, term, weight
+
+    def leave_one_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            for texts in text_pieces(rows.column(1)):
+                part = rows.slice(texts.first, texts.count)
+                raw, _ = model.votes(texts, part.column(0).to_pylist())
+                yield batch(["raw", "label"], [raw, part.column(2)])
+
+    votes = labelled.mapInArrow(leave_one_out, "raw double, label int").toArrow()
+    raw, label = votes["raw"].to_numpy(), votes["label"].to_numpy()
+    order = np.lexsort((label, raw))
+    model.knots, model.levels = rising_means(raw[order], label[order])
     return model
 
 
@@ -234,16 +317,15 @@ def sample_labelled(docs: DataFrame, labels: DataFrame, *, id_column: str = "doc
 def score_documents(docs: DataFrame, model: ToxicityModel, *, text_column: str = "text") -> DataFrame:
     """Each row as the struct ``row``, with ``score`` (0 to 1) and ``evidence`` (ids of the nearest examples).
 
-    Null and empty texts get the rate of examples without any learned term. Equal texts get equal scores.
+    Null and empty texts get the rate of all examples. Equal texts get equal scores.
     """
-    shared = broadcast_value(docs.sparkSession, model)
     rows = docs.select(packed(docs), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     keep = rows.schema["row"].dataType
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in batches:
             for texts in text_pieces(part.column(1)):
-                scores, evidence = shared().score(texts)
+                scores, evidence = model.score(texts)
                 yield batch(["row", "score", "evidence"], [
                     part.column(0).slice(texts.first, texts.count), scores,
                     pa.array([[str(x) for x in e] for e in evidence], pa.list_(pa.string()))])
