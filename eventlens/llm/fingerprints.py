@@ -21,8 +21,8 @@ from eventlens.operators.scan import quantile_splits
 
 GROUPS, SLOTS = 3, 10
 CELLS = GROUPS * SLOTS
-#: A paragraph is a line; a line of more than 400 characters goes on as a new paragraph after the next sentence end.
-PARAGRAPH = r"[^\n]{1,400}+[^\n.!?]*+[.!?]*+"
+#: A paragraph is a line; a line of more than 100 characters goes on as a new paragraph after the next sentence end.
+PARAGRAPH = r"[^\n]{1,100}+[^\n.!?]*+[.!?]*+"
 #: Digests are kept in parts of 31 bits, so that sums over all paragraphs of any text fit in 64.
 PART = (1 << 31) - 1
 FIELDS = ("n", "a", "b", "check")
@@ -49,24 +49,27 @@ def _check(a: Column, b: Column) -> Column:
     return F.xxhash64(a, b).bitwiseAND(PART)
 
 
-def _places(a: Column, b: Column) -> Column:
-    """The cells of a digest, one in each group."""
-    return F.array(*[(F.pmod(F.xxhash64(F.lit(g), a, b), F.lit(SLOTS)) + g * SLOTS).cast("int") for g in range(GROUPS)])
+def _entry(a: Column, b: Column, n: Column) -> Column:
+    """n copies of a digest, with its check and its cell in each group."""
+    cells = [(F.pmod(F.xxhash64(F.lit(g), a, b), F.lit(SLOTS)) + g * SLOTS).cast("int").alias(f"cell{g}") for g in range(GROUPS)]
+    return F.struct(a.alias("a"), b.alias("b"), n.alias("n"), _check(a, b).alias("check"), *cells)
 
 
 def sketch(digests: Column) -> Column:
     """The cells that hold an array of digests."""
     def entry(digest: Column) -> Column:
-        a, b = digest.bitwiseAND(PART), F.shiftright(digest, 32).bitwiseAND(PART)
-        return F.struct(a.alias("a"), b.alias("b"), _check(a, b).alias("check"), _places(a, b).alias("at"))
+        return _entry(digest.bitwiseAND(PART), F.shiftright(digest, 32).bitwiseAND(PART), F.lit(1).cast("long"))
 
     def add(cell: Column, e: Column) -> Column:
         return F.struct((cell["n"] + 1).alias("n"), *[(cell[f] + e[f]).alias(f) for f in FIELDS[1:]])
 
     empty = F.struct(*[F.lit(0).cast("long").alias(f) for f in FIELDS])
-    return _let(F.transform(digests, entry), lambda entries: F.transform(
-        F.sequence(F.lit(0), F.lit(CELLS - 1)),
-        lambda i: F.aggregate(F.filter(entries, lambda e: F.array_contains(e["at"], i)), empty, add)))
+
+    def group(entries: Column, g: int) -> Column:
+        return F.transform(F.sequence(F.lit(g * SLOTS), F.lit((g + 1) * SLOTS - 1)),
+                           lambda i: F.aggregate(F.filter(entries, lambda e: e[f"cell{g}"] == i), empty, add))
+
+    return _let(F.transform(digests, entry), lambda entries: F.concat(*[group(entries, g) for g in range(GROUPS)]))
 
 
 def as_text(cells: Column) -> Column:
@@ -91,22 +94,30 @@ def peel(cells: Column) -> Column:
     them, and the cells that could not be resolved."""
     def single(x: Column) -> Column:
         # n copies of one digest: every sum is a multiple of n, and the digest's check fits.
-        n = F.when(x["n"] != 0, x["n"])
-        even = (x["a"] % n == 0) & (x["b"] % n == 0)
-        return F.coalesce(even & (_check(_whole(x["a"], n), _whole(x["b"], n)) * n == x["check"]), F.lit(False))
+        n = x["n"]
+        return F.when(n == 0, False).otherwise((x["a"] % n == 0) & (x["b"] % n == 0) & (
+            _check(_whole(x["a"], n), _whole(x["b"], n)) * n == x["check"]))
+
+    def digest(x: Column) -> Column:
+        return F.struct(_whole(x["a"], x["n"]).alias("a"), _whole(x["b"], x["n"]).alias("b"), x["n"].alias("n"))
 
-    def take(state: Column, x: Column) -> Column:
-        a, b = _whole(x["a"], x["n"]), _whole(x["b"], x["n"])
-        rest = _let(_places(a, b), lambda at: F.transform(state["rest"], lambda y, i: F.when(
-            F.array_contains(at, i), F.struct(*[(y[f] - x[f]).alias(f) for f in FIELDS])).otherwise(y)))
-        found = F.array(F.struct(a.alias("a"), b.alias("b"), x["n"].alias("n")))
-        return F.struct(F.concat(state["found"], found).alias("found"), rest.alias("rest"))
+    def without(cell: Column, e: Column) -> Column:
+        return F.struct((cell["n"] - e["n"]).alias("n"), *[(cell[f] - e[f] * e["n"]).alias(f) for f in FIELDS[1:]])
+
+    def take(state: Column, found: Column) -> Column:
+        entries = F.transform(found, lambda x: _entry(x["a"], x["b"], x["n"]))
+        here = lambda e, i: (e["cell0"] == i) | (e["cell1"] == i) | (e["cell2"] == i)
+        rest = _let(entries, lambda entries: F.transform(state["rest"], lambda cell, i: F.aggregate(
+            F.filter(entries, lambda e: here(e, i)), cell, without)))
+        return F.struct(F.concat(state["found"], found).alias("found"), rest.alias("rest"), (F.size(found) == 0).alias("ended"))
 
     def step(state: Column, _: Column) -> Column:
-        return _let(F.get(F.filter(state["rest"], single), F.lit(0)),
-                    lambda x: F.when(x.isNull(), state).otherwise(take(state, x)))
+        # One digest may stand alone in several cells.
+        found = F.array_distinct(F.transform(F.filter(state["rest"], single), digest))
+        return F.when(state["ended"], state).otherwise(_let(found, lambda found: take(state, found)))
 
-    start = F.struct(F.array().cast("array<struct<a:bigint,b:bigint,n:bigint>>").alias("found"), cells.alias("rest"))
+    start = F.struct(F.array().cast("array<struct<a:bigint,b:bigint,n:bigint>>").alias("found"), cells.alias("rest"),
+                     F.lit(False).alias("ended"))
     return F.aggregate(F.sequence(F.lit(1), F.lit(CELLS)), start, step)
 
 
@@ -121,12 +132,14 @@ def differing_paragraphs(pairs: DataFrame, *, tries: int = 30) -> DataFrame:
         left_over = F.exists(peeled["rest"], lambda x: (x["n"] != 0) | (x["a"] != 0) | (x["b"] != 0))
         return F.struct(differing.alias("differing"), left_over.alias("failed"))
 
+    def kept(o: Column) -> Column:
+        return F.struct(o["differing"], o["failed"], *[F.when(o["failed"], F.col(s)).alias(s) for s in ("left", "right")])
+
     results, tables = [], pairs.select("key", "left", "right")
     for turn in range(tries):
-        peeled = _let(peel(subtract(sketch(F.col("left")), sketch(F.col("right")))), outcome)
-        tried = tables.select("key", "left", "right", peeled.alias("outcome"))
-        kept = [F.when(F.col("outcome.failed"), F.col(side)).alias(side) for side in ("left", "right")]
-        tried = staged(tried.select("key", "outcome.*", *kept), "differences")
+        peeled = _let(_let(peel(subtract(sketch(F.col("left")), sketch(F.col("right")))), outcome), kept)
+        # As a generated row the outcome is worked out once, however many columns are read from it.
+        tried = staged(tables.select("key", F.inline(F.array(peeled))), "differences")
         results.append(tried.where("NOT failed").select("key", "differing"))
         failed = tried.where("failed")
         if failed.isEmpty():
