@@ -9,14 +9,13 @@ several tables, each peeled as a row of its own, so a text of any length needs n
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from eventlens.llm.frames import documents, staged
+from eventlens.llm.frames import documents, let, staged
 from eventlens.operators.scan import quantile_splits
 
 GROUPS, SLOTS = 3, 10
@@ -30,11 +29,6 @@ FIELDS = ("n", "a", "b", "check")
 MOST_PARTS = 64
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with the value worked out once."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
-
-
 def _whole(x: Column, n: Column) -> Column:
     return F.call_function("div", x, n)
 
@@ -69,7 +63,7 @@ def sketch(digests: Column) -> Column:
         return F.transform(F.sequence(F.lit(g * SLOTS), F.lit((g + 1) * SLOTS - 1)),
                            lambda i: F.aggregate(F.filter(entries, lambda e: e[f"cell{g}"] == i), empty, add))
 
-    return _let(F.transform(digests, entry), lambda entries: F.concat(*[group(entries, g) for g in range(GROUPS)]))
+    return let(F.transform(digests, entry), lambda entries: F.concat(*[group(entries, g) for g in range(GROUPS)]))
 
 
 def as_text(cells: Column) -> Column:
@@ -81,7 +75,7 @@ def as_text(cells: Column) -> Column:
 def from_text(text: Column) -> Column:
     """The sketch that ``as_text`` wrote, so that stored fingerprints can be compared without their texts."""
     number = lambda parts, i: F.coalesce(F.conv(F.get(parts, F.lit(i)), 16, 10).cast("long"), F.lit(0).cast("long"))
-    return F.transform(F.split(text, r"\.", -1), lambda c: _let(F.split(c, "-"), lambda parts: F.struct(
+    return F.transform(F.split(text, r"\.", -1), lambda c: let(F.split(c, "-"), lambda parts: F.struct(
         *[F.when(c == "", F.lit(0).cast("long")).otherwise(number(parts, i)).alias(f) for i, f in enumerate(FIELDS)])))
 
 
@@ -107,14 +101,14 @@ def peel(cells: Column) -> Column:
     def take(state: Column, found: Column) -> Column:
         entries = F.transform(found, lambda x: _entry(x["a"], x["b"], x["n"]))
         here = lambda e, i: (e["cell0"] == i) | (e["cell1"] == i) | (e["cell2"] == i)
-        rest = _let(entries, lambda entries: F.transform(state["rest"], lambda cell, i: F.aggregate(
+        rest = let(entries, lambda entries: F.transform(state["rest"], lambda cell, i: F.aggregate(
             F.filter(entries, lambda e: here(e, i)), cell, without)))
         return F.struct(F.concat(state["found"], found).alias("found"), rest.alias("rest"), (F.size(found) == 0).alias("ended"))
 
     def step(state: Column, _: Column) -> Column:
         # One digest may stand alone in several cells.
         found = F.array_distinct(F.transform(F.filter(state["rest"], single), digest))
-        return F.when(state["ended"], state).otherwise(_let(found, lambda found: take(state, found)))
+        return F.when(state["ended"], state).otherwise(let(found, lambda found: take(state, found)))
 
     start = F.struct(F.array().cast("array<struct<a:bigint,b:bigint,n:bigint>>").alias("found"), cells.alias("rest"),
                      F.lit(False).alias("ended"))
@@ -137,7 +131,7 @@ def differing_paragraphs(pairs: DataFrame, *, tries: int = 30) -> DataFrame:
 
     results, tables = [], pairs.select("key", "left", "right")
     for turn in range(tries):
-        peeled = _let(_let(peel(subtract(sketch(F.col("left")), sketch(F.col("right")))), outcome), kept)
+        peeled = let(let(peel(subtract(sketch(F.col("left")), sketch(F.col("right")))), outcome), kept)
         # As a generated row the outcome is worked out once, however many columns are read from it.
         tried = staged(tables.select("key", F.inline(F.array(peeled))), "differences")
         results.append(tried.where("NOT failed").select("key", "differing"))

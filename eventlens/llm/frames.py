@@ -40,6 +40,11 @@ def packed(df: DataFrame) -> Column:
     return F.struct(*[F.col(f"`{c.replace('`', '``')}`") for c in df.columns]).alias("row")
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out once, also where ``use`` names it inside further functions."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def crc32_remainder(id_column: str | Column, modulus: int) -> Column:
     """crc32 of the id written as text, modulo ``modulus``: a fixed way to hold rows out. Null ids count as empty."""
     column = F.col(id_column) if isinstance(id_column, str) else id_column

@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm.frames import documents
+from eventlens.llm.frames import documents, let
 
 #: kind: (pattern, group whose length counts, least length)
 KNOWN = {
@@ -28,12 +28,15 @@ CLASSES = {
     "random_hex": ("0-9A-Fa-f", 2.9),
     "random_text": ("A-Za-z0-9+/_=-", 3.7),
 }
-#: Harmless strings that look random: plain words and numbers, words joined by signs, UUIDs, counting runs, samples.
+#: Harmless strings that look random: plain words and numbers, UUIDs, counting runs, samples.
 ALLOWED = (
-    r"^[A-Za-z+/_=-]+$|^[0-9+/_=-]+$|^[A-Z]?[a-z]*([_/+=-]+[A-Z]?[a-z]*)*[0-9]{0,4}$"
-    r"|^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$"
+    r"^[A-Za-z+/_=-]+$|^[0-9+/_=-]+$|^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$"
     r"|0123456789|123456789|abcdefgh|ABCDEFGH|(?i:example|sample|placeholder|dummy)"
 )
+#: Also harmless: words joined by signs, with up to four digits at the end, unless a capital stands inside a word.
+JOINED_WORDS, INNER_CAPITAL = r"^[A-Za-z+/_=-]*+[0-9]{0,4}$", r"[A-Za-z][A-Z]"
+#: Long strings are measured, and long lists of matches put together, in stretches of this length.
+STRETCH = 256
 SPAN = "struct<start:int,kind:int,end:int,text:string>"
 #: The first code point of the strings that are counted, and how many code points there are up to "z".
 FIRST, CODES = 43, 80
@@ -54,8 +57,17 @@ def _matches(text: Column, kind: int, pattern: str, group: int = 0, least: int =
         return F.struct(end.alias("at"), F.when(part["counted"] >= least, F.concat(state["spans"], F.array(span)))
                         .otherwise(state["spans"]).alias("spans"))
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
-    return F.aggregate(parts, start, add, lambda s: s["spans"])
+    def joined(parts: Column) -> Column:
+        def add_stretch(state: Column, first: Column) -> Column:
+            start = F.struct(state["at"].alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
+            return let(F.aggregate(F.slice(parts, first, STRETCH), start, add), lambda x: F.struct(
+                x["at"].alias("at"), F.concat(state["lists"], F.array(x["spans"])).alias("lists")))
+
+        start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<array<{SPAN}>>").alias("lists"))
+        firsts = F.sequence(F.lit(1), F.size(parts), F.lit(STRETCH))
+        return F.aggregate(firsts, start, add_stretch, lambda s: F.flatten(s["lists"]))
+
+    return let(parts, joined)
 
 
 def window_entropy(text: Column, window: int = WINDOW) -> Column:
@@ -64,27 +76,45 @@ def window_entropy(text: Column, window: int = WINDOW) -> Column:
     One window's entropy is log2(w) - sum(n * log2(n)) / w over its character counts n; a step changes two counts.
     """
     weigh = lambda n: F.when(n > 1, n * F.log2(n)).otherwise(0.0)
-    code = lambda at: F.ascii(F.substring(text, at, F.lit(1))) - FIRST
+    codes = F.transform(F.split(text, ""), lambda c: F.ascii(c) - FIRST)
+    put = lambda counts, at, n: F.concat(F.slice(counts, 1, at), F.array(n), F.slice(counts, at + 2, CODES))
 
     def step(state: Column, at: Column) -> Column:
-        enters, leaves = code(at), F.when(at > window, code(at - window)).otherwise(-1)
+        enters, leaves = F.get(state["codes"], at - 1), F.when(at > window, F.get(state["codes"], at - 1 - window)).otherwise(-1)
         more = F.element_at(state["counts"], enters + 1)
         less = F.when(leaves >= 0, F.get(state["counts"], leaves)).otherwise(0)
         same = enters == leaves
         total = state["total"] + F.when(same, 0.0).otherwise(
             weigh(more + 1) - weigh(more) + F.when(leaves >= 0, weigh(less - 1) - weigh(less)).otherwise(0.0))
-        counts = F.transform(state["counts"], lambda n, i: n + (i == enters).cast("int") - (i == leaves).cast("int"))
-        return F.struct(counts.alias("counts"), total.alias("total"),
+        grown = put(state["counts"], enters, more + 1)
+        counts = F.when(same, state["counts"]).when(leaves < 0, grown).otherwise(let(grown, lambda g: put(g, leaves, less - 1)))
+        return F.struct(state["codes"].alias("codes"), counts.alias("counts"), total.alias("total"),
                         F.when(at >= window, F.least(state["least"], total)).otherwise(state["least"]).alias("least"))
 
-    start = F.struct(F.array_repeat(F.lit(0), CODES).alias("counts"), F.lit(0.0).alias("total"),
+    start = F.struct(codes.alias("codes"), F.array_repeat(F.lit(0), CODES).alias("counts"), F.lit(0.0).alias("total"),
                      F.lit(window * math.log2(window)).alias("least"))
     return F.aggregate(F.sequence(F.lit(1), F.length(text)), start, step,
                        lambda s: F.lit(math.log2(window)) - s["least"] / window)
 
 
+def has_random_window(text: Column, bits: float, window: int = WINDOW) -> Column:
+    """Whether any ``window`` consecutive characters reach ``bits``; the search ends at the first stretch that has some.
+
+    Each stretch goes on into the next one, so that no window is missed, and the cost grows with the length alone.
+    """
+    def search(stretches: Column) -> Column:
+        beyond = lambda i: F.substring(F.coalesce(F.get(stretches, i + 1), F.lit("")), 1, window - 1)
+        return F.exists(F.transform(stretches, lambda s, i: F.concat(s, beyond(i))), lambda s: window_entropy(s, window) >= bits)
+
+    return let(F.regexp_extract_all(text, F.lit(f".{{1,{STRETCH}}}"), F.lit(0)), search)
+
+
 def _random(bits: float) -> Callable[[Column], Column]:
-    return lambda span: ~span["text"].rlike(ALLOWED) & (window_entropy(span["text"]) >= bits)
+    def test(span: Column) -> Column:
+        text = span["text"]
+        allowed = text.rlike(ALLOWED) | (text.rlike(JOINED_WORDS) & ~text.rlike(INNER_CAPITAL))
+        return ~allowed & has_random_window(text, bits)
+    return test
 
 
 def _of_kind(number: int) -> Callable[[Column], Column]:
@@ -95,7 +125,7 @@ def secret_spans(docs: DataFrame, *, id_column: str = "doc_id", text_column: str
     """id, text, known (spans of known forms) and random (further spans of high entropy) for every row.
 
     Spans are in code points, end exclusive. Null texts count as empty. A random span that touches a known one is left
-    out. Equal rows get equal spans.
+    out. Equal rows get equal spans. Whole texts are searched, however long; the cost grows with their length.
     """
     text = F.col("text")
     none = F.array().cast(f"array<{SPAN}>")
