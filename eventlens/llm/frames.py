@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import ctypes
+import glob
+import os
 import pickle
 from collections.abc import Callable, Sequence
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -55,17 +59,30 @@ def batch(names: Sequence[str], columns: Sequence) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], list(names))
 
 
-def broadcast_value(spark: SparkSession, value: Any) -> Callable[[], Any]:
-    """Send a value of bounded size to the tasks once per executor; the result returns it there.
+def one_core_products() -> None:
+    """Let matrix products of this process use one core: a task has no more, and idle helper threads burn its time."""
+    for path in glob.glob(os.path.join(os.path.dirname(np.__file__), "..", "numpy.libs", "*openblas*")):
+        library = ctypes.CDLL(path)
+        for name in ("scipy_openblas_set_num_threads64_", "openblas_set_num_threads64_", "openblas_set_num_threads"):
+            if hasattr(library, name):
+                getattr(library, name)(1)
+
+
+def broadcast_bytes(spark: SparkSession, pieces: list[bytes], read: Callable[[bytes], Any]) -> Callable[[], Any]:
+    """Send bytes of bounded size to the tasks once per executor; the result returns what ``read`` makes of them.
 
-    It travels with the classes it uses, so workers need not have this package installed.
+    A worker process keeps its broadcasts from task to task, and what was read from them with them.
     """
-    sent = spark.sparkContext.broadcast(cloudpickle.dumps(value))
-    opened: list[Any] = []
+    sent = spark.sparkContext.broadcast(pieces)
 
     def get() -> Any:
-        if not opened:
-            opened.append(pickle.loads(sent.value))
-        return opened[0]
+        if not hasattr(sent, "opened"):
+            sent.opened = read(b"".join(sent.value))
+        return sent.opened
 
     return get
+
+
+def broadcast_value(spark: SparkSession, value: Any) -> Callable[[], Any]:
+    """Send a value of bounded size to the tasks; it travels with its classes, so workers need not have this package."""
+    return broadcast_bytes(spark, [cloudpickle.dumps(value)], pickle.loads)

@@ -17,13 +17,20 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from eventlens.llm.frames import batch, broadcast_value, crc32_remainder, documents, packed, staged
+from eventlens.llm.frames import batch, broadcast_bytes, crc32_remainder, documents, one_core_products, packed, staged
 from eventlens.llm.words import Texts, letter_words, lower_ascii, mix, ranges, span_hashes, text_pieces
 
 PREFIXES = (3, 4, 5, 6)
 #: Weights are multiples of 1 / GRID, so that 32-bit sums of their products are exact in any order.
 GRID = 2048
+#: So many blocks are searched before the others have to reach the k-th best found in them.
+FIRST_BLOCKS = 1
+#: So many texts are compared with a block at once.
+CHUNK = 256
+#: The example index travels in pieces of this many bytes.
+PIECE = 8 << 20
 
 
 def _terms(texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -52,11 +59,26 @@ class Vocabulary:
     terms: np.ndarray
     weights: np.ndarray
 
+    def __post_init__(self):
+        # Where the terms of each leading bit pattern begin; a pattern has one or two terms at most times.
+        self.shift = np.uint64(64 - max(1, len(self.terms)).bit_length())
+        self.first = np.searchsorted(self.terms, np.arange(1 << int(64 - self.shift), dtype=np.uint64) << self.shift)
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """The number of the first term that is not below each hash, as ``np.searchsorted`` finds it."""
+        at = self.first[hashes >> self.shift]
+        left = np.flatnonzero(at < len(self.terms))
+        while len(left):
+            left = left[self.terms[at[left]] < hashes[left]]
+            at[left] += 1
+            left = left[at[left] < len(self.terms)]
+        return at
+
     def vectors(self, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Unit vectors: text number, term number and weight of each entry, by text and term."""
         found = []
         for owner, hashes in _terms(texts):
-            at = np.minimum(np.searchsorted(self.terms, hashes), max(0, len(self.terms) - 1))
+            at = np.minimum(self.find(hashes), max(0, len(self.terms) - 1))
             hit = self.terms[at] == hashes if len(self.terms) else np.zeros(0, bool)
             found.append(owner[hit] * len(self.terms) + at[hit])
         entries, n = np.unique(np.concatenate(found), return_counts=True)
@@ -102,7 +124,9 @@ class ExampleIndex:
         self.column[frequent] = np.arange(len(frequent))
         dense = self.column[term] >= 0
         order = np.flatnonzero(~dense)[np.argsort(term[~dense], kind="stable")]
-        self.example, self.weight = example[order], weight[order]
+        # Example number and weight stand side by side, so that a list is copied in one go.
+        self.lists = np.stack([example[order], weight[order]], axis=1, dtype=np.promote_types(weight.dtype, np.float32),
+                              casting="unsafe")
         self.start = np.searchsorted(term[order], np.arange(n_terms + 1))
         order = np.flatnonzero(dense)[np.argsort(example[dense], kind="stable")]
         firsts = np.arange(0, len(labels), block)
@@ -112,18 +136,33 @@ class ExampleIndex:
         for b, first in enumerate(firsts):
             own = order[cuts[b]:cuts[b + 1]]
             columns, at = np.unique(self.column[term[own]], return_inverse=True)
-            rows = np.zeros((len(columns), min(block, len(labels) - first)), weight.dtype)
+            rows = np.zeros((len(columns), min(block, len(labels) - first)), self.largest.dtype)
             rows[at, example[own].astype(np.int64) - first] = weight[own]
             self.largest[columns, b] = rows.max(axis=1)
             self.blocks.append((columns, rows))
 
-    def __getstate__(self) -> tuple[int, bytes]:
-        # Most of the blocks is zeros, so the index travels packed.
-        data = pickle.dumps(self.__dict__, 5)
-        return len(data), pa.compress(data, "zstd", asbytes=True)
-
-    def __setstate__(self, state: tuple[int, bytes]) -> None:
-        self.__dict__.update(pickle.loads(pa.decompress(state[1], state[0], "zstd", asbytes=True)))
+    def packed(self) -> bytes:
+        """The index as bytes; the first eight give their number before compression, as most of the blocks is zeros."""
+        small = {**self.__dict__, "lists": (self.lists[:, 0].astype(np.int32), self.lists[:, 1].astype(np.float16)),
+                 "blocks": [(columns, rows.astype(np.float16)) for columns, rows in self.blocks]}
+        data = pickle.dumps(small, 5)
+        return len(data).to_bytes(8, "big") + pa.compress(data, "zstd", asbytes=True)
+
+    @classmethod
+    def unpacked(cls, data: bytes) -> ExampleIndex:
+        """The index again; weights that are multiples of 1 / GRID lose nothing on the way."""
+        index = cls.__new__(cls)
+        index.__dict__.update(pickle.loads(pa.decompress(data[8:], int.from_bytes(data[:8], "big"), "zstd")))
+        index.lists = np.stack(index.lists, axis=1, dtype=np.float32, casting="unsafe")
+        index.blocks = [(columns, rows.astype(np.float32)) for columns, rows in index.blocks]
+        return index
+
+    def _add_blocks(self, sums: np.ndarray, vectors: np.ndarray, wanted: np.ndarray) -> None:
+        """Add the frequent terms' share of the cosines, for the pairs of vector and block that are wanted."""
+        for b, (columns, rows) in enumerate(self.blocks):
+            own = np.flatnonzero(wanted[:, b])
+            if len(own) and len(columns):
+                sums[own, b * self.block:(b + 1) * self.block] += vectors[own][:, columns] @ rows
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The k examples of highest cosine above 0 (ties: the first given), exactly."""
@@ -144,24 +183,30 @@ class ExampleIndex:
         vectors = np.zeros((count, len(self.largest)), kind)
         vectors[owner[dense], column[dense]] = weight[dense]
         owner, term, weight = owner[~dense], term[~dense], weight[~dense]
-        for i in range(0, count, 16):
-            part = slice(*np.searchsorted(owner, [i, i + 16]))
-            start = self.start[term[part]]
-            size = self.start[term[part] + 1] - start
-            at = ranges(start, size)
-            to = np.repeat((owner[part] - i) * n, size) + self.example[at]
-            rows = min(16, count - i)
-            sums[i:i + rows] = np.bincount(to, np.repeat(weight[part], size) * self.weight[at], rows * n).reshape(rows, n)
+        starts, ends = self.start[term], self.start[term + 1]
+        cuts = np.searchsorted(owner, np.arange(count + 1))
+        for i in range(count):
+            part = slice(cuts[i], cuts[i + 1])
+            found = [self.lists[a:b] for a, b in zip(starts[part].tolist(), ends[part].tolist(), strict=True)]
+            held = np.concatenate(found) if found else self.lists[:0]
+            gains = np.repeat(weight[part].astype(np.float64), ends[part] - starts[part])
+            gains *= held[:, 1]
+            sums[i] = np.bincount(held[:, 0].astype(np.int64), gains, n)
         if without is not None:
             sums[without] = -np.inf
-        # What is still to come is never negative, so the k-th best can only rise.
-        least = np.partition(sums, n - k, axis=1)[:, n - k]
         firsts = np.arange(0, n, self.block)
         reach = vectors @ self.largest + np.maximum.reduceat(sums, firsts, axis=1)
-        for b, (columns, rows) in enumerate(self.blocks):
-            wanted = np.flatnonzero(reach[:, b] >= least - 1e-5)
-            if len(wanted) and len(columns):
-                sums[wanted, firsts[b]:firsts[b] + self.block] += vectors[np.ix_(wanted, columns)] @ rows.astype(kind)
+        # The most promising blocks of each vector come first. What is still to come is never negative, so the k-th best
+        # among them is a bar that the true k-th best reaches, and only blocks that may reach it are added too.
+        top = np.argpartition(-reach, min(FIRST_BLOCKS, len(firsts)) - 1, axis=1)[:, :FIRST_BLOCKS]
+        first = np.zeros(reach.shape, bool)
+        np.put_along_axis(first, top, True, axis=1)
+        self._add_blocks(sums, vectors, first)
+        seen = (top[:, :, None] * self.block + np.arange(self.block)).reshape(count, -1)
+        bar = np.where(seen < n, np.take_along_axis(sums, np.minimum(seen, n - 1), axis=1), -np.inf)
+        place = max(0, bar.shape[1] - k)
+        bar = np.partition(bar, place, axis=1)[:, place] if bar.shape[1] >= k else np.full(count, -np.inf)
+        self._add_blocks(sums, vectors, ~first & (reach >= bar[:, None] - 1e-5))
         best, cosine = np.empty((count, k), np.int64), np.empty((count, k))
         least = np.partition(sums, n - k, axis=1)[:, n - k]
         for i in range(count):
@@ -186,6 +231,7 @@ class ToxicityModel:
 
         Thin support draws the share to the base rate. With ``ids``, examples of a text's own id have no vote.
         """
+        one_core_products()
         vocabulary, index = self.examples()
         owner, term, weight = vocabulary.vectors(texts)
         own: dict = {}
@@ -193,8 +239,8 @@ class ToxicityModel:
             own.setdefault(name, []).append(place)
         count = texts.count
         raw, evidence = np.empty(count), []
-        for i in range(0, count, 256):
-            n = min(256, count - i)
+        for i in range(0, count, CHUNK):
+            n = min(CHUNK, count - i)
             part = slice(*np.searchsorted(owner, [i, i + n]))
             without = np.array([(j, x) for j in range(n) for x in own.get(ids[i + j], ())], np.int64) if own else None
             near, cosine = index.nearest_of_each(owner[part] - i, term[part], weight[part], n, self.k,
@@ -233,7 +279,7 @@ def train(labelled: DataFrame, *, k: int = 15) -> ToxicityModel:
 
     The vocabulary is every term of the frame, counted by Spark. A term weighs its inverse document frequency, times
     (1 + lean) squared: lean is the log odds of label 1 among the examples with the term, where above the average. The
-    driver receives the vocabulary and the vector of each example.
+    driver receives the vocabulary and the packed index.
     """
     def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
@@ -270,19 +316,23 @@ def train(labelled: DataFrame, *, k: int = 15) -> ToxicityModel:
                     part.column(0), part.column(2), pa.ListArray.from_arrays(cuts, pa.array(term.astype(np.int32))),
                     pa.ListArray.from_arrays(cuts, pa.array(weight))])
 
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches)
+        term, weight = (rows[c].combine_chunks() for c in ("term", "weight"))
+        owner = np.repeat(np.arange(len(rows), dtype=np.int32), np.diff(term.offsets.to_numpy()))
+        # Multiples of 1 / GRID keep their value in 16 bits.
+        data = ExampleIndex(len(vocabulary.terms), owner, term.flatten().to_numpy(), weight.flatten().to_numpy().astype(np.float16),
+                            rows["label"].to_numpy(), np.array(rows["id"].to_pylist(), dtype=object)).packed()
+        for at in range(0, len(data), PIECE):
+            yield batch(["at", "piece"], [[at], [data[at:at + PIECE]]])
+
+    # The examples are bounded in number and size, so one task builds the index; the driver only passes on its bytes.
     rows = labelled.mapInArrow(vectors, f"id {labelled.schema['id'].dataType.simpleString()}, label int, "
-                                        "term array<int>, weight array<float>").orderBy("id").toArrow()
-    labels = rows["label"].to_numpy()
-    term, weight = (rows[c].combine_chunks() for c in ("term", "weight"))
-    size = np.diff(term.offsets.to_numpy())
-    owner = np.repeat(np.arange(len(labels), dtype=np.int32), size)
-    # Multiples of 1 / GRID keep their value in 16 bits.
-    term, weight = term.flatten().to_numpy(), weight.flatten().to_numpy().astype(np.float16)
-    ids = np.array(rows["id"].to_pylist(), dtype=object)
-    del rows
-    examples = vocabulary, ExampleIndex(len(vocabulary.terms), owner, term, weight, labels, ids)
-    model = ToxicityModel(broadcast_value(labelled.sparkSession, examples), k, toxic / n, np.empty(0), np.empty(0))
-    del examples, owner, term, weight
+                                        "term array<int>, weight array<float>")
+    built = staged(rows.repartition(1).sortWithinPartitions("id").mapInArrow(build, "at long, piece binary"), "example-index")
+    index = broadcast_bytes(labelled.sparkSession, [r["piece"] for r in built.orderBy("at").toLocalIterator()],
+                            ExampleIndex.unpacked)
+    model = ToxicityModel(lambda: (vocabulary, index()), k, toxic / n, np.empty(0), np.empty(0))
 
     def leave_one_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
@@ -299,19 +349,23 @@ def train(labelled: DataFrame, *, k: int = 15) -> ToxicityModel:
 
 
 def sample_labelled(docs: DataFrame, labels: DataFrame, *, id_column: str = "doc_id", text_column: str = "text",
-                    label_column: str = "toxic", examples: int = 12_000) -> DataFrame:
-    """At most ``examples`` labelled rows, picked by a hash of the id: the documented bound of what is learned from.
+                    label_column: str = "toxic", examples: int = 12_000, example_bytes: int = 256 << 20) -> DataFrame:
+    """At most ``examples`` labelled texts of ``example_bytes`` in all, picked by a hash of the id: the documented bound
+    of what is learned from. Texts are taken whole.
 
-    Rows with crc32(id) mod 3 = 1 are held out. Null labels and ids are left out; an id labelled twice takes the
-    larger label.
+    Rows with crc32(id) mod 3 = 1 are held out. Null labels and ids are left out. An id labelled twice takes the larger
+    label; one with several texts gives the first of them in order. Null texts count as empty.
     """
     wanted = (labels.where(F.col(label_column).isNotNull() & F.col(id_column).isNotNull()
                            & (crc32_remainder(id_column, 3) != 1))
               .groupBy(F.col(id_column).alias("id")).agg(F.max(label_column).cast("int").alias("label"))
               .orderBy(F.xxhash64("id"), "id").limit(examples))
     texts = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
-    # Bounded by ``examples`` rows of an id and a number.
-    return texts.join(F.broadcast(wanted), "id").select("id", "text", "label")
+    # Both bounded: ``examples`` rows of an id and a number, and one row of sizes for each of them.
+    found = staged(texts.join(F.broadcast(wanted), "id").groupBy("id").agg(F.min("text").alias("text"), F.first("label").alias("label")), "labelled")
+    size = F.sum("size").over(Window.orderBy(F.xxhash64("id"), "id"))
+    sizes = found.select("id", F.octet_length("text").cast("long").alias("size")).select("id", size.alias("up_to"))
+    return found.join(F.broadcast(sizes.where(F.col("up_to") <= example_bytes).select("id")), "id").select("id", "text", "label")
 
 
 def score_documents(docs: DataFrame, model: ToxicityModel, *, text_column: str = "text") -> DataFrame:
