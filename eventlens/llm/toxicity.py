@@ -329,8 +329,8 @@ def train(labelled: DataFrame, *, k: int = 15) -> ToxicityModel:
     # The examples are bounded in number and size, so one task builds the index; the driver only passes on its bytes.
     rows = labelled.mapInArrow(vectors, f"id {labelled.schema['id'].dataType.simpleString()}, label int, "
                                         "term array<int>, weight array<float>")
-    built = staged(rows.repartition(1).sortWithinPartitions("id").mapInArrow(build, "at long, piece binary"), "example-index")
-    index = broadcast_bytes(labelled.sparkSession, [r["piece"] for r in built.orderBy("at").toLocalIterator()],
+    built = rows.repartition(1).sortWithinPartitions("id").mapInArrow(build, "at long, piece binary")
+    index = broadcast_bytes(labelled.sparkSession, [piece for _, piece in sorted(built.toLocalIterator())],
                             ExampleIndex.unpacked)
     model = ToxicityModel(lambda: (vocabulary, index()), k, toxic / n, np.empty(0), np.empty(0))
 
@@ -361,11 +361,12 @@ def sample_labelled(docs: DataFrame, labels: DataFrame, *, id_column: str = "doc
               .groupBy(F.col(id_column).alias("id")).agg(F.max(label_column).cast("int").alias("label"))
               .orderBy(F.xxhash64("id"), "id").limit(examples))
     texts = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
-    # Both bounded: ``examples`` rows of an id and a number, and one row of sizes for each of them.
-    found = staged(texts.join(F.broadcast(wanted), "id").groupBy("id").agg(F.min("text").alias("text"), F.first("label").alias("label")), "labelled")
-    size = F.sum("size").over(Window.orderBy(F.xxhash64("id"), "id"))
-    sizes = found.select("id", F.octet_length("text").cast("long").alias("size")).select("id", size.alias("up_to"))
-    return found.join(F.broadcast(sizes.where(F.col("up_to") <= example_bytes).select("id")), "id").select("id", "text", "label")
+    # Bounded by ``examples`` rows of an id and two numbers.
+    sizes = (texts.select("id", F.octet_length("text").cast("long").alias("size")).join(F.broadcast(wanted), "id")
+             .groupBy("id").agg(F.max("size").alias("size"), F.first("label").alias("label")))
+    chosen = sizes.withColumn("up_to", F.sum("size").over(Window.orderBy(F.xxhash64("id"), "id")))
+    chosen = chosen.where(F.col("up_to") <= example_bytes).select("id", "label")
+    return texts.join(F.broadcast(chosen), "id").groupBy("id").agg(F.min("text").alias("text"), F.first("label").alias("label"))
 
 
 def score_documents(docs: DataFrame, model: ToxicityModel, *, text_column: str = "text") -> DataFrame:
