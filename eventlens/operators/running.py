@@ -40,15 +40,17 @@ def running_best(df: DataFrame, keys: Sequence[str], order: str, best: Column, o
     return running(staged, keys, [order], [(out, "max", best)]).drop(BUCKET)
 
 
+def count_changes(count: Column) -> Column:
+    """What reaching ``count`` changes: ``+I 1`` for a first row, else ``-U c-1`` and ``+U c``, numbered by op_index."""
+    change = lambda i, op, n: F.struct(F.lit(i).alias("op_index"), F.lit(op).alias("op"), n.alias("cnt"))
+    return F.when(count == 1, F.array(change(0, "+I", count))).otherwise(
+        F.array(change(0, "-U", count - 1), change(1, "+U", count)))
+
+
 def changelog(df: DataFrame, keys: Sequence[str], order: str, buckets: int | None = None) -> DataFrame:
     """A running count as change rows: ``+I 1`` for a key's first row, then ``-U c-1`` and ``+U c`` pairs."""
     counted = running_count(df, keys, order, "_c", buckets)
-    changes = F.when(F.col("_c") == 1, F.array(F.struct(F.lit(0).alias("op_index"), F.lit("+I").alias("op"),
-                                                        F.col("_c").alias("cnt"))))
-    changes = changes.otherwise(F.array(
-        F.struct(F.lit(0).alias("op_index"), F.lit("-U").alias("op"), (F.col("_c") - 1).alias("cnt")),
-        F.struct(F.lit(1).alias("op_index"), F.lit("+U").alias("op"), F.col("_c").alias("cnt"))))
-    return counted.withColumn("_ch", F.explode(changes)).select("*", "_ch.*").drop("_ch", "_c")
+    return counted.withColumn("_ch", F.explode(count_changes(F.col("_c")))).select("*", "_ch.*").drop("_ch", "_c")
 
 
 def leader(df: DataFrame, key: str, order: str, newcomer_wins: bool, buckets: int | None = None) -> DataFrame:

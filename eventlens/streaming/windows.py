@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.functions.columns import window_start
+
 
 def with_event_time(stream: DataFrame, ts: str, delay: str, column: str = "et") -> DataFrame:
     """Add ``column`` (event time from epoch ms ``ts``) and a watermark ``delay`` behind the latest time."""
@@ -88,3 +90,23 @@ def window_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str
     r = r.withColumn("_rw", F.window("_ret", f"{size_ms} milliseconds"))
     joined = l.join(r, (l[left_key] == r[right_key]) & (l["_lw"] == r["_rw"]))
     return joined.withColumn("window_start", F.unix_millis(F.col("_lw.start"))).drop("_let", "_ret", "_lw", "_rw")
+
+
+def views_and_visitors(visits: DataFrame, size_ms: int) -> DataFrame:
+    """Views, distinct users (null is one) and views per user of each window, from ``cnt`` per
+    ``window_start`` and user. Kept without a watermark, such counts stay exact however late a row comes."""
+    totals = visits.groupBy("window_start").agg(F.sum("cnt").alias("pv"), F.count(F.lit(1)).alias("uv"))
+    return totals.select("window_start", (F.col("window_start") + size_ms).alias("window_end"), "pv", "uv",
+                         (F.col("pv") / F.col("uv")).cast("double").alias("avg_pv"))
+
+
+def cumulated(slices: DataFrame, keys: Sequence[str], step_ms: int, size_ms: int) -> DataFrame:
+    """Counts per key in windows that share a start and grow by ``step_ms`` up to ``size_ms``.
+
+    ``slices`` has ``cnt`` per key and ``window_start``, the start of a slice of ``step_ms``: each row was counted once, and
+    every window that contains the slice adds it up.
+    """
+    start = window_start("window_start", size_ms)
+    ends = F.sequence(F.col("window_start") + step_ms, start + size_ms, F.lit(step_ms))
+    return (slices.select(*keys, start.alias("_s"), F.explode(ends).alias("window_end"), "cnt")
+            .groupBy(*keys, F.col("_s").alias("window_start"), "window_end").agg(F.sum("cnt").alias("cnt")))
