@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.columns import window_start
 from eventlens.operators import joins
+from eventlens.session import new_work_dir
 from eventlens.sources.tables import read_table
 
 SIZE = 10_000
@@ -88,21 +89,41 @@ FROM k GROUP BY url
 STATUS_NAMES = {"matched": "matched", "right_missing": "provider_missing", "left_missing": "app_missing"}
 
 
-def payment_reconciliation(spark: SparkSession, root: str, wait_ms: int = WAIT) -> DataFrame:
-    """Every app payment and provider confirmation exactly once: matched pairs and unmatched events."""
-    app = read_table(spark, root, "app_payments").where(F.col("event_type") == F.lit("pay"))
-    provider = read_table(spark, root, "provider_payments")
-    rec = joins.reconcile(app, provider, "order_id", "ts", "seq", wait_ms)
+def _reconciled(app: DataFrame, provider: DataFrame, wait_ms: int) -> DataFrame:
+    rec = joins.reconcile(app.where(F.col("event_type") == "pay"), provider, "order_id", "ts", "seq", wait_ms)
     status = F.create_map(*[F.lit(x) for kv in STATUS_NAMES.items() for x in kv])[F.col("status")]
     return rec.select("order_id", status.alias("status"), F.col("left_seq").alias("app_seq"),
                       F.col("right_seq").alias("provider_seq"), "report_ts")
 
 
-def payment_reconciliation_outputs(spark: SparkSession, root: str, wait_ms: int = WAIT
-                                   ) -> tuple[DataFrame, DataFrame]:
-    """The matched pairs (main output) and every unmatched event (warning side output)."""
-    out = payment_reconciliation(spark, root, wait_ms)
-    return out.where(F.col("status") == "matched"), out.where(F.col("status") != "matched")
+def payment_reconciliation(spark: SparkSession, root: str, wait_ms: int = WAIT, out_dir: str | None = None) -> DataFrame:
+    """Every app payment and provider confirmation exactly once: matched pairs and unmatched events.
+
+    The result is worked out once. Matches go to ``out_dir/matched``, unmatched events to ``out_dir/warnings``, and both are
+    returned.
+    """
+    out_dir = out_dir or new_work_dir(spark, "reconciliation")
+    found = _reconciled(read_table(spark, root, "app_payments"), read_table(spark, root, "provider_payments"), wait_ms)
+    found.write.parquet(f"{out_dir}/all")
+    stored = spark.read.schema(found.schema).parquet(f"{out_dir}/all")
+    stored.where(F.col("status") == "matched").write.parquet(f"{out_dir}/matched")
+    stored.where(F.col("status") != "matched").write.parquet(f"{out_dir}/warnings")
+    return spark.read.schema(found.schema).parquet(f"{out_dir}/matched", f"{out_dir}/warnings")
+
+
+def provider_settlement_report(spark: SparkSession, root: str, wait_ms: int = WAIT) -> DataFrame:
+    """Per UTC day and payment platform: confirmations received, how many match a payment of the shop app, and by how many
+    milliseconds they follow it on average."""
+    app, provider = read_table(spark, root, "app_payments"), read_table(spark, root, "provider_payments")
+    matches = _reconciled(app, provider, wait_ms).where(F.col("status") == "matched").select("app_seq", "provider_seq")
+    paid = matches.join(app.select(F.col("seq").alias("app_seq"), F.col("ts").alias("app_ts")), "app_seq")
+    events = provider.join(paid.select(F.col("provider_seq").alias("seq"), "app_ts"), "seq", "left")
+    day = F.expr("date_from_unix_date(floor(ts / 86400000))").alias("day")
+    counts = events.groupBy(day, "platform").agg(
+        F.count(F.lit(1)).alias("received"), F.count("app_ts").alias("matched"),
+        F.avg(F.col("ts") - F.col("app_ts")).alias("avg_delay_ms"))
+    return counts.select("day", "platform", "received", "matched", (F.col("received") - F.col("matched")).alias("app_missing"),
+                         "avg_delay_ms")
 
 
 def funnel_conversion(spark: SparkSession, root: str, prefix: str = "/item", horizon_ms: int = HOUR) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.operators import patterns
+from eventlens.operators.scan import drop_key_columns, running, with_bucket
 from eventlens.session import new_work_dir
 from eventlens.sources.tables import read_table
 
@@ -141,3 +142,34 @@ UNPAID_ORDER_TIMEOUTS_SQL = _FIRST_PAY_SQL + """
 SELECT order_id, user_id, create_id, create_ts, create_ts + 900000 AS deadline FROM f
 WHERE nx.t IS NULL OR nx.t - create_ts >= 900000
 """
+
+
+def login_breach_suspects(spark: SparkSession, root: str, n: int = 3, within_ms: int = 10_000) -> DataFrame:
+    """Successful logins right after ``n`` or more failures, the last ``n`` of them quick: a sign of a guessed password.
+
+    Rows are numbered per account by a bucketed scan. A run of failures lies between two numbers, so its first row and the
+    ``n``-th row before the success are found by account and number, and a busy account stays spread over tasks.
+    """
+    order = ["ts", "login_id"]
+    rows = with_bucket(read_table(spark, root, "login_events"), "ts")
+    numbered = running(rows, ["user_id"], order, [("no", "count", F.lit(1))], keep_keys=True)
+    other = F.when(F.col("event_type") != "fail", F.col("no"))
+    known = drop_key_columns(running(numbered, ["user_id"], order, [("other", "max", other)], inclusive=False))
+    suspects = (known.select("*", (F.col("no") - 1 - F.coalesce("other", F.lit(0))).alias("failures"))
+                .where((F.col("event_type") == "success") & (F.col("failures") >= n)))
+    at = lambda name: known.select("user_id", F.col("no").alias(f"{name}_no"), F.col("ts").alias(name))
+    found = (suspects.withColumn("quick_no", F.col("no") - n).withColumn("first_fail_ts_no", F.col("no") - F.col("failures"))
+             .join(at("quick"), ["user_id", "quick_no"]).join(at("first_fail_ts"), ["user_id", "first_fail_ts_no"]))
+    return found.where(F.col("ts") - F.col("quick") < within_ms).select(
+        "login_id", "user_id", "ip", "ts", "failures", "first_fail_ts")
+
+
+LOGIN_BREACH_SUSPECTS_SQL = """
+WITH r AS (SELECT *, row_number() OVER w AS no, lag(ts, 3) OVER w AS third FROM login_events
+           WINDOW w AS (PARTITION BY user_id ORDER BY ts, login_id)),
+o AS (SELECT *, coalesce(max(CASE WHEN event_type <> 'fail' THEN no END) OVER (
+        PARTITION BY user_id ORDER BY no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS other FROM r)
+SELECT s.login_id, s.user_id, s.ip, s.ts, s.no - 1 - s.other AS failures, f.ts AS first_fail_ts
+FROM o s JOIN r f ON f.user_id = s.user_id AND f.no = s.other + 1
+WHERE s.event_type = 'success' AND s.no - 1 - s.other >= 3 AND s.ts - s.third < 10000
+"""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.columns import tokens
 from eventlens.operators.scan import running, with_bucket
+from eventlens.sources.lines import read_text
 from eventlens.sources.tables import read_table
 
 
@@ -33,6 +34,12 @@ def batch_word_count(spark: SparkSession, root: str) -> DataFrame:
     return word_occurrences(_lines(spark, root)).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
+def file_word_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Occurrences of every distinct word in a folder of plain text files."""
+    words = read_text(spark, folder).select(F.explode(tokens("line")).alias("word"))
+    return words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+
+
 _TOKENS_SQL = r"""
 WITH t AS (
   SELECT line_no, CASE WHEN line = '' THEN [''] WHEN rtrim(line, ' ') = '' THEN []::VARCHAR[]

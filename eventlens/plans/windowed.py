@@ -378,3 +378,23 @@ SELECT first_ts - (((first_ts % 86400000) + 86400000) % 86400000) AS day_start,
        max(last_ts - first_ts) AS max_length_ms
 FROM s GROUP BY 1
 """
+
+
+USER_WINDOW_CLICKS = """
+SELECT user_name, count(*) AS cnt, w.start AS w_start, w.end AS w_end
+FROM (SELECT user_name, window(timestamp_millis(ts), '10 seconds') AS w FROM clicks_by_window WHERE ts IS NOT NULL)
+GROUP BY user_name, w
+"""
+
+
+def user_window_clicks_sql(spark: SparkSession, root: str) -> DataFrame:
+    """Clicks per user in 10-second windows as a SQL query over the view ``clicks_by_window``, with timestamps as bounds."""
+    read_table(spark, root, "click_stream", ["user_name", "ts"]).createOrReplaceTempView("clicks_by_window")
+    return spark.sql(USER_WINDOW_CLICKS)
+
+
+USER_WINDOW_CLICKS_SQL_SQL = """
+SELECT user_name, count(*) AS cnt, make_timestamptz((ts - ((ts % 10000) + 10000) % 10000) * 1000) AS w_start,
+       make_timestamptz((ts - ((ts % 10000) + 10000) % 10000 + 10000) * 1000) AS w_end
+FROM click_stream WHERE ts IS NOT NULL GROUP BY 1, 3, 4
+"""

@@ -52,9 +52,12 @@ def csv_clicks(df: DataFrame, line: str = "line") -> DataFrame:
 
 
 def read_text(spark, path: str, stream: bool = False) -> DataFrame:
-    """Lines of text files as rows of one string column ``line`` (a batch table or a stream of new files)."""
-    reader = spark.readStream if stream else spark.read
-    return reader.text(path).withColumnRenamed("value", "line")
+    """Lines of text files as rows of one string column ``line`` (a batch table or a stream of new files).
+
+    A line ends at a newline only; one carriage return right before it belongs to the line end, any other is text.
+    """
+    reader = (spark.readStream if stream else spark.read).option("lineSep", "\n")
+    return reader.text(path).select(F.regexp_replace("value", "\r\\z", "").alias("line"))
 
 
 def read_click_csv(spark, path: str, stream: bool = False) -> DataFrame:
@@ -75,3 +78,17 @@ def topic_csv_table(messages: DataFrame, schema: str = CLICK_CSV_SCHEMA) -> Data
     if "ts" in parsed.columns:
         parsed = parsed.withColumn("ts", parse_long(F.trim(F.col("ts"))))
     return parsed
+
+
+def topic_click_table(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Messages whose values are CSV click records: (typed rows ``user_name``, ``url``, ``ts``; messages that do not fit).
+
+    Every comma separates fields and no field is quoted. Text keeps its spaces, an empty field is empty text, and one
+    trailing carriage return is not part of a record. A record has exactly three fields, the third a signed 64-bit integer.
+    """
+    record = F.regexp_replace(F.col("value").cast("string"), "\r\\z", "")
+    parsed = messages.withColumn("_f", F.split(record, ",", -1)).withColumn(
+        "_ts", F.when(F.size("_f") == 3, parse_long(F.trim(F.get("_f", F.lit(2))))))
+    rows = parsed.where(F.col("_ts").isNotNull()).select(
+        F.get("_f", F.lit(0)).alias("user_name"), F.get("_f", F.lit(1)).alias("url"), F.col("_ts").alias("ts"))
+    return rows, parsed.where(F.col("_ts").isNull()).select(*messages.columns)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventlens.functions.columns import csv_record, render_event
-from eventlens.sources.lines import parse_click_lines
+from eventlens.sources.lines import parse_click_lines, topic_click_table
 from eventlens.sources.sinks import Topic, publish_batch, read_topic, write_rolling_text
 from eventlens.sources.tables import SCHEMAS
 
@@ -78,14 +78,33 @@ def start_relay(messages: DataFrame, target: Topic, dead_letter: Topic, checkpoi
     return _trigger(writer, trigger).start()
 
 
+def start_topic_table(messages: DataFrame, output: str, dead_letter: Topic, checkpoint: str,
+                      trigger: str | None = None) -> StreamingQuery:
+    """Keep a topic of CSV click records as a typed table in ``output/batch=<id>``; other messages go to ``dead_letter``."""
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            rows, dead = topic_click_table(batch.select("key", "value"))
+            rows.write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
+            publish_batch(dead, dead_letter, batch_id)
+        finally:
+            batch.unpersist()
+
+    return _trigger(messages.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint), trigger).start()
+
+
 # ----------------------------------------------------------------------------------------------- upsert
 
 
 def count_upserts(clicks: DataFrame, key: str = "user_name") -> DataFrame:
-    """Running count per key as upsert messages: CSV key ``user``, CSV value ``user,count``."""
+    """Running count per key as upsert messages: CSV key ``user``, CSV value ``user,count``.
+
+    A null user is empty text and an empty user two double quotes, so that each has a key of its own.
+    """
     counts = clicks.groupBy(key).agg(F.count(F.lit(1)).alias("cnt"))
-    return counts.select(csv_record(key).cast("binary").alias("key"),
-                         csv_record(key, "cnt").cast("binary").alias("value"))
+    name = F.when(F.col(key) == "", '""').otherwise(csv_record(key))
+    return counts.select(name.cast("binary").alias("key"), F.concat_ws(",", name, "cnt").cast("binary").alias("value"))
 
 
 def start_upsert(clicks: DataFrame, topic: Topic, checkpoint: str, key: str = "user_name",
