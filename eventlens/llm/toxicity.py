@@ -19,7 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from eventlens.llm.frames import batch, broadcast_bytes, crc32_remainder, documents, one_core_products, packed, staged
+from eventlens.llm.frames import (
+    batch, broadcast_bytes, broadcast_value, crc32_remainder, documents, one_core_products, packed, staged,
+)
 from eventlens.llm.words import Texts, letter_words, lower_ascii, mix, ranges, span_hashes, text_pieces
 
 PREFIXES = (3, 4, 5, 6)
@@ -304,12 +306,15 @@ def train(labelled: DataFrame, *, k: int = 15) -> ToxicityModel:
     # Five average examples are added to each term, so that a single one says little.
     share = (bad + 5 * toxic / n) / (held + 5)
     lean = np.maximum(0, np.log(share / (1 - share) * (n - toxic) / toxic))
-    vocabulary = Vocabulary(counted["term"].to_numpy().view(np.uint64), (np.log((n + 1) / (held + 1)) + 1) * (1 + lean) ** 2)
+    terms, spark = len(counted), labelled.sparkSession
+    vocabulary = broadcast_value(spark, Vocabulary(
+        counted["term"].to_numpy().view(np.uint64), (np.log((n + 1) / (held + 1)) + 1) * (1 + lean) ** 2))
+    del counted, held, bad, share, lean
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             for texts in text_pieces(rows.column(1)):
-                owner, term, weight = vocabulary.vectors(texts)
+                owner, term, weight = vocabulary().vectors(texts)
                 cuts = np.searchsorted(owner, np.arange(texts.count + 1)).astype(np.int32)
                 part = rows.slice(texts.first, texts.count)
                 yield batch(["id", "label", "term", "weight"], [
@@ -321,7 +326,7 @@ def train(labelled: DataFrame, *, k: int = 15) -> ToxicityModel:
         term, weight = (rows[c].combine_chunks() for c in ("term", "weight"))
         owner = np.repeat(np.arange(len(rows), dtype=np.int32), np.diff(term.offsets.to_numpy()))
         # Multiples of 1 / GRID keep their value in 16 bits.
-        data = ExampleIndex(len(vocabulary.terms), owner, term.flatten().to_numpy(), weight.flatten().to_numpy().astype(np.float16),
+        data = ExampleIndex(terms, owner, term.flatten().to_numpy(), weight.flatten().to_numpy().astype(np.float16),
                             rows["label"].to_numpy(), np.array(rows["id"].to_pylist(), dtype=object)).packed()
         for at in range(0, len(data), PIECE):
             yield batch(["at", "piece"], [[at], [data[at:at + PIECE]]])
@@ -330,9 +335,8 @@ def train(labelled: DataFrame, *, k: int = 15) -> ToxicityModel:
     rows = labelled.mapInArrow(vectors, f"id {labelled.schema['id'].dataType.simpleString()}, label int, "
                                         "term array<int>, weight array<float>")
     built = rows.repartition(1).sortWithinPartitions("id").mapInArrow(build, "at long, piece binary")
-    index = broadcast_bytes(labelled.sparkSession, [piece for _, piece in sorted(built.toLocalIterator())],
-                            ExampleIndex.unpacked)
-    model = ToxicityModel(lambda: (vocabulary, index()), k, toxic / n, np.empty(0), np.empty(0))
+    index = broadcast_bytes(spark, [piece for _, piece in sorted(built.toLocalIterator())], ExampleIndex.unpacked)
+    model = ToxicityModel(lambda: (vocabulary(), index()), k, toxic / n, np.empty(0), np.empty(0))
 
     def leave_one_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
