@@ -20,6 +20,11 @@ from eventlens.llm.words import Texts, letter_words, lower_ascii, ranges, span_h
 BLOCK_BYTES = 4 << 20
 #: Benchmark text is read and sent to the tasks in slices of about this size.
 SLICE_BYTES = 32 << 20
+#: How many places a word may stand from where a phrase has it and still count as near.
+SLACK = 2
+#: Unused positions between documents. Two neighbouring words of a phrase may each move towards the other document, so the
+#: gap is wider than both moves together.
+GAP = 2 * SLACK + 1
 
 
 def _terms(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -44,14 +49,14 @@ def build_index(rows: DataFrame) -> DataFrame:
     """Store an index over the columns ``row`` (any struct that names a document) and ``text``.
 
     Each stored line is a block: the rows and word counts of its documents, its terms in ascending order, how often
-    each occurs, and their packed positions. An unused position parts neighbouring documents, so that no phrase runs
-    across. Null texts have no words.
+    each occurs, and their packed positions. ``GAP`` unused positions part neighbouring documents, so that no phrase runs
+    across, not even a near one. Null texts have no words.
     """
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in batches:
             for texts in text_pieces(part.column(1), BLOCK_BYTES):
                 terms, counts = _terms(texts)
-                positions = np.arange(len(terms)) + np.repeat(np.arange(texts.count), counts)
+                positions = np.arange(len(terms)) + np.repeat(np.arange(texts.count) * GAP, counts)
                 order = np.argsort(terms, kind="stable")
                 terms = terms[order]
                 first = np.flatnonzero(np.diff(terms, prepend=~terms[:1]))
@@ -140,12 +145,16 @@ def load_phrases(benchmark: DataFrame, size: int, *, id_column: str = "item_id",
     return sent
 
 
-def find_phrases(index: DataFrame, phrases: list, *, slack: int = 2) -> DataFrame:
+def find_phrases(index: DataFrame, phrases: list, *, slack: int = SLACK) -> DataFrame:
     """For each indexed document: row, n_words, spans, items and near_items.
 
     ``spans`` are the merged word ranges (start, end exclusive) that benchmark windows cover, ``items`` the ids of
-    the items with an exact window, ``near_items`` those with a window whose words stand within ``slack`` places.
+    the items with an exact window, ``near_items`` those with a window whose words stand within ``slack`` places,
+    at most ``SLACK``.
     """
+    if not 0 <= slack <= SLACK:
+        raise ValueError(f"slack must lie between 0 and {SLACK}, the width that documents are parted for")
+
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in batches:
             for i in range(part.num_rows):
@@ -153,15 +162,16 @@ def find_phrases(index: DataFrame, phrases: list, *, slack: int = 2) -> DataFram
                 counts = counts.to_numpy().astype(np.int64)
                 block = Block(terms.to_numpy().view(np.uint64), sizes.to_numpy().astype(np.int64),
                               part.column(4)[i].as_py())
-                first = np.cumsum(counts + 1) - counts - 1
-                edge = np.zeros(int((counts + 1).sum()) + 1, np.int64)
+                first = np.cumsum(counts + GAP) - counts - GAP
+                edge = np.zeros(int((counts + GAP).sum()) + 1, np.int64)
                 exact: list[set] = [set() for _ in counts]
                 near: list[set] = [set() for _ in counts]
                 for get in phrases if len(block.terms) else ():
                     wanted = get()
                     for found, distance in ((exact, 0), (near, slack)):
                         for w, starts in block.find(wanted, distance):
-                            docs = np.searchsorted(first, np.maximum(starts, 0), "right") - 1
+                            # A near phrase whose first words moved back may begin before its document does.
+                            docs = np.searchsorted(first, starts + distance, "right") - 1
                             for d in np.unique(docs):
                                 found[d].add(wanted.items[wanted.owners[w]])
                             if not distance:
