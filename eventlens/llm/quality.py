@@ -1,18 +1,25 @@
 """Quality rules whose thresholds follow each language and source.
 
 Measures of every document (symbols, repeated lines and passages, word length, capitals) go into mergeable quantile
-sketches per language and source. Fences far outside the middle half of a group replace fixed cutoffs; a small group
-borrows the merged sketches of its language. The fences are joined back to the documents and filter them.
+sketches per language and source. A sketch counts values in bins of equal relative width. Counts add up to the same sums
+in any order, so a text gets the same verdict in every run. Fences far outside the middle half of a group replace fixed
+cutoffs; the smaller a group, the more it borrows from the merged sketches of its language. The fences are joined back to
+the documents and filter them.
+
+Null languages and sources are groups like any other. Repeated rows count, and are judged, each for themselves; a value on a
+fence passes.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from eventlens.llm.frames import batch, documents, staged
 from eventlens.llm.words import Texts, space_words, span_hashes, text_pieces, window_hashes
@@ -28,7 +35,12 @@ MEASURES = {
 }
 #: A fence lies this many times the middle half's width beyond it.
 REACH = 6.0
+#: A group of fewer texts takes its quartiles from its language in proportion to what it lacks.
 SMALL_GROUP = 50
+#: Each bin of a sketch ends at this multiple of its beginning, so a quantile is off by a hundredth of itself at most.
+STEP = 1.02
+#: The bin of zero.
+ZERO = -(1 << 20)
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_capitals")
 
 
@@ -97,20 +109,41 @@ def _share(name: str) -> Column:
     return F.coalesce(F.try_divide(F.col(part), F.col(whole)), F.lit(0.0)).cast("double")
 
 
+def sketches(counts: DataFrame) -> DataFrame:
+    """For each lang, source and measure (by number): how many texts ``n`` have a value in each ``bin``."""
+    values = counts.where("n_words > 0").select("lang", "source", F.posexplode(F.array(*map(_share, MEASURES))).alias("measure", "value"))
+    place = F.ceil(F.log("value") / math.log(STEP)).cast("int")
+    return values.groupBy("lang", "source", "measure", F.when(F.col("value") > 0, place).otherwise(ZERO).alias("bin")).agg(
+        F.count("*").alias("n"))
+
+
+def quartiles(sketch: DataFrame, *keys: str) -> DataFrame:
+    """The number of texts ``size`` and their quartiles ``low``, ``middle`` and ``high`` for each of the keys and measure."""
+    group = Window.partitionBy(*keys, "measure")
+    value = F.when(F.col("bin") == ZERO, 0.0).otherwise(F.pow(F.lit(STEP), F.col("bin")) * (2 / (1 + STEP)))
+    counted = sketch.select(*keys, "measure", value.alias("value"), F.sum("n").over(group).alias("size"),
+                            F.sum("n").over(group.orderBy("bin")).alias("up_to"))
+    return counted.groupBy(*keys, "measure").agg(F.max("size").alias("size"), *(
+        F.min(F.when(F.col("up_to") >= q * F.col("size"), F.col("value"))).alias(name)
+        for name, q in (("low", 0.25), ("middle", 0.5), ("high", 0.75))))
+
+
 def fences(counts: DataFrame) -> DataFrame:
     """For each (lang, source): an array per measure with its lowest and highest accepted value."""
-    sketches = counts.where("n_words > 0").groupBy("lang", "source").agg(
-        F.count("*").alias("n"), *(F.kll_sketch_agg_double(_share(m)).alias(m) for m in MEASURES))
-    sketches = staged(sketches, "sketches")
-    language = sketches.groupBy("lang").agg(*(F.kll_merge_agg_double(m).alias(f"all_{m}") for m in MEASURES))
-    joined = sketches.join(language, sketches["lang"].eqNullSafe(language["lang"])).drop(language["lang"])
+    sketch = staged(sketches(counts), "sketches")
+    merged = sketch.groupBy("lang", "measure", "bin").agg(F.sum("n").alias("n"))
+    own, language = quartiles(sketch, "lang", "source").alias("own"), quartiles(merged, "lang").alias("language")
+    joined = own.join(language, F.col("own.lang").eqNullSafe(F.col("language.lang"))
+                      & (F.col("own.measure") == F.col("language.measure")))
+    part = F.least(F.col("own.size") / SMALL_GROUP, F.lit(1.0))
+    limits = joined.select("own.lang", "own.source", "own.measure", *(
+        (part * F.col(f"own.{q}") + (1 - part) * F.col(f"language.{q}")).alias(q) for q in ("low", "middle", "high")))
     out = []
-    for m, (_, _, least) in MEASURES.items():
-        sketch = F.when(F.col("n") >= SMALL_GROUP, F.col(m)).otherwise(F.col(f"all_{m}"))
-        low, middle, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.5, 0.75))
-        reach = F.greatest((high - low) * REACH, F.lit(least))
-        out.append(F.array(middle - reach if m == "word_length" else F.lit(float("-inf")), middle + reach).alias(f"fence_{m}"))
-    return joined.select("lang", "source", *out)
+    for i, (m, (_, _, least)) in enumerate(MEASURES.items()):
+        reach = F.greatest((F.col("high") - F.col("low")) * REACH, F.lit(least))
+        lowest = F.col("middle") - reach if m == "word_length" else F.lit(float("-inf"))
+        out.append(F.max(F.when(F.col("measure") == i, F.array(lowest, F.col("middle") + reach))).alias(f"fence_{m}"))
+    return limits.groupBy("lang", "source").agg(*out)
 
 
 def judged(counts: DataFrame) -> DataFrame:
