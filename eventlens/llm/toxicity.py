@@ -12,6 +12,7 @@ from __future__ import annotations
 import pickle
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from eventlens.llm.frames import (
-    batch, broadcast_bytes, broadcast_value, crc32_remainder, documents, one_core_products, packed, staged,
+    batch, broadcast_bytes, crc32_remainder, documents, one_core_products, packed, staged,
 )
 from eventlens.llm.words import Texts, letter_words, lower_ascii, mix, ranges, span_hashes, text_pieces
 
@@ -31,7 +32,7 @@ GRID = 2048
 FIRST_BLOCKS = 1
 #: So many texts are compared with a block at once.
 CHUNK = 256
-#: The example index travels in pieces of this many bytes.
+#: The vocabulary and the example index travel in pieces of this many bytes.
 PIECE = 8 << 20
 
 
@@ -66,6 +67,14 @@ class Vocabulary:
         self.shift = np.uint64(64 - max(1, len(self.terms)).bit_length())
         self.first = np.searchsorted(self.terms, np.arange(1 << int(64 - self.shift), dtype=np.uint64) << self.shift)
 
+    def packed(self) -> bytes:
+        return self.terms.astype(np.uint64).tobytes() + self.weights.astype(np.float64).tobytes()
+
+    @classmethod
+    def unpacked(cls, data: bytes) -> Vocabulary:
+        half = len(data) // 16
+        return cls(np.frombuffer(data, np.uint64, half), np.frombuffer(data, np.float64, half, half * 8))
+
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """The number of the first term that is not below each hash, as ``np.searchsorted`` finds it."""
         at = self.first[hashes >> self.shift]
@@ -276,12 +285,18 @@ def rising_means(raw: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.nd
     return array[:, 0] / array[:, 2], array[:, 1] / array[:, 2]
 
 
+def _pieces(data: bytes) -> Iterator[pa.RecordBatch]:
+    for at in range(0, len(data), PIECE):
+        yield batch(["at", "piece"], [[at], [data[at:at + PIECE]]])
+
+
 def train(labelled: DataFrame, *, k: int = 15) -> ToxicityModel:
     """Learn from the columns id, text and label (0 or 1) of a bounded frame; see ``sample_labelled``.
 
     The vocabulary is every term of the frame, counted by Spark. A term weighs its inverse document frequency, times
-    (1 + lean) squared: lean is the log odds of label 1 among the examples with the term, where above the average. The
-    driver receives the vocabulary and the packed index.
+    (1 + lean) squared: lean is the log odds of label 1 among the examples with the term, where above the average. One
+    task each builds the vocabulary and the index, which the bound on the examples bounds too; the driver only passes on
+    their bytes.
     """
     def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
@@ -301,15 +316,21 @@ def train(labelled: DataFrame, *, k: int = 15) -> ToxicityModel:
         return ToxicityModel(None, k, toxic / n if n else 0.0, np.empty(0), np.empty(0))
     seen = labelled.mapInArrow(count_terms, "term long, n long, toxic long").groupBy("term").agg(
         F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
-    counted = seen.toPandas().sort_values("term", key=lambda x: x.to_numpy().view(np.uint64))
-    held, bad = (counted[c].to_numpy() for c in ("n", "toxic"))
-    # Five average examples are added to each term, so that a single one says little.
-    share = (bad + 5 * toxic / n) / (held + 5)
-    lean = np.maximum(0, np.log(share / (1 - share) * (n - toxic) / toxic))
-    terms, spark = len(counted), labelled.sparkSession
-    vocabulary = broadcast_value(spark, Vocabulary(
-        counted["term"].to_numpy().view(np.uint64), (np.log((n + 1) / (held + 1)) + 1) * (1 + lean) ** 2))
-    del counted, held, bad, share, lean
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        columns = [np.stack([c.to_numpy() for c in rows.columns]) for rows in batches]
+        term, held, bad = np.concatenate([np.empty((3, 0), np.int64), *columns], axis=1)
+        # Five average examples are added to each term, so that a single one says little.
+        share = (bad + 5 * toxic / n) / (held + 5)
+        lean = np.maximum(0, np.log(share / (1 - share) * (n - toxic) / toxic))
+        order = np.argsort(term.view(np.uint64))
+        weights = (np.log((n + 1) / (held + 1)) + 1) * (1 + lean) ** 2
+        yield from _pieces(Vocabulary(term.view(np.uint64)[order], weights[order]).packed())
+
+    def sent(built: DataFrame, read: Callable[[bytes], Any]) -> Callable[[], Any]:
+        return broadcast_bytes(labelled.sparkSession, [piece for _, piece in sorted(built.toLocalIterator())], read)
+
+    vocabulary = sent(seen.repartition(1).mapInArrow(weigh, "at long, piece binary"), Vocabulary.unpacked)
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
@@ -326,16 +347,14 @@ def train(labelled: DataFrame, *, k: int = 15) -> ToxicityModel:
         term, weight = (rows[c].combine_chunks() for c in ("term", "weight"))
         owner = np.repeat(np.arange(len(rows), dtype=np.int32), np.diff(term.offsets.to_numpy()))
         # Multiples of 1 / GRID keep their value in 16 bits.
-        data = ExampleIndex(terms, owner, term.flatten().to_numpy(), weight.flatten().to_numpy().astype(np.float16),
+        data = ExampleIndex(len(vocabulary().terms), owner, term.flatten().to_numpy(), weight.flatten().to_numpy().astype(np.float16),
                             rows["label"].to_numpy(), np.array(rows["id"].to_pylist(), dtype=object)).packed()
-        for at in range(0, len(data), PIECE):
-            yield batch(["at", "piece"], [[at], [data[at:at + PIECE]]])
+        yield from _pieces(data)
 
-    # The examples are bounded in number and size, so one task builds the index; the driver only passes on its bytes.
     rows = labelled.mapInArrow(vectors, f"id {labelled.schema['id'].dataType.simpleString()}, label int, "
                                         "term array<int>, weight array<float>")
     built = rows.repartition(1).sortWithinPartitions("id").mapInArrow(build, "at long, piece binary")
-    index = broadcast_bytes(spark, [piece for _, piece in sorted(built.toLocalIterator())], ExampleIndex.unpacked)
+    index = sent(built, ExampleIndex.unpacked)
     model = ToxicityModel(lambda: (vocabulary(), index()), k, toxic / n, np.empty(0), np.empty(0))
 
     def leave_one_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
