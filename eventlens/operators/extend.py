@@ -45,6 +45,12 @@ def windowed_aggregate(df: DataFrame, keys: Sequence[str], ts: str, size_ms: int
     one accumulator per task, not its rows.
     ``result_schema`` lists the columns ``result`` returns; keys, ``window_start`` and ``window_end`` are added.
     """
+    return merge_accumulators(accumulators(df, keys, ts, size_ms, agg, columns), keys, size_ms, agg, result_schema)
+
+
+def accumulators(df: DataFrame, keys: Sequence[str], ts: str, size_ms: int, agg: IncrementalAggregate,
+                 columns: Sequence[str]) -> DataFrame:
+    """The first phase: keys, ``window_start`` and the pickled accumulator ``_acc`` of each task's rows."""
     staged = df.where(F.col(ts).isNotNull()).withColumn("window_start", window_start(ts, size_ms))
     group = [*keys, "window_start"]
     slim = staged.select(*group, *[c for c in columns if c not in group])
@@ -63,6 +69,14 @@ def windowed_aggregate(df: DataFrame, keys: Sequence[str], ts: str, size_ms: int
             out["_acc"] = [pickle.dumps(a) for a in accs.values()]
             yield pd.DataFrame(out)
 
+    return slim.mapInPandas(partials, partial_schema)
+
+
+def merge_accumulators(parts: DataFrame, keys: Sequence[str], size_ms: int, agg: IncrementalAggregate,
+                       result_schema: str) -> DataFrame:
+    """The second phase: one result per key and window from all of its accumulators."""
+    group = [*keys, "window_start"]
+
     def finish(cols: dict) -> list[tuple]:
         blobs = cols["_acc"]
         acc = pickle.loads(blobs[0])
@@ -70,8 +84,8 @@ def windowed_aggregate(df: DataFrame, keys: Sequence[str], ts: str, size_ms: int
             acc = agg.merge(acc, pickle.loads(blob))
         return [(*[cols[c][0] for c in group], *agg.result(acc).values())]
 
-    key_ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in key_fields)
-    out = map_groups(slim.mapInPandas(partials, partial_schema), group, [], finish, f"{key_ddl}, {result_schema}",
+    key_ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in (parts.schema[c] for c in group))
+    out = map_groups(parts.select(*group, "_acc"), group, [], finish, f"{key_ddl}, {result_schema}",
                      arrays=True)
     return out.withColumn("window_end", F.col("window_start") + F.lit(size_ms))
 

@@ -40,6 +40,22 @@ class ViewsAndVisitors:
         return {"pv": acc[0], "uv": len(acc[1])}
 
 
+class MeanTime:
+    """Accumulator of (sum of times, rows); the mean is rounded down."""
+
+    def create(self) -> tuple[int, int]:
+        return 0, 0
+
+    def add(self, acc: tuple[int, int], row: dict) -> tuple[int, int]:
+        return acc[0] + int(row["ts"]), acc[1] + 1
+
+    def merge(self, a: tuple[int, int], b: tuple[int, int]) -> tuple[int, int]:
+        return a[0] + b[0], a[1] + b[1]
+
+    def result(self, acc: tuple[int, int]) -> dict:
+        return {"avg_ts": acc[0] // acc[1]}
+
+
 def custom_aggregate(spark: SparkSession, root: str, size_ms: int = SIZE) -> DataFrame:
     """Views and distinct visitors per URL and window, computed by the user accumulator above."""
     clicks = read_table(spark, root, "click_stream", ["user_name", "url", "ts"])

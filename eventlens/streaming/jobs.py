@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from eventlens.operators import extend
 from eventlens.functions.columns import csv_record, render_event
 from eventlens.sources.lines import parse_click_lines, topic_click_table
 from eventlens.sources.sinks import Topic, publish_batch, read_topic, write_rolling_text
@@ -267,3 +268,22 @@ def read_keyed_aggregates(spark: SparkSession, output: str, keys: Sequence[str])
     values = [c for c in raw.columns if c not in (*keys, "batch")]
     latest = raw.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("_v"))
     return latest.select(*keys, "_v.*")
+
+
+def start_windowed_aggregate(stream: DataFrame, keys: Sequence[str], ts: str, size_ms: int, agg: extend.IncrementalAggregate,
+                             columns: Sequence[str], output: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
+    """A user aggregate per key and tumbling window on a stream, rows of any lateness included.
+
+    Each micro-batch adds its accumulators in ``output/batch=<id>``; one that runs again replaces its own.
+    """
+    def each(batch: DataFrame, batch_id: int) -> None:
+        parts = extend.accumulators(batch, keys, ts, size_ms, agg, columns)
+        parts.write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
+
+    return _trigger(stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint), trigger).start()
+
+
+def read_windowed_aggregate(spark: SparkSession, output: str, keys: Sequence[str], size_ms: int,
+                            agg: extend.IncrementalAggregate, result_schema: str) -> DataFrame:
+    """The results as they stand, merged from what :func:`start_windowed_aggregate` has written."""
+    return extend.merge_accumulators(spark.read.parquet(output), keys, size_ms, agg, result_schema)

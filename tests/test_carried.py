@@ -7,7 +7,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from eventlens.operators.extend import windowed_aggregate
 from eventlens.operators.running import changelog, leader
+from eventlens.plans.extend import ViewsAndVisitors
 from eventlens.sources.tables import CLICK_STREAM
 from eventlens.streaming import carried, jobs
 
@@ -88,3 +90,15 @@ def test_trails_grow_by_pieces(spark, clicks, tmp_path):
     got = carried.read_trails(spark, f"{out}/out", "user_name", "ts").collect()
     assert {r.user_name: (r.trail.split(" - "), r.ts, r.cnt) for r in got} == want
     assert spark.read.parquet(f"{out}/out").groupBy("batch").count().count() == BATCHES
+
+
+def test_user_aggregates_merge_across_batches(spark, clicks, tmp_path):
+    out, agg = str(tmp_path), ViewsAndVisitors()
+    _arrive(spark, clicks, out, lambda s: jobs.start_windowed_aggregate(
+        s, ["url"], "ts", 10_000, agg, ["user_name"], f"{out}/out", f"{out}/ck"))
+    got = jobs.read_windowed_aggregate(spark, f"{out}/out", ["url"], 10_000, agg, "pv bigint, uv bigint")
+    want = Counter((r.url, r.ts // 10_000 * 10_000) for r in clicks.collect() if r.ts is not None)
+    assert {(r.url, r.window_start): r.pv for r in got.collect()} == want
+    whole = windowed_aggregate(clicks, ["url"], "ts", 10_000, agg, ["user_name"], "pv bigint, uv bigint")
+    columns = ["url", "window_start", "window_end", "pv", "uv"]
+    assert _rows(got, *columns) == _rows(whole, *columns)
