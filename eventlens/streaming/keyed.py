@@ -8,12 +8,15 @@ checkpoints the state, so a job survives a restart.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections import Counter
+from collections.abc import Mapping, Sequence
+from copy import copy
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor
+
+from eventlens.streaming.ordered import OrderedBuffer
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -37,73 +40,42 @@ def tagged_union(inputs: Mapping[str, DataFrame], tag: str = "source") -> DataFr
 
 def keyed_process(stream: DataFrame, keys: Sequence[str], processor: StatefulProcessor, output_schema: str,
                   time_mode: str = "EventTime", event_time: str | None = None, delay: str = "0 seconds",
-                  output_mode: str = "append") -> DataFrame:
+                  output_mode: str = "append", shards: int = 1_024) -> DataFrame:
     """Run ``processor`` per key over ``stream``.
 
     With ``time_mode="EventTime"`` the stream gets a watermark on ``event_time`` with ``delay``; rows behind the
     watermark are dropped before user code, and event-time timers fire once the watermark passes them. With
     ``"ProcessingTime"`` timers follow the wall clock.
+
+    An :class:`~eventlens.streaming.ordered.OrderedBuffer` keeps the state of many keys together. For it the keys are
+    dealt into ``shards``, a number that has to stay the same for as long as a checkpoint is used.
     """
     if time_mode == "EventTime":
         if event_time is None:
             raise ValueError("an event-time keyed process needs an event_time column")
         stream = stream.withWatermark(event_time, delay)
+    if isinstance(processor, OrderedBuffer):
+        processor = copy(processor)
+        processor.keys = list(keys)
+        stream, keys = stream.withColumn("_shard", F.pmod(F.xxhash64(*keys), F.lit(shards)).cast("int")), ["_shard"]
     return stream.groupBy(*keys).transformWithStateInPandas(processor, output_schema, output_mode, time_mode)
 
 
-class FollowUpTimers(StatefulProcessor):
+class FollowUpTimers(OrderedBuffer):
     """For every row, a follow-up ``delay_ms`` after its time; one per key and firing time, with the number
     of rows that asked for it.
 
-    Each micro-batch's requests are counted in pandas and appended to list state in one call, and the key keeps
-    one timer, at its earliest pending follow-up. When it fires, every follow-up the watermark has passed is
-    emitted (no later row can still ask for one: it would be behind the watermark) and the timer moves to the
-    next pending one, so state round trips grow with keys and batches, not with rows.
+    A row waits in the buffer until the watermark passes its follow-up; no later row can then ask for the same one.
     """
 
     def __init__(self, key: str, ts: str, delay_ms: int) -> None:
-        self.key_name, self.ts, self.delay_ms = key, ts, delay_ms
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.pending = handle.getListState("pending", "fire_ts long, n long")
-        self.armed = handle.getValueState("armed", "fire_ts long")
-
-    def _arm(self, fire: int) -> None:
-        current = self.armed.get()[0] if self.armed.exists() else None
-        if current is None or fire < current:
-            self.handle.registerTimer(fire)
-            self.armed.update((fire,))
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        times = pd.concat([pdf[self.ts] for pdf in rows], ignore_index=True).dropna().astype("int64")
-        if len(times):
-            counts = (times + self.delay_ms).value_counts()
-            self.pending.appendList([(int(f), int(n)) for f, n in counts.items()])
-            self._arm(int(counts.index.min()))
-        return iter([])
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        limit = max(timerValues.getCurrentWatermarkInMs(), expiredTimerInfo.getExpiryTimeInMs())
-        items = [(int(f), int(n)) for f, n in self.pending.get()] if self.pending.exists() else []
-        ready: dict[int, int] = {}
-        rest = []
-        for f, n in items:
-            if f <= limit:
-                ready[f] = ready.get(f, 0) + n
-            else:
-                rest.append((f, n))
-        self.armed.clear()
-        if rest:
-            self.pending.put(rest)
-            self._arm(min(f for f, _ in rest))
-        else:
-            self.pending.clear()
-        if ready:
-            fires = sorted(ready)
-            yield pd.DataFrame({self.key_name: pd.Series([key[0]] * len(fires), dtype=object),
-                                "fire_ts": pd.Series(fires, dtype=object),
-                                "requests": pd.Series([ready[f] for f in fires], dtype=object)})
-
-    def close(self) -> None:
-        pass
+        super().__init__(ts, ts, [])
+        self.delay_ms = delay_ms
+        self.output_columns = (key, "fire_ts", "requests")
+
+    def _sorted_rows(self, frames):
+        timed = [pdf.dropna(subset=[self.ts]) for pdf in frames]
+        return [(t + self.delay_ms, t, key) for t, _, key in super()._sorted_rows(timed)]
+
+    def release(self, key, state, rows):
+        return state, [(key[0], fire, n) for fire, n in Counter(r[self.ts] + self.delay_ms for r in rows).items()]

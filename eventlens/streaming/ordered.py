@@ -1,27 +1,39 @@
 """Event-time order on a stream: a keyed process that releases each key's rows in (time, tie) order.
 
 Spark hands a keyed processor its rows in arrival order, in micro-batches. Patterns defined on event-time order
-(adjacent failed logins, the first payment after an order) need the rows sorted. :class:`OrderedBuffer` keeps a
-key's rows in list state and one event-time timer, at its earliest waiting row or deadline. When the watermark
-passes it, the buffered rows up to the watermark are released in (time, tie) order to ``release`` (a subclass hook),
-``expire`` lets the subclass close deadlines the watermark has passed, and the timer moves on. The subclass keeps its
-own small state (a picklable value) between releases.
+(adjacent failed logins, the first payment after an order) need the rows sorted. :class:`OrderedBuffer` keeps waiting
+rows in state. When the watermark passes them, each key's rows are released in (time, tie) order to ``release`` (a
+subclass hook), and ``expire`` lets the subclass close deadlines that the watermark has passed. The subclass keeps a small
+state of its own (a picklable value) per key between releases.
+
+A call to the state store costs far more than a row, so keys share their calls: Spark groups the rows by shards of keys
+(see :func:`eventlens.streaming.keyed.keyed_process`), and the buffer keeps one timer per shard and stores its rows in
+sorted blocks. Releasing merges the blocks and holds only a few of them at a time, however many rows a key has.
 """
 
 from __future__ import annotations
 
+import heapq
 import pickle
+from bisect import bisect_right
 from collections import deque
 from collections.abc import Iterator, Sequence
+from itertools import chain
+from operator import itemgetter
 
 import pandas as pd
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
+#: Rows sorted together as they arrive, rows stored as one value, and rows released together.
+RUN_ROWS, BLOCK_ROWS, RELEASE_ROWS = 50_000, 2_000, 20_000
+
 
 class OrderedBuffer(StatefulProcessor):
     """Base processor: buffer rows, release them in (``ts``, ``tie``) order as the watermark passes them."""
 
     output_columns: Sequence[str] = ()
+    #: The key columns; set by ``keyed_process``.
+    keys: Sequence[str] = ()
 
     def __init__(self, ts: str, tie: str, fields: Sequence[str]) -> None:
         self.ts, self.tie, self.fields = ts, tie, list(fields)
@@ -45,62 +57,106 @@ class OrderedBuffer(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.buffer = handle.getListState("buffer", "ts long, tie long, row binary")
-        self.state = handle.getValueState("state", "blob binary")
-        self.armed = handle.getValueState("armed", "at long")
+        self.blocks = handle.getMapState("blocks", "number long", "rows binary")
+        # Sorted runs of blocks, each block with its first time and number; the next number; when the timer fires.
+        self.index = handle.getValueState("index", "blob binary")
+        self.states = handle.getValueState("states", "blob binary")
+
+    def _load_index(self) -> tuple[list[list[tuple[int, int]]], int, int | None]:
+        return pickle.loads(self.index.get()[0]) if self.index.exists() else ([], 0, None)
 
-    def _arm(self, at: int) -> None:
-        if not self.armed.exists() or at < self.armed.get()[0]:
-            self.handle.registerTimer(at)
-            self.armed.update((at,))
+    def _save_index(self, runs: list, number: int, armed: int | None, wake: int | None) -> None:
+        """Keep the index and see that the timer fires at ``wake`` or before."""
+        if wake is not None and (armed is None or wake < armed):
+            self.handle.registerTimer(wake)
+            armed = wake
+        self.index.update((pickle.dumps((runs, number, armed)),))
 
     def _frame(self, rows: list[tuple]) -> pd.DataFrame:
         cols = list(zip(*rows)) if rows else [[] for _ in self.output_columns]
         return pd.DataFrame({n: pd.Series(c, dtype=object) for n, c in zip(self.output_columns, cols)})
 
-    def _load_state(self):
-        return pickle.loads(self.state.get()[0]) if self.state.exists() else self.initial()
+    def _write_block(self, number: int, rows: list[tuple]) -> None:
+        self.blocks.updateValue((number,), (pickle.dumps([list(c) for c in zip(*rows)]),))
 
-    def _save_state(self, value) -> None:
-        if value is None:
-            self.state.clear()
-        else:
-            self.state.update((pickle.dumps(value),))
+    def _sorted_rows(self, frames: list[pd.DataFrame]) -> list[tuple]:
+        """The rows as tuples of time, tie, key and fields, in (time, tie) order."""
+        rows = pd.concat(frames, ignore_index=True) if len(frames) > 1 else frames[0]
+        rows = rows.astype({self.ts: "int64", self.tie: "int64"}).sort_values([self.ts, self.tie], kind="stable")
+        keys = [rows[k].astype(object).where(rows[k].notna(), None).tolist() for k in self.keys]
+        return list(zip(rows[self.ts].tolist(), rows[self.tie].tolist(), zip(*keys), *(rows[f].tolist() for f in self.fields)))
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        added = []
-        for pdf in rows:
-            for rec in pdf[[self.ts, self.tie, *self.fields]].to_dict("records"):
-                t, k = int(rec[self.ts]), int(rec[self.tie])
-                added.append((t, k, pickle.dumps({f: rec[f] for f in self.fields})))
-        if added:
-            self.buffer.appendList(added)
-            self._arm(min(t for t, _, _ in added))
+        runs, number, armed = self._load_index()
+        frames: list[pd.DataFrame] = []
+        for pdf in chain(rows, [None]):
+            if pdf is not None and len(pdf):
+                frames.append(pdf)
+            if frames and (pdf is None or sum(map(len, frames)) >= RUN_ROWS):
+                run, arrived = [], self._sorted_rows(frames)
+                for i in range(0, len(arrived), BLOCK_ROWS):
+                    self._write_block(number, arrived[i:i + BLOCK_ROWS])
+                    run.append((arrived[i][0], number))
+                    number += 1
+                runs += [run] if run else []
+                frames = []
+        self._save_index(runs, number, armed, min((run[0][0] for run in runs), default=None))
         return iter([])
 
+    def _passed(self, run: list[tuple[int, int]], watermark: int) -> Iterator[tuple]:
+        """Take a run's rows up to the watermark out of the state, in order, block by block."""
+        while run and run[0][0] <= watermark:
+            number = run[0][1]
+            rows = list(zip(*pickle.loads(self.blocks.getValue((number,))[0])))
+            cut = bisect_right(rows, watermark, key=itemgetter(0))
+            if cut < len(rows):
+                self._write_block(number, rows[cut:])
+                run[0] = (rows[cut][0], number)
+            else:
+                self.blocks.removeKey((number,))
+                del run[0]
+            yield from rows[:cut]
+
+    def _release_all(self, states: dict, rows: list[tuple]) -> list[tuple]:
+        by_key: dict[tuple, list[dict]] = {}
+        names = (self.ts, self.tie, *self.fields)
+        for t, tie, key, *values in rows:
+            by_key.setdefault(key, []).append(dict(zip(names, (t, tie, *values))))
+        out = []
+        for key, own in by_key.items():
+            states[key], emitted = self.release(key, states[key] if key in states else self.initial(), own)
+            out += emitted
+        return out
+
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         watermark = max(timerValues.getCurrentWatermarkInMs(), expiredTimerInfo.getExpiryTimeInMs())
-        waiting = sorted(((int(t), int(k), b) for t, k, b in self.buffer.get()), key=lambda x: (x[0], x[1])) \
-            if self.buffer.exists() else []
-        ready = [w for w in waiting if w[0] <= watermark]
-        rest = [w for w in waiting if w[0] > watermark]
-        state = self._load_state()
-        out: list[tuple] = []
-        if ready:
-            rows = [dict(pickle.loads(b), **{self.ts: t, self.tie: k}) for t, k, b in ready]
-            state, emitted = self.release(key, state, rows)
-            out += emitted
-        state, emitted = self.expire(key, state, watermark)
-        out += emitted
-        self._save_state(state)
-        if rest:
-            self.buffer.put(rest)
-        else:
-            self.buffer.clear()
-        self.armed.clear()
-        wake = [w[0] for w in rest[:1]] + [t for t in [self.deadline(state)] if t is not None]
-        if wake:
-            self._arm(min(wake))
+        runs, number, _ = self._load_index()
+        states = pickle.loads(self.states.get()[0]) if self.states.exists() else {}
+        rows: list[tuple] = []
+        for row in heapq.merge(*(self._passed(run, watermark) for run in runs), key=itemgetter(0, 1)):
+            # Rows of one time are released together.
+            if len(rows) >= RELEASE_ROWS and row[0] != rows[-1][0]:
+                out, rows = self._release_all(states, rows), []
+                if out:
+                    yield self._frame(out)
+            rows.append(row)
+        out = self._release_all(states, rows)
+        wake = []
+        for name, state in list(states.items()):
+            due = self.deadline(state)
+            if due is not None and due <= watermark:
+                state, emitted = self.expire(name, state, watermark)
+                out += emitted
+                due = self.deadline(state)
+            if due is not None:
+                wake.append(due)
+            if state == self.initial():
+                del states[name]
+            else:
+                states[name] = state
+        self.states.update((pickle.dumps(states),))
+        runs = [run for run in runs if run]
+        self._save_index(runs, number, None, min(wake + [run[0][0] for run in runs], default=None))
         if out:
             yield self._frame(out)
 
