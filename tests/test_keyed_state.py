@@ -93,6 +93,7 @@ class _Time:
 @pytest.mark.parametrize("processor", [
     ordered.MovingAverage(tie="id"),
     ordered.PeriodicReport(),
+    ordered.OneToOneMatcher("key", 10),
 ])
 def test_calls_to_the_state_store_do_not_grow_with_the_keys(processor):
     store = _Store()
