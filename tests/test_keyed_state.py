@@ -94,6 +94,7 @@ class _Time:
     ordered.MovingAverage(tie="id"),
     ordered.PeriodicReport(),
     ordered.OneToOneMatcher("key", 10),
+    keyed.FollowUpTimers("key", "ts", 10),
 ])
 def test_calls_to_the_state_store_do_not_grow_with_the_keys(processor):
     store = _Store()
