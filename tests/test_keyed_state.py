@@ -96,6 +96,7 @@ class _Time:
     ordered.OneToOneMatcher("key", 10),
     keyed.FollowUpTimers("key", "ts", 10),
     ordered.FirstFollower(tie="id"),
+    ordered.FailureTimeouts(tie="id"),
 ])
 def test_calls_to_the_state_store_do_not_grow_with_the_keys(processor):
     store = _Store()
