@@ -97,6 +97,7 @@ class _Time:
     keyed.FollowUpTimers("key", "ts", 10),
     ordered.FirstFollower(tie="id"),
     ordered.FailureTimeouts(tie="id"),
+    ordered.RepeatedFailures(n=1, tie="id"),
 ])
 def test_calls_to_the_state_store_do_not_grow_with_the_keys(processor):
     store = _Store()
