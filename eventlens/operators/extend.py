@@ -21,6 +21,9 @@ from eventlens.functions.columns import window_start
 from eventlens.operators.grouped import map_groups
 from eventlens.operators.scan import BUCKET, with_bucket
 
+#: After so many rows a task passes its accumulators on and begins anew, so that they never outgrow its memory.
+FOLD_ROWS = 100_000
+
 
 class IncrementalAggregate(Protocol):
     """A user aggregate: ``create() -> acc``, ``add(acc, row) -> acc``, ``merge(a, b) -> acc``,
@@ -39,10 +42,10 @@ def windowed_aggregate(df: DataFrame, keys: Sequence[str], ts: str, size_ms: int
                        columns: Sequence[str], result_schema: str) -> DataFrame:
     """Apply a user aggregate per key and tumbling window.
 
-    Like Spark's own aggregates it runs in two phases: every task folds its rows into one accumulator per
+    Like Spark's own aggregates it runs in two phases: every task folds stretches of its rows into one accumulator per
     (key, window) with ``create``/``add`` (``mapInPandas``), the accumulators are shuffled by (key, window),
     and ``merge``/``result`` finish each group (:func:`eventlens.operators.grouped.map_groups`). A hot key sends
-    one accumulator per task, not its rows.
+    one accumulator per stretch, not its rows.
     ``result_schema`` lists the columns ``result`` returns; keys, ``window_start`` and ``window_end`` are added.
     """
     return merge_accumulators(accumulators(df, keys, ts, size_ms, agg, columns), keys, size_ms, agg, result_schema)
@@ -50,24 +53,31 @@ def windowed_aggregate(df: DataFrame, keys: Sequence[str], ts: str, size_ms: int
 
 def accumulators(df: DataFrame, keys: Sequence[str], ts: str, size_ms: int, agg: IncrementalAggregate,
                  columns: Sequence[str]) -> DataFrame:
-    """The first phase: keys, ``window_start`` and the pickled accumulator ``_acc`` of each task's rows."""
+    """The first phase: keys, ``window_start`` and the pickled accumulator ``_acc`` of each stretch of a task's rows."""
     staged = df.where(F.col(ts).isNotNull()).withColumn("window_start", window_start(ts, size_ms))
     group = [*keys, "window_start"]
     slim = staged.select(*group, *[c for c in columns if c not in group])
     key_fields = [slim.schema[c] for c in group]
     partial_schema = T.StructType([*key_fields, T.StructField("_acc", T.BinaryType())])
 
+    def frame(accs: dict[tuple, Any]) -> pd.DataFrame:
+        out = {c: list(v) for c, v in zip(group, zip(*accs))}
+        out["_acc"] = [pickle.dumps(a) for a in accs.values()]
+        return pd.DataFrame(out)
+
     def partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         accs: dict[tuple, Any] = {}
+        folded = 0
         for pdf in batches:
             for row in pdf.to_dict("records"):
                 k = tuple(row[c] for c in group)
                 accs[k] = agg.add(accs[k] if k in accs else agg.create(), row)
+            folded += len(pdf)
+            if folded >= FOLD_ROWS:
+                yield frame(accs)
+                accs, folded = {}, 0
         if accs:
-            cols = list(zip(*accs.keys()))
-            out = {c: list(v) for c, v in zip(group, cols)}
-            out["_acc"] = [pickle.dumps(a) for a in accs.values()]
-            yield pd.DataFrame(out)
+            yield frame(accs)
 
     return slim.mapInPandas(partials, partial_schema)
 
