@@ -130,21 +130,22 @@ def table_function(df: DataFrame, fn: Callable[[DataFrame], Column], keep: Seque
 
 
 def window_apply(df: DataFrame, keys: Sequence[str], ts: str, size_ms: int,
-                 fn: Callable[[tuple, int, int, pd.DataFrame], Iterable[tuple] | pd.DataFrame], schema: str,
-                 columns: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
+                 fn: Callable[[tuple, int, int, Any], Iterable[tuple] | pd.DataFrame], schema: str,
+                 columns: Sequence[str], order: Sequence[str] = (), arrays: bool = False) -> DataFrame:
     """Hand all rows of each (key, tumbling window) group, with the window bounds, to ``fn(key, start, end,
     rows)``, which returns any number of result rows in ``schema`` (tuples or a frame). ``rows`` holds the key
-    columns, ``window_start`` and ``columns``, sorted by ``order``. Groups are bounded by the window size and
+    columns, ``window_start`` and ``columns``, sorted by ``order``, as a pandas frame or, with ``arrays``, as a dict of
+    NumPy arrays, which takes a small part of the time where windows hold few rows. Groups are bounded by the window size and
     are streamed through :func:`eventlens.operators.grouped.map_groups`."""
     staged = df.where(F.col(ts).isNotNull()).withColumn("window_start", window_start(ts, size_ms))
     slim = staged.select(*keys, "window_start", *[c for c in columns if c not in (*keys, "window_start")])
 
-    def run(pdf: pd.DataFrame) -> Iterable[tuple] | pd.DataFrame:
-        start = int(pdf["window_start"].iat[0])
-        key = tuple(pdf[k].iat[0] for k in keys)
-        return fn(key, start, start + size_ms, pdf)
+    def run(rows: Any) -> Iterable[tuple] | pd.DataFrame:
+        first = (lambda c: rows[c][0]) if arrays else (lambda c: rows[c].iat[0])
+        start = int(first("window_start"))
+        return fn(tuple(first(k) for k in keys), start, start + size_ms, rows)
 
-    return map_groups(slim, [*keys, "window_start"], list(order), run, schema)
+    return map_groups(slim, [*keys, "window_start"], list(order), run, schema, arrays=arrays)
 
 
 def partition_map(df: DataFrame, setup: Callable[[int], Any], fn: Callable[[Any, int, pd.DataFrame], pd.DataFrame],

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from typing import Any
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -114,10 +115,10 @@ SELECT line_no, position, word, CAST(length(word) AS INTEGER) AS chars FROM o
 """
 
 
-def window_summary(key: tuple, start: int, end: int, rows: pd.DataFrame) -> list[tuple]:
+def window_summary(key: tuple, start: int, end: int, rows: dict[str, np.ndarray]) -> list[tuple]:
     """Example window function: row count, distinct non-null URLs and the first URL by arrival (rows come in
     arrival order)."""
-    urls = rows["url"].to_numpy()
+    urls = rows["url"]
     return [(key[0], start, end, len(urls), len({u for u in urls if u is not None}), urls[0])]
 
 
@@ -126,7 +127,7 @@ def window_apply(spark: SparkSession, root: str, size_ms: int = SIZE) -> DataFra
     clicks = read_table(spark, root, "click_stream", ["seq", "user_name", "url", "ts"])
     schema = "user_name string, window_start bigint, window_end bigint, cnt bigint, urls bigint, first_url string"
     return extend.window_apply(clicks, ["user_name"], "ts", size_ms, window_summary, schema, ["seq", "url"],
-                               order=["seq"])
+                               order=["seq"], arrays=True)
 
 
 WINDOW_APPLY_SQL = """
