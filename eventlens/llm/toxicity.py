@@ -32,6 +32,8 @@ GRID = 2048
 FIRST_BLOCKS = 1
 #: So many texts are compared with a block at once.
 CHUNK = 256
+#: So many inverted lists are added up at once; few enough for their entries to stay in a core's cache.
+LISTS = 64
 #: The vocabulary and the example index travel in pieces of this many bytes.
 PIECE = 8 << 20
 
@@ -173,7 +175,7 @@ class ExampleIndex:
         for b, (columns, rows) in enumerate(self.blocks):
             own = np.flatnonzero(wanted[:, b])
             if len(own) and len(columns):
-                sums[own, b * self.block:(b + 1) * self.block] += vectors[own][:, columns] @ rows
+                sums[own, b * self.block:(b + 1) * self.block] += vectors[own].take(columns, axis=1, mode="clip") @ rows
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The k examples of highest cosine above 0 (ties: the first given), exactly."""
@@ -196,13 +198,16 @@ class ExampleIndex:
         owner, term, weight = owner[~dense], term[~dense], weight[~dense]
         starts, ends = self.start[term], self.start[term + 1]
         cuts = np.searchsorted(owner, np.arange(count + 1))
+        sizes = ends - starts
         for i in range(count):
-            part = slice(cuts[i], cuts[i + 1])
-            found = [self.lists[a:b] for a, b in zip(starts[part].tolist(), ends[part].tolist(), strict=True)]
-            held = np.concatenate(found) if found else self.lists[:0]
-            gains = np.repeat(weight[part].astype(np.float64), ends[part] - starts[part])
-            gains *= held[:, 1]
-            sums[i] = np.bincount(held[:, 0].astype(np.int64), gains, n)
+            total = np.zeros(n)
+            for first in range(cuts[i], cuts[i + 1], LISTS):
+                part = slice(first, min(first + LISTS, cuts[i + 1]))
+                held = np.concatenate([self.lists[a:b] for a, b in zip(starts[part].tolist(), ends[part].tolist(), strict=True)])
+                gains = np.repeat(weight[part].astype(kind), sizes[part])
+                gains *= held[:, 1]
+                total += np.bincount(held[:, 0].astype(np.int64), gains, n)
+            sums[i] = total
         if without is not None:
             sums[without] = -np.inf
         firsts = np.arange(0, n, self.block)
