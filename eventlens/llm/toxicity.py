@@ -16,6 +16,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -36,6 +37,8 @@ CHUNK = 256
 LISTS = 64
 #: The vocabulary and the example index travel in pieces of this many bytes.
 PIECE = 8 << 20
+#: So many entries of the inverted lists are packed at once.
+PART = 1 << 20
 
 
 def _terms(texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -155,19 +158,30 @@ class ExampleIndex:
             self.blocks.append((columns, rows))
 
     def packed(self) -> bytes:
-        """The index as bytes; the first eight give their number before compression, as most of the blocks is zeros."""
-        small = {**self.__dict__, "lists": (self.lists[:, 0].astype(np.int32), self.lists[:, 1].astype(np.float16)),
-                 "blocks": [(columns, rows.astype(np.float16)) for columns, rows in self.blocks]}
-        data = pickle.dumps(small, 5)
-        return len(data).to_bytes(8, "big") + pa.compress(data, "zstd", asbytes=True)
+        """The index as bytes, compressed while they are written, list by list and block by block: no second copy of it
+        is ever held."""
+        sink = pa.BufferOutputStream()
+        with pa.CompressedOutputStream(sink, "zstd") as out:
+            small = {k: v for k, v in self.__dict__.items() if k not in ("lists", "blocks")}
+            pickle.dump((small, len(self.lists), len(self.blocks)), out, 5)
+            for i in range(0, len(self.lists), PART):
+                part = self.lists[i:i + PART]
+                pickle.dump((part[:, 0].astype(np.int32), part[:, 1].astype(np.float16)), out, 5)
+            for columns, rows in self.blocks:
+                pickle.dump((columns, rows.astype(np.float16)), out, 5)
+        return sink.getvalue().to_pybytes()
 
     @classmethod
     def unpacked(cls, data: bytes) -> ExampleIndex:
         """The index again; weights that are multiples of 1 / GRID lose nothing on the way."""
         index = cls.__new__(cls)
-        index.__dict__.update(pickle.loads(pa.decompress(data[8:], int.from_bytes(data[:8], "big"), "zstd")))
-        index.lists = np.stack(index.lists, axis=1, dtype=np.float32, casting="unsafe")
-        index.blocks = [(columns, rows.astype(np.float32)) for columns, rows in index.blocks]
+        with pa.CompressedInputStream(pa.BufferReader(data), "zstd") as held:
+            small, entries, blocks = pickle.load(held)
+            index.__dict__.update(small)
+            index.lists = np.empty((entries, 2), np.float32)
+            for i in range(0, entries, PART):
+                index.lists[i:i + PART, 0], index.lists[i:i + PART, 1] = pickle.load(held)
+            index.blocks = [(columns, rows.astype(np.float32)) for columns, rows in (pickle.load(held) for _ in range(blocks))]
         return index
 
     def _add_blocks(self, sums: np.ndarray, vectors: np.ndarray, wanted: np.ndarray) -> None:
@@ -343,21 +357,28 @@ def train(labelled: DataFrame, *, k: int = 15) -> ToxicityModel:
                 owner, term, weight = vocabulary().vectors(texts)
                 cuts = np.searchsorted(owner, np.arange(texts.count + 1)).astype(np.int32)
                 part = rows.slice(texts.first, texts.count)
-                yield batch(["id", "label", "term", "weight"], [
-                    part.column(0), part.column(2), pa.ListArray.from_arrays(cuts, pa.array(term.astype(np.int32))),
-                    pa.ListArray.from_arrays(cuts, pa.array(weight))])
+                # Multiples of 1 / GRID keep their value in 16 bits.
+                yield batch(["id", "label", "term", "weight"], [part.column(0), part.column(2), *(
+                    pa.Array.from_buffers(pa.binary(), texts.count, [None, pa.py_buffer(cuts * x.itemsize), pa.py_buffer(x)])
+                    for x in (term.astype(np.int32), weight.astype(np.float16)))])
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = pa.Table.from_batches(batches)
-        term, weight = (rows[c].combine_chunks() for c in ("term", "weight"))
-        owner = np.repeat(np.arange(len(rows), dtype=np.int32), np.diff(term.offsets.to_numpy()))
-        # Multiples of 1 / GRID keep their value in 16 bits.
-        data = ExampleIndex(len(vocabulary().terms), owner, term.flatten().to_numpy(), weight.flatten().to_numpy().astype(np.float16),
-                            rows["label"].to_numpy(), np.array(rows["id"].to_pylist(), dtype=object)).packed()
+        ids, parts = [], []
+        for rows in batches:
+            ids += rows.column(0).to_pylist()
+            term, weight = (b"".join(rows.column(c).to_pylist()) for c in (2, 3))
+            sizes = pc.binary_length(rows.column(2)).to_numpy() // 4
+            parts.append((rows.column(1).to_numpy(), sizes, np.frombuffer(term, np.int32), np.frombuffer(weight, np.float16)))
+            del rows
+        labels, sizes, term, weight = map(np.concatenate, zip(*parts, strict=True))
+        parts.clear()
+        owner = np.repeat(np.arange(len(ids), dtype=np.int32), sizes)
+        data = ExampleIndex(len(vocabulary().terms), owner, term, weight, labels, np.array(ids, dtype=object)).packed()
+        del owner, term, weight
         yield from _pieces(data)
 
     rows = labelled.mapInArrow(vectors, f"id {labelled.schema['id'].dataType.simpleString()}, label int, "
-                                        "term array<int>, weight array<float>")
+                                        "term binary, weight binary")
     built = rows.repartition(1).sortWithinPartitions("id").mapInArrow(build, "at long, piece binary")
     index = sent(built, ExampleIndex.unpacked)
     model = ToxicityModel(lambda: (vocabulary(), index()), k, toxic / n, np.empty(0), np.empty(0))
