stream_most_active_user: work out every micro-batch's counts once

Symptom: Each micro-batch joined its kept counts and numbered its rows several times, and read its own output again to find the last leader.
Evidence: Over 3,000,000 clicks (0.07 GB) the run read 19,323,879 rows and wrote 327 MB of shuffle, with 34 sort-merge joins and 146 sorts in its plans.
Fix: Rows per user and order bucket are counted once and kept for the batch; the new counts, the totals of both running scans and the last leader come from them. Only the user and order columns are read from the stream. The live count changelog shares this code.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1288 -> 1149 s, shuffle 3.30 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 32.36 -> 3.76 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 206 -> 122 MB; at 6 GB of input CPU 5121 -> 3179 s, shuffle 19.43 -> 14.55 GB, spill 0.85 -> 0.00 GB, read 130.55 -> 22.81 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 923 -> 487 MB; with hot keys, at 1 GB of input CPU 1300 -> 1070 s, shuffle 3.18 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 23.51 -> 3.70 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 206 -> 122 MB.

@@ -149,7 +149,7 @@ def _combine(kind: str, carry: Column, local: Column) -> Column:
 
 def running(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
             aggs: Sequence[tuple[str, str, str | Column]], bucket: str = BUCKET,
-            inclusive: bool = True, keep_keys: bool = False) -> DataFrame:
+            inclusive: bool = True, keep_keys: bool = False, totals: DataFrame | None = None) -> DataFrame:
     """Running aggregates per key in ``order``, split by the precomputed ``bucket`` column.
 
     ``aggs`` lists ``(output, kind, column)`` with kind in count, sum, max, min. With ``inclusive`` the frame
@@ -157,6 +157,9 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
     Rows with equal keys keep their values; only the output columns are added. With ``keep_keys`` the internal
     key columns stay, so a following scan over the same keys reuses the partitioning (drop ``_k_*`` columns
     at the end).
+
+    Totals per key and bucket come from a second pass over ``df``, or from ``totals`` where a smaller frame with the
+    same keys, bucket and ``aggs`` columns adds up to the same. It may hold lower buckets for what came before ``df``.
     """
     for _, kind, _c in aggs:
         if kind not in _KINDS:
@@ -173,7 +176,8 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
         local = local.withColumn(f"{mark}l_{name}", _agg(kind, _col(c)).over(frame))
 
     # Totals per piece: a second pass over the input that only shuffles one partial row per task and piece.
-    totals = local.groupBy(*piece).agg(*[_agg(kind, _col(c)).alias(f"_t_{name}") for name, kind, c in aggs])
+    source = local if totals is None else _non_null_keys(totals, keys)[0]
+    totals = source.groupBy(*piece).agg(*[_agg(kind, _col(c)).alias(f"_t_{name}") for name, kind, c in aggs])
     earlier = Window.orderBy(bucket) if not nk else Window.partitionBy(*nk).orderBy(bucket)
     earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
     carry = totals.select(*piece, *[_merge(kind, F.col(f"_t_{name}")).over(earlier).alias(f"{mark}c_{name}")

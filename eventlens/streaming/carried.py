@@ -9,11 +9,12 @@ therefore replaces its own files with the same rows. Batches have to arrive in o
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -65,14 +66,21 @@ class KeptValues:
             write(latest if live is None else latest.where(live), f"all-{end}")
 
 
+@contextmanager
+def _held(df: DataFrame) -> Iterator[DataFrame]:
+    """``df``, computed once for everything that reads it inside the block."""
+    df.persist()
+    try:
+        yield df
+    finally:
+        df.unpersist()
+
+
 def _start(stream: DataFrame, each: Callable[[DataFrame, int], None], checkpoint: str, trigger: str | None
            ) -> StreamingQuery:
     def cached(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
+        with _held(batch):
             each(batch, batch_id)
-        finally:
-            batch.unpersist()
 
     return _trigger(stream.writeStream.foreachBatch(cached).option("checkpointLocation", checkpoint), trigger).start()
 
@@ -81,14 +89,21 @@ def _write(rows: DataFrame, folder: str, batch_id: int) -> None:
     rows.write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
 
 
-def _count_on(batch: DataFrame, counts: KeptValues, key: str, order: str, batch_id: int) -> DataFrame:
+EARLIER = -1  # the bucket of what earlier batches left
+
+
+def _pieces(rows: DataFrame, counts: KeptValues, key: str, order: str, batch_id: int) -> DataFrame:
+    """Rows (``_n``) and last place (``last``) per key and bucket of the batch, and each key's count from before it."""
+    ones = rows.select(key, BUCKET, F.lit(1).cast("long").alias("_n"), F.col(order).alias("last"))
+    stored = counts.of_rows(rows, batch_id).select(key, F.lit(EARLIER), "cnt", "last")
+    return ones.union(stored).groupBy(key, BUCKET).agg(F.sum("_n").alias("_n"), F.max("last").alias("last"))
+
+
+def _count_on(rows: DataFrame, pieces: DataFrame, counts: KeptValues, key: str, order: str, batch_id: int) -> DataFrame:
     """The batch's rows with ``cnt``, the number of the key's rows so far in all batches; keeps the new counts."""
-    stored = counts.of_rows(batch, batch_id)
-    ones = batch.select(key, order, F.lit(1).cast("long").alias("_n"), F.lit(True).alias("_new"))
-    # A stored count is a row of that weight at the place of the key's last row.
-    rows = ones.union(stored.select(key, F.col("last").alias(order), F.col("cnt").alias("_n"), F.lit(False)))
-    counts.add(rows.groupBy(key).agg(F.sum("_n").alias("cnt"), F.max(order).alias("last")), batch_id)
-    return running(with_bucket(rows, order), [key], [order], [("cnt", "sum", "_n")]).where("_new")
+    counts.add(pieces.groupBy(key).agg(F.sum("_n").alias("cnt"), F.max("last").alias("last")), batch_id)
+    ones = rows.select(key, order, BUCKET, F.lit(1).cast("long").alias("_n"))
+    return running(ones, [key], [order], [("cnt", "sum", "_n")], totals=pieces)
 
 
 def start_count_changelog(stream: DataFrame, key: str, order: str, output: str, checkpoint: str,
@@ -97,12 +112,14 @@ def start_count_changelog(stream: DataFrame, key: str, order: str, output: str,
     counts = KeptValues(f"{output}/counts", [key], f"`{key}` string, cnt long, last long", every)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        counted = _count_on(batch, counts, key, order, batch_id)
-        changes = counted.select(order, key, F.explode(count_changes(F.col("cnt"))).alias("_c")).select(
-            order, "_c.op_index", "_c.op", key, "_c.cnt")
-        _write(changes, f"{output}/changes", batch_id)
+        rows = with_bucket(batch, order)
+        with _held(_pieces(rows, counts, key, order, batch_id)) as pieces:
+            counted = _count_on(rows, pieces, counts, key, order, batch_id)
+            changes = counted.select(order, key, F.explode(count_changes(F.col("cnt"))).alias("_c")).select(
+                order, "_c.op_index", "_c.op", key, "_c.cnt")
+            _write(changes, f"{output}/changes", batch_id)
 
-    return _start(stream, each, checkpoint, trigger)
+    return _start(stream.select(key, order), each, checkpoint, trigger)
 
 
 def start_leader(stream: DataFrame, key: str, order: str, output: str, checkpoint: str, trigger: str | None = None,
@@ -114,19 +131,27 @@ def start_leader(stream: DataFrame, key: str, order: str, output: str, checkpoin
     counts = KeptValues(f"{output}/counts", [key], f"`{key}` string, cnt long, last long", every)
     leaders = KeptValues(f"{output}/leader", [], "leader_cnt long, since long, leader string", every)
 
-    def each(batch: DataFrame, batch_id: int) -> None:
-        best = lambda cnt, at, name: F.struct(F.col(cnt).alias("c"), (-F.col(at)).alias("t"), F.col(name).alias("k")).alias("_b")
-        counted = _count_on(batch, counts, key, order, batch_id).select(order, BUCKET, best("cnt", order, key), "_new")
-        stored = leaders.before(batch.sparkSession, batch_id)
-        first = stored.select(F.col("since").alias(order), F.lit(0).alias(BUCKET), best("leader_cnt", "since", "leader"), F.lit(False))
-        top = running(counted.union(first), [], [order], [("_top", "max", "_b")]).where("_new")
-        _write(top.select(order, F.col("_top.k").alias("leader"), F.col("_top.c").alias("leader_cnt"),
-                          (-F.col("_top.t")).alias("since")), f"{output}/leaders", batch_id)
-        written = batch.sparkSession.read.parquet(f"{output}/leaders/batch={batch_id}")
-        last = written.agg(F.max_by(F.struct("leader_cnt", "since", "leader"), order).alias("_l")).where("_l IS NOT NULL")
-        leaders.add(last.select("_l.*"), batch_id)
+    def best(cnt: str, at: str, name: str) -> Column:
+        return F.struct(F.col(cnt).alias("c"), (-F.col(at)).alias("t"), F.col(name).alias("k")).alias("_b")
 
-    return _start(stream, each, checkpoint, trigger)
+    def leader(top: str) -> list[Column]:
+        return [F.col(f"{top}.k").alias("leader"), F.col(f"{top}.c").alias("leader_cnt"), (-F.col(f"{top}.t")).alias("since")]
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        rows = with_bucket(batch, order)
+        with _held(_pieces(rows, counts, key, order, batch_id)) as pieces:
+            counted = _count_on(rows, pieces, counts, key, order, batch_id).select(order, BUCKET, best("cnt", order, key))
+            # A key's count is greatest at its last row, so the last rows of the pieces hold the best of every bucket.
+            so_far = Window.partitionBy(key).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, 0)
+            ends = pieces.withColumn("cnt", F.sum("_n").over(so_far)).select(BUCKET, best("cnt", "last", key))
+            stored = leaders.before(batch.sparkSession, batch_id)
+            ends = ends.union(stored.select(F.lit(EARLIER), best("leader_cnt", "since", "leader")))
+            top = running(counted, [], [order], [("_top", "max", "_b")], totals=ends)
+            _write(top.select(order, *leader("_top")), f"{output}/leaders", batch_id)
+            last = ends.agg(F.max("_b").alias("_l")).where("_l IS NOT NULL")
+            leaders.add(last.select(*leader("_l")), batch_id)
+
+    return _start(stream.select(key, order), each, checkpoint, trigger)
 
 
 def start_late_aware_counts(stream: DataFrame, key: str, ts: str, order: str, size_ms: int, delay_ms: int, lateness_ms: int,

@@ -48,6 +48,36 @@ def test_changes_and_leaders_equal_one_scan(spark, clicks, tmp_path, every):
     assert _rows(spark.read.parquet(f"{out}/top/leaders"), *columns) == _rows(leader(clicks, "user_name", "seq", False), *columns)
 
 
+def _inputs_of_writes(monkeypatch):
+    """What the plans of everything that the jobs write from now on read, by the name of its folder."""
+    inputs, write = {}, carried._write
+
+    def noted(rows, folder, batch_id):
+        leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+        inputs[folder.rsplit("/", 1)[-1]] = [leaves.apply(i).nodeName() for i in range(leaves.size())]
+        write(rows, folder, batch_id)
+
+    monkeypatch.setattr(carried, "_write", noted)
+    return inputs
+
+
+def test_leaders_scan_a_batch_once(spark, tmp_path, monkeypatch):
+    inputs, out = _inputs_of_writes(monkeypatch), str(tmp_path)
+    # Users that are missing or empty, a row that came twice, and a user who comes back in a later batch.
+    users = [None, "", None, "b", "b", "", None, "b", "b", "b"]
+    places = [0, 1, 2, 3, 3, 4, 5, 6, 7, 8]
+    rows = spark.createDataFrame([(i, u, None, None, None) for i, u in zip(places, users)], CLICK_STREAM)
+    for part in (rows.where("seq < 5"), rows.where("seq >= 5"), rows.where("seq > 100")):
+        part.coalesce(1).write.mode("append").parquet(f"{out}/in")
+        carried.start_leader(jobs.folder_stream(spark, f"{out}/in", "click_stream"), "user_name", "seq", f"{out}/top",
+                             f"{out}/ck").awaitTermination()
+    got = _rows(spark.read.parquet(f"{out}/top/leaders"), "seq", "leader", "leader_cnt")
+    assert got == Counter([(0, None, 1), (1, None, 1), (2, None, 2), (3, None, 2), (3, None, 2), (4, None, 2), (5, None, 3),
+                           (6, None, 3), (7, "b", 4), (8, "b", 5)])
+    # The batch itself, and its pieces for the totals of the two scans.
+    assert inputs["leaders"].count("InMemoryRelation") == 3
+
+
 @pytest.mark.parametrize("every", [2])
 def test_late_rows_correct_their_window_or_are_set_aside(spark, clicks, tmp_path, every):
     out = str(tmp_path)

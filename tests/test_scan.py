@@ -41,6 +41,17 @@ def test_running_matches_single_window(spark, events, buckets, inclusive):
     assert got_rows == sorted(want.collect())
 
 
+def test_running_takes_totals_from_a_smaller_frame(spark, events):
+    staged = with_bucket(events, "seq", 5).withColumn("n", F.lit(1).cast("long"))
+    pieces = staged.groupBy("user", BUCKET).agg(F.sum("n").alias("n"))
+    earlier = spark.createDataFrame([("a", -1, 100), (None, -1, 7)], f"user string, {BUCKET} int, n long")
+    got = running(staged, ["user"], ["seq"], [("c", "sum", "n")], totals=pieces.union(earlier))
+    w = Window.partitionBy("user").orderBy("seq")
+    before = F.when(F.col("user") == "a", 100).when(F.col("user").isNull(), 7).otherwise(0)
+    want = events.select("seq", (F.count(F.lit(1)).over(w) + before).alias("c"))
+    assert sorted(got.select("seq", "c").collect()) == sorted(want.collect())
+
+
 @pytest.mark.parametrize("buckets", [1, 3, 9])
 def test_prefix_before_matches_global_window(spark, events, buckets):
     got = prefix_before(events, "seq", "ts", "m", buckets=buckets)
