sliding_count_window_max: cut only users with many clicks into buckets

Symptom: The rows were shuffled once to number them and again for their frames. Every user was cut into order buckets, so most users had more copied neighbour rows to move than a frame needs.
Evidence: Over 3,000,000 clicks (0.07 GB) the run wrote 439 MB of shuffle and read 583 MB, with 10 sorts and 2 sort-merge joins in its plan.
Fix: Users with few clicks stay in one piece and need no neighbours from elsewhere. Only users with more than a tenth of a bucket are cut; there are fewer than ten of them a bucket, so their names are broadcast. Numbers and frames now share one shuffle and one sort.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 802 -> 427 s, shuffle 5.50 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 1.94 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 579 -> 337 MB; at 6 GB of input CPU 2941 -> 1366 s, shuffle 33.14 -> 7.07 GB, spill 0.00 -> 0.00 GB, read 7.38 -> 11.67 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 440 -> 336 MB; with hot keys, at 1 GB of input CPU 697 -> 449 s, shuffle 5.04 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 1.87 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 608 -> 336 MB.

@@ -125,6 +125,24 @@ def _non_null_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[
     return df, out, created
 
 
+def split_large_keys(df: DataFrame, keys: Sequence[str], buckets: int, bucket: str = BUCKET, flag: str = "_split",
+                     share: int = 10) -> DataFrame:
+    """Leave only keys with many rows spread over the buckets; all rows of any other key move to bucket 0.
+
+    A key is large (``flag``) if it has more than one ``share``-th of the mean rows of a bucket. So there are fewer than
+    ``share`` large keys a bucket, few enough to broadcast at any size of ``df``. Small keys need no carry and no halo.
+    Keeps the internal key columns.
+    """
+    if not keys:
+        return df.withColumn(flag, F.lit(True))
+    staged, nk, _ = _non_null_keys(df, keys)
+    sizes = staged.groupBy(*nk).agg(F.count(F.lit(1)).alias("_rows"))
+    large = sizes.crossJoin(F.broadcast(sizes.agg(F.sum("_rows").alias("_all")))).where(
+        F.col("_rows") * F.lit(share * buckets) > F.col("_all")).select(*nk, F.lit(True).alias(flag))
+    marked = staged.join(F.broadcast(large), nk, "left").withColumn(flag, F.col(flag).isNotNull())
+    return marked.withColumn(bucket, F.when(F.col(flag), F.col(bucket)).otherwise(F.lit(0)))
+
+
 _KINDS = ("count", "sum", "max", "min")
 
 

@@ -14,7 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.columns import window_start
-from eventlens.operators.scan import BUCKET, running, with_bucket, with_halo
+from eventlens.operators.scan import (
+    BUCKET, drop_key_columns, quantile_splits, running, split_large_keys, with_bucket, with_halo,
+)
 
 
 def tumbling(df: DataFrame, keys: Sequence[str], ts: str, size_ms: int, aggs: Sequence[Column] | None = None,
@@ -107,17 +109,22 @@ def sliding_count(df: DataFrame, keys: Sequence[str], order: str, size: int, sli
     """At every ``slide``-th row of a key, aggregate the last ``size`` rows of that key (fewer at the start).
 
     ``aggs`` maps output names to window aggregates evaluated over the frame (e.g. ``F.max("ts")``,
-    ``F.first("url")`` for the oldest row of the frame). Each (key, bucket) piece gets the ``size - 1`` rows
-    before it as halo rows, so the frame is evaluated inside the piece.
+    ``F.first("url")`` for the oldest row of the frame). Only keys with many rows are cut into buckets; each of their
+    pieces gets the ``size - 1`` rows before it as halo rows, so the frame is evaluated inside the piece.
     """
-    rows = with_bucket(df, order, buckets)
-    numbered = running(rows, keys, [order], [("_rn", "count", F.lit(1))])
-    halo = with_halo(numbered, keys, [order], before=size - 1)
-    frame = Window.partitionBy(*keys, BUCKET).orderBy(order).rowsBetween(-(size - 1), 0)
-    out = halo
-    for name, agg in aggs.items():
-        out = out.withColumn(name, agg.over(frame))
-    return out.where(~F.col("_halo") & (F.pmod(F.col("_rn"), F.lit(slide)) == F.lit(0))).drop("_halo", BUCKET)
+    splits = quantile_splits(df, order, buckets)
+    rows = split_large_keys(with_bucket(df, order, splits=splits), keys, len(splits) + 1)
+    large = rows.where("_split")
+    halo = with_halo(large, keys, [order], before=size - 1).where("_halo")
+    near = rows.withColumn("_halo", F.lit(False)).unionByName(halo)
+    # The frames and the row numbers share their keys and order, so the rows are shuffled and sorted once for both.
+    inner = [c for c in rows.columns if c.startswith(("_k_", "_kn_"))]
+    frame = Window.partitionBy(*inner, BUCKET).orderBy(order).rowsBetween(-(size - 1), 0)
+    framed = near.withColumns({name: agg.over(frame) for name, agg in aggs.items()})
+    numbered = running(framed, keys, [order], [("_rn", "count", F.when(~F.col("_halo"), F.lit(1)))],
+                       totals=large.withColumn("_halo", F.lit(False)))
+    out = numbered.where(~F.col("_halo") & (F.pmod(F.col("_rn"), F.lit(slide)) == F.lit(0)))
+    return drop_key_columns(out).drop("_halo", "_split", BUCKET)
 
 
 def moving_frame(df: DataFrame, keys: Sequence[str], order: Sequence[str], preceding: int,

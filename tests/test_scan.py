@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from eventlens.operators.scan import BUCKET, prefix_before, running, with_bucket, with_halo
+from eventlens.operators.scan import BUCKET, prefix_before, running, split_large_keys, with_bucket, with_halo
+from eventlens.operators.windows import sliding_count
 
 
 def _rows(n: int, seed: int):
@@ -99,3 +100,28 @@ def test_many_buckets_refine_the_quantile_grid(spark, events):
     w = Window.partitionBy("user").orderBy("seq")
     want = events.select("seq", F.count(F.lit(1)).over(w).alias("n"))
     assert sorted(got.select("seq", "n").collect()) == sorted(want.collect())
+
+
+@pytest.mark.parametrize("keys", [["user"], []])
+def test_sliding_frames_shuffle_rows_once(spark, keys):
+    # One user with half of the rows, many with a few, rows without a user, and a user with an empty name.
+    users = ["hot", None, "hot", "", "hot", "few"]
+    rows = [(i, users[i % 6] if i % 6 < 5 else f"few{i % 60}", f"/{i}" if i % 7 else None, i * 37 % 101) for i in range(600)]
+    df = spark.createDataFrame(rows, "seq bigint, user string, url string, ts bigint")
+    aggs = {"m": F.max("ts"), "u": F.first("url")}
+    got = sliding_count(df, keys, "seq", 10, 2, aggs, buckets=40)
+    w = Window.partitionBy(*keys).orderBy("seq")
+    want = df.select("seq", "user", *[a.over(w.rowsBetween(-9, 0)).alias(n) for n, a in aggs.items()],
+                     F.row_number().over(w).alias("n")).where("n % 2 = 0")
+    columns = ["seq", "user", "m", "u"]
+    assert sorted(map(str, got.select(columns).collect())) == sorted(map(str, want.select(columns).collect()))
+    # Numbering and frames use the same columns, so no second shuffle by the plain key follows.
+    assert "hashpartitioning(user" not in got._jdf.queryExecution().executedPlan().toString()
+
+
+def test_only_large_keys_are_split(spark):
+    df = spark.range(1000).select(F.col("id").alias("seq"), F.when(F.col("id") % 2 == 0, "hot").otherwise(
+        F.concat(F.lit("u"), F.col("id") % 500)).alias("user"))
+    split = split_large_keys(with_bucket(df, "seq", 8), ["user"], 8)
+    found = {r.user: r.n for r in split.groupBy("user").agg(F.countDistinct(BUCKET).alias("n")).collect()}
+    assert found.pop("hot") == 8 and set(found.values()) == {1}
