@@ -166,23 +166,30 @@ def start_late_aware_counts(stream: DataFrame, key: str, ts: str, order: str, si
     open_counts = KeptValues(f"{output}/open", [key, "window_start"], f"`{key}` string, window_start long, cnt long", every)
 
     def each(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         rows = batch.where(F.col(ts).isNotNull())
-        # The greatest time so far enters as a row that arrived before all others.
-        seen = greatest.before(batch.sparkSession, batch_id).select(F.col("greatest").alias(ts), F.lit(-1).cast("long").alias(order))
-        known = late.with_max_before(rows.withColumn("_new", F.lit(True)).unionByName(seen, allowMissingColumns=True),
+        # The greatest time so far enters as a row without a place, which comes before all others.
+        seen = greatest.before(spark, batch_id).first()
+        first = spark.range(0, 1, 1, 1).select(F.lit(seen and seen[0]).cast("long").alias(ts), F.lit(None).cast("long").alias(order))
+        known = late.with_max_before(rows.withColumn("_new", F.lit(True)).unionByName(first, allowMissingColumns=True),
                                      order, ts, "_m").where("_new")
         judged = late.window_status(known, ts, "_m", size_ms, delay_ms, lateness_ms)
-        too_late = F.col("status") == late.TOO_LATE
-        _write(judged.where(too_late).select(*batch.columns), f"{output}/late", batch_id)
-        new = judged.where(~too_late).groupBy(key, window_start(ts, size_ms).alias("window_start")).agg(F.count("*").alias("cnt"))
-        both = new.unionByName(open_counts.of_rows(new, batch_id))
-        _write(both.groupBy(key, "window_start").agg(F.sum("cnt").alias("cnt")), f"{output}/counts", batch_id)
-        top = rows.select(F.col(ts).alias("greatest")).union(seen.select(ts)).agg(F.max("greatest").alias("greatest"))
+        _write(judged.where(F.col("status") == late.TOO_LATE).select(*batch.columns), f"{output}/late", batch_id)
+        # All rows less those set aside: so the rows are put in order and judged only once.
+        set_aside = spark.read.schema(batch.schema).parquet(f"{output}/late/batch={batch_id}")
+        one = F.lit(1).cast("long")
+        signed = rows.select(key, ts, one.alias("_n")).union(set_aside.select(key, ts, -one))
+        new = signed.groupBy(key, window_start(ts, size_ms).alias("window_start")).agg(F.sum("_n").alias("cnt")).where("cnt > 0")
+        stored = open_counts.of_rows(new, batch_id)
+        if seen:  # Windows that closed for good before this batch are not even read.
+            stored = stored.where(F.col("window_start") > seen[0] - delay_ms - lateness_ms - size_ms)
+        _write(new.unionByName(stored).groupBy(key, "window_start").agg(F.sum("cnt").alias("cnt")), f"{output}/counts", batch_id)
+        top = rows.select(ts).union(first.select(ts)).agg(F.max(ts).alias("greatest"))
         greatest.add(top.where("greatest IS NOT NULL"), batch_id)
         # A window that no later row can change need not be kept.
-        limit = greatest.before(batch.sparkSession, batch_id + 1).first() if (batch_id + 1) % every == 0 else None
+        limit = greatest.before(spark, batch_id + 1).first() if (batch_id + 1) % every == 0 else None
         live = F.col("window_start") + size_ms + lateness_ms > limit[0] - delay_ms if limit else None
-        changed = batch.sparkSession.read.parquet(f"{output}/counts/batch={batch_id}")
+        changed = spark.read.parquet(f"{output}/counts/batch={batch_id}")
         open_counts.add(changed.select(key, "window_start", "cnt"), batch_id, live)
 
     return _start(stream, each, checkpoint, trigger)

@@ -98,6 +98,23 @@ def test_late_rows_correct_their_window_or_are_set_aside(spark, clicks, tmp_path
     assert late and {r.seq for r in spark.read.parquet(f"{out}/out/late").collect()} == late
 
 
+def test_late_rows_of_later_batches_judge_rows_once(spark, tmp_path, monkeypatch):
+    inputs, out = _inputs_of_writes(monkeypatch), str(tmp_path)
+    # The window that starts at 0 takes rows until a time of 72 seconds has been seen; one row came twice.
+    batches = [[(0, "a", 5_000), (1, None, 5_000), (1, None, 5_000), (2, "a", None)], [(3, "a", 71_999)],
+               [(4, "a", 6_000), (5, "b", 72_000)], [(6, None, 7_000)]]
+    for rows in batches:
+        part = spark.createDataFrame([(seq, "u", url, ts, None) for seq, url, ts in rows], CLICK_STREAM)
+        part.coalesce(1).write.mode("append").parquet(f"{out}/in")
+        carried.start_late_aware_counts(jobs.folder_stream(spark, f"{out}/in", "click_stream"), "url", "ts", "seq", 10_000, 2_000,
+                                        60_000, f"{out}/out", f"{out}/ck").awaitTermination()
+    got = jobs.read_keyed_aggregates(spark, f"{out}/out/counts", ["url", "window_start"])
+    assert _rows(got, "url", "window_start", "cnt") == Counter([("a", 0, 2), (None, 0, 2), ("a", 70_000, 1), ("b", 70_000, 1)])
+    assert _rows(spark.read.parquet(f"{out}/out/late"), "seq", "url", "ts") == Counter([(6, None, 7_000)])
+    # The counts and the windows to look up each group the batch's rows, without another ordered scan.
+    assert inputs["counts"].count("InMemoryRelation") == 2
+
+
 def test_a_repeated_batch_replaces_its_own_values(spark, tmp_path):
     kept = carried.KeptValues(str(tmp_path), ["k"], "k string, v long", every=2)
     rows = lambda *r: spark.createDataFrame(list(r), "k string, v long")
